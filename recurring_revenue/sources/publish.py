@@ -19,11 +19,13 @@ class ContractError(ValueError):
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and lineage cuts.
 
-    Taken from spark.checkpoint.dir, which a cluster points at storage every
-    executor can reach; a machine-local folder would not survive the loss of
-    the machine.
+    Taken from spark.checkpoint.dir (or the context's checkpoint folder when
+    set at run time), which a cluster points at storage every executor can
+    reach; a machine-local folder would not survive the loss of the machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return path.rstrip("/")
@@ -104,14 +106,16 @@ def publish_contracted(
 class MartStore:
     """Whole-build publishing of a set of tables under one root.
 
-    Each build writes every table into its own new folder and, only after all
+    A build writes every table into its own new folder and, only after all
     of them are stored, a manifest naming the tables and their row counts.
     Readers take the newest build that has a manifest, so a build stopped
-    half-way is never seen and a rerun simply produces a complete newer build
-    that replaces the earlier content for readers. Earlier builds stay in
+    half-way is never seen and a rerun produces a complete newer build that
+    replaces the earlier content for every reader. Earlier builds stay in
     storage for audit; retention is left to the operator.
     """
 
+    MANIFEST_SCHEMA = "build_id string, table_name string, row_count bigint"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -119,32 +123,20 @@ class MartStore:
     def _builds(self) -> str:
         return f"{self.root}/builds"
 
-    def write(
-        self,
-        tables: Mapping[str, DataFrame],
-        partition_by: Mapping[str, Iterable[str]] | None = None,
-    ) -> str:
+    def begin(self) -> Build:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        build_id = f"{stamp}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self._builds()}/{build_id}"
-        counts: list[tuple[str, str, int]] = []
+        return Build(self, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+    def write(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Iterable[str]] | None = None) -> str:
+        build = self.begin()
         for name, df in tables.items():
-            parts = list((partition_by or {}).get(name, ()))
-            writer = df.write.mode("errorifexists")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(f"{folder}/{name}")
-            counts.append((build_id, name, self.spark.read.parquet(f"{folder}/{name}").count()))
-        manifest = self.spark.createDataFrame(counts, "build_id string, table_name string, row_count bigint")
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/manifest")
-        return build_id
+            build.write(name, df, (partition_by or {}).get(name, ()))
+        return build.commit()
 
     def manifest(self, build_id: str | None = None) -> DataFrame:
         """Table names and row counts of a build (the newest complete one by default)."""
         build_id = build_id or self.latest()
-        return self.spark.read.schema("build_id string, table_name string, row_count bigint").json(
-            f"{self._builds()}/{build_id}/manifest"
-        )
+        return self.spark.read.schema(self.MANIFEST_SCHEMA).json(f"{self._builds()}/{build_id}/manifest")
 
     def latest(self) -> str:
         try:
@@ -158,3 +150,34 @@ class MartStore:
 
     def read(self, name: str, build_id: str | None = None) -> DataFrame:
         return self.spark.read.parquet(f"{self._builds()}/{build_id or self.latest()}/{name}")
+
+
+class Build:
+    """One build in progress: tables written so far are readable by the
+    build itself (to cut lineage between steps) but by nobody else until
+    commit() writes the manifest."""
+
+    def __init__(self, store: MartStore, build_id: str):
+        self.store = store
+        self.build_id = build_id
+        self.folder = f"{store._builds()}/{build_id}"
+        self.tables: list[str] = []
+
+    def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+        parts = list(partition_by)
+        writer = df.write.mode("errorifexists")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(f"{self.folder}/{name}")
+        self.tables.append(name)
+        return read_table(self.store.spark, f"{self.folder}/{name}", df.schema if parts else None)
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.spark.read.parquet(f"{self.folder}/{name}")
+
+    def commit(self) -> str:
+        spark = self.store.spark
+        counts = [(self.build_id, name, self.read(name).count()) for name in self.tables]
+        manifest = spark.createDataFrame(counts, MartStore.MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/manifest")
+        return self.build_id

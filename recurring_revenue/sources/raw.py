@@ -20,13 +20,17 @@ def bind(df: DataFrame, schema: StructType, *, source: str = "source", strict: b
     the driver, before any data is read. A column of another type fails here
     when strict, otherwise it is cast under ANSI rules so that a value which
     cannot take the declared type fails the job instead of becoming NULL.
-    Extra source columns are ignored.
+    Extra source columns are ignored, or refused when strict.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise SourceSchemaError(f"{source} lacks declared column(s): {', '.join(missing)}")
     if strict:
+        declared = {f.name for f in schema.fields}
+        extra = [n for n in have if n not in declared]
+        if extra:
+            raise SourceSchemaError(f"{source} has undeclared column(s): {', '.join(extra)}")
         wrong = [
             f"{f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}"
             for f in schema.fields
