@@ -263,8 +263,9 @@ def query_metrics(
         )
 
     if labels == "public":
-        public = {d.name: d.public_name for d in dims}
+        public = {"snapshot_date": "reporting_date"}
+        public.update({d.name: d.public_name for d in dims})
         public.update({m.name: m.public_name for m in resolved})
         frame = frame.select(*[F.col(c).alias(public.get(c, c)) for c in frame.columns])
-    order = [c for c in frame.columns if c in (*period_names, "snapshot_date")]
+    order = [c for c in frame.columns if c in (*period_names, "snapshot_date", "reporting_date")]
     return frame.orderBy(*[F.col(c).asc_nulls_last() for c in order]) if order else frame
