@@ -46,6 +46,30 @@ def bind(df: DataFrame, schema: StructType, *, source: str = "source", strict: b
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over the cluster's cores.
+
+    A table stored as one large row group is read by one task, and every
+    narrow step after it (joins to broadcast sides, the month expansion,
+    partial aggregation) would run on that one core. When the scan has fewer
+    partitions than the session's default parallelism it is redistributed
+    round-robin to that many. A table of realistic size already has more
+    splits than cores, so nothing changes and no shuffle is added.
+    """
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df
+
+
+# Tables whose rows drive the heavy steps (valuation, month expansion,
+# checks); small reference tables are broadcast and need no spreading.
+LINE_LEVEL_TABLES = ("subscription_lines", "order_lines")
+
+
 def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -69,7 +93,8 @@ class RawTables:
         self.strict = strict
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name, strict=self.strict)
+        df = read_raw(self.spark, self.root, name, strict=self.strict)
+        return spread(df) if name in LINE_LEVEL_TABLES else df
 
     @property
     def accounts(self) -> DataFrame:
