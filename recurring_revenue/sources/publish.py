@@ -46,13 +46,22 @@ def publish_table(df: DataFrame, location: str, partition_by: Iterable[str] = ()
     this write does not survive.
     """
     parts = list(partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _clustered(df, parts).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(location)
     return read_table(df.sparkSession, location, df.schema if parts else None)
 
 
+def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Before a partitioned write, gather each partition value's rows into few
+    tasks so the write makes about one file per value instead of one per task
+    and value. The rebalance lets adaptive execution split a value too large
+    for one task and merge small ones, so a hot date is still written in
+    parallel."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read a stored table back, restoring the written column order and types
     (partition columns come back last and typed by discovery otherwise)."""
@@ -165,7 +174,7 @@ class Build:
 
     def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
         parts = list(partition_by)
-        writer = df.write.mode("errorifexists")
+        writer = _clustered(df, parts).write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.folder}/{name}")
