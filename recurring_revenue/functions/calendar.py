@@ -20,13 +20,17 @@ def last_month_end_on_or_before(d: Column) -> Column:
     return F.when(d == F.last_day(d), d).otherwise(F.date_sub(F.trunc(d, "MM"), 1))
 
 
-def month_ends_within(bounds_lo: list[Column], bounds_hi: list[Column], calendar_lo: dt.date, calendar_hi: dt.date) -> Column:
-    """Array of the month ends d with every lo <= d <= every hi, inside the calendar.
+def covered_month_starts(
+    bounds_lo: list[Column], bounds_hi: list[Column], calendar_lo: dt.date, calendar_hi: dt.date
+) -> Column:
+    """First days of the months whose month end d satisfies every lo <= d <= every hi,
+    inside the calendar; explode it and take last_day for the month ends.
 
     All bounds are inclusive. A NULL bound is not open-ended: the array is
     NULL, so exploding it yields no row. An empty or inverted intersection
-    yields no row either. The array never holds more month ends than the
-    calendar, whatever the data.
+    yields no row either. The array never holds more months than the
+    calendar, whatever the data. Month ends are produced after the explode
+    (not with a lambda inside the array), so the step stays in generated code.
     """
     lo = F.greatest(*bounds_lo, F.lit(calendar_lo))
     hi = F.least(*bounds_hi, F.lit(calendar_hi))
@@ -36,7 +40,7 @@ def month_ends_within(bounds_lo: list[Column], bounds_hi: list[Column], calendar
     first = first_month_end_on_or_after(lo)
     last = last_month_end_on_or_before(hi)
     months = F.sequence(F.trunc(first, "MM"), F.trunc(last, "MM"), F.expr("INTERVAL 1 MONTH"))
-    return F.when(~any_null & (first <= last), F.transform(months, lambda m: F.last_day(m)))
+    return F.when(~any_null & (first <= last), months)
 
 
 def month_end_of(d: Column) -> Column:

@@ -1,0 +1,56 @@
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+A shuffle join sends every row of a key to one task. When a single agreement
+holds a third of all subscription lines, that task would join, expand and
+aggregate a third of the data alone. The heavy keys are found first with one
+partially aggregated count; their rows then join a broadcast of just those
+keys' partner rows, wherever the rows already are, while all other keys use
+the ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is heavy when it holds at least this many rows: more than one task
+# should join on its own.
+HEAVY_KEY_ROWS = 2_000_000
+
+# At most this many heavy keys are split off (largest first), which bounds
+# both the list sent to the driver and the broadcast of their partner rows.
+MAX_HEAVY_KEYS = 64
+
+
+def heavy_keys(df: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS, limit: int = MAX_HEAVY_KEYS) -> list:
+    """Values of key held by at least min_rows rows, largest first, at most
+    limit of them. The count folds map-side, so a hot key costs one row per
+    task in the shuffle, and only the top few values reach the driver."""
+    counts = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= min_rows)
+    )
+    return [r[key] for r in counts.orderBy(F.col("_rows").desc()).limit(limit).collect()]
+
+
+def join_splitting_heavy_keys(
+    facts: DataFrame, partners: DataFrame, key: str, heavy: Sequence, how: str = "inner"
+) -> DataFrame:
+    """facts joined to partners on key, with the rows of heavy keys joined to
+    a broadcast of those keys' partner rows (at most len(heavy) rows per
+    partner key) and all other rows through the ordinary shuffle join.
+
+    Supports inner and left joins; with no heavy key it is the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    if not heavy:
+        return facts.join(partners, key, how)
+    is_heavy = F.col(key).isin(list(heavy))
+    light = facts.where(~F.coalesce(is_heavy, F.lit(False))).join(partners, key, how)
+    hot = facts.where(is_heavy).join(F.broadcast(partners.where(is_heavy)), key, how)
+    return light.unionByName(hot)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from recurring_revenue.config import ReportingWindow
-from recurring_revenue.functions.calendar import month_ends_within
+from recurring_revenue.functions.calendar import covered_month_starts
 from recurring_revenue.functions.money import money
 
 GRAIN = ["snapshot_date", "account_id", "subscription_id", "product_family"]
@@ -63,18 +63,14 @@ def active_lines(valued: DataFrame, window: ReportingWindow) -> DataFrame:
     if bounds is None:
         eligible = eligible.where(F.lit(False))
         bounds = (window.history_start, window.history_start)
-    covered = month_ends_within(
+    covered = covered_month_starts(
         [F.col("subscription_start_date"), F.col("line_start_date")],
         [F.col("subscription_end_date"), F.col("line_end_date")],
         *bounds,
     )
-    return eligible.select(
-        F.explode(covered).alias("snapshot_date"),
-        "subscription_line_id",
-        "account_id",
-        "subscription_id",
-        "product_family",
-        "line_arr",
+    columns = ["subscription_line_id", "account_id", "subscription_id", "product_family", "line_arr"]
+    return eligible.select(F.explode(covered).alias("_month"), *columns).select(
+        F.last_day("_month").alias("snapshot_date"), *columns
     )
 
 

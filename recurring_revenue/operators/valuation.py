@@ -6,11 +6,14 @@ snapshot, the audit list and the checks all read them from these functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurring_revenue.config import ARR_CURRENCY
 from recurring_revenue.functions.money import annualized, zero
+from recurring_revenue.operators.skew import join_splitting_heavy_keys
 
 LINE_COLUMNS = [
     "subscription_line_id",
@@ -54,16 +57,19 @@ ENRICHED_COLUMNS = [
 PRODUCT_COLUMNS = ["product_id", "product_name", "product_family", "charge_type", "is_arr_eligible"]
 
 
-def enrich_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_lines(
+    lines: DataFrame, subscriptions: DataFrame, products: DataFrame, heavy_subscriptions: Sequence[str] = ()
+) -> DataFrame:
     """Each line with its subscription's and product's attributes.
 
     Inner joins on exact string equality, so lines of an unknown subscription
     or product drop out and repeated line rows stay repeated. The product
-    catalogue is a fixed, small reference table and is broadcast; the
-    subscription join is a shuffle join on subscription_id (adaptive
-    execution splits a skewed agreement and broadcasts the side when its
-    measured size is small). The product eligibility flag rides along as
-    product_arr_flag for line_eligibility.
+    catalogue is a fixed, small reference table and is broadcast. The
+    subscription join is a shuffle join on subscription_id, except for the
+    lines of heavy_subscriptions (agreements holding a large share of all
+    lines), which join a broadcast of those few subscriptions in place so no
+    single task receives a whole agreement. The product eligibility flag
+    rides along as product_arr_flag for line_eligibility.
     """
     subs = subscriptions.select(
         "subscription_id",
@@ -77,7 +83,8 @@ def enrich_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame
     prods = products.select(
         "product_id", "product_name", "product_family", "charge_type", F.col("is_arr_eligible").alias("product_arr_flag")
     )
-    joined = lines.join(subs, "subscription_id", "inner").join(F.broadcast(prods), "product_id", "inner")
+    with_subs = join_splitting_heavy_keys(lines, subs, "subscription_id", heavy_subscriptions)
+    joined = with_subs.join(F.broadcast(prods), "product_id", "inner")
     return joined.select(*ENRICHED_COLUMNS, "product_arr_flag")
 
 
@@ -111,8 +118,14 @@ def annualize_lines(enriched: DataFrame, arr_currency: str = ARR_CURRENCY) -> Da
     ).drop("product_arr_flag")
 
 
-def valued_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame, arr_currency: str = ARR_CURRENCY) -> DataFrame:
-    return annualize_lines(enrich_lines(lines, subscriptions, products), arr_currency)
+def valued_lines(
+    lines: DataFrame,
+    subscriptions: DataFrame,
+    products: DataFrame,
+    arr_currency: str = ARR_CURRENCY,
+    heavy_subscriptions: Sequence[str] = (),
+) -> DataFrame:
+    return annualize_lines(enrich_lines(lines, subscriptions, products, heavy_subscriptions), arr_currency)
 
 
 def excluded_lines(valued: DataFrame) -> DataFrame:

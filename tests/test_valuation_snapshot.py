@@ -198,3 +198,17 @@ def test_day_spine_and_month_ends(spark):
     assert spine.count() == 74
     assert [r[0] for r in sn.month_ends(spine).orderBy("snapshot_date").collect()] == [D(2025, 1, 31), D(2025, 2, 28)]
     assert spine.schema["date_day"].dataType == schemas.D
+
+
+def test_heavy_agreement_split_gives_same_snapshot(spark, scratch):
+    from recurring_revenue.operators.skew import heavy_keys
+    from recurring_revenue.plans.pipeline import RevenuePipeline
+
+    root = sc.write_tables(spark, f"{scratch}/extracts")
+    plain = RevenuePipeline(spark, root, sc.WINDOW)
+    split = RevenuePipeline(spark, root, sc.WINDOW, heavy_key_rows=3)
+    assert plain.heavy_subscriptions == []
+    assert split.heavy_subscriptions == ["S1"]
+    assert sorted(map(tuple, split.snapshot.collect())) == sorted(map(tuple, plain.snapshot.collect()))
+    assert sorted(map(tuple, split.valued_lines.collect())) == sorted(map(tuple, plain.valued_lines.collect()))
+    assert heavy_keys(sc.lines(spark), "subscription_id", 2, limit=2) == ["S1", "S4"]
