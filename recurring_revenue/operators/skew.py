@@ -27,7 +27,11 @@ MAX_HEAVY_KEYS = 64
 def heavy_keys(df: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS, limit: int = MAX_HEAVY_KEYS) -> list:
     """Values of key held by at least min_rows rows, largest first, at most
     limit of them. The count folds map-side, so a hot key costs one row per
-    task in the shuffle, and only the top few values reach the driver."""
+    task in the shuffle, and only the top few values reach the driver. A
+    table with fewer rows than min_rows cannot hold a heavy key; its row
+    count (answered from file footers for a plain scan) skips the search."""
+    if df.count() < min_rows:
+        return []
     counts = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -41,8 +45,9 @@ def join_splitting_heavy_keys(
     facts: DataFrame, partners: DataFrame, key: str, heavy: Sequence, how: str = "inner"
 ) -> DataFrame:
     """facts joined to partners on key, with the rows of heavy keys joined to
-    a broadcast of those keys' partner rows (at most len(heavy) rows per
-    partner key) and all other rows through the ordinary shuffle join.
+    a broadcast of those keys' partner rows and all other rows through the
+    ordinary shuffle join. partners is keyed (one row per key), so the
+    broadcast holds at most len(heavy) <= MAX_HEAVY_KEYS rows.
 
     Supports inner and left joins; with no heavy key it is the plain join.
     """
@@ -54,3 +59,15 @@ def join_splitting_heavy_keys(
     light = facts.where(~F.coalesce(is_heavy, F.lit(False))).join(partners, key, how)
     hot = facts.where(is_heavy).join(F.broadcast(partners.where(is_heavy)), key, how)
     return light.unionByName(hot)
+
+
+# Reference tables up to this many rows are broadcast; larger ones are joined
+# by shuffle, so a catalogue that grows unexpectedly never floods executors.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The frame marked for broadcast when it holds at most max_rows rows
+    (counted first, from file footers for a plain scan); otherwise unchanged,
+    leaving the join to a shuffle."""
+    return F.broadcast(df) if df.count() <= max_rows else df

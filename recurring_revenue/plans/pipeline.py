@@ -17,7 +17,7 @@ from recurring_revenue.operators.skew import HEAVY_KEY_ROWS, heavy_keys
 from recurring_revenue.operators import snapshot as sn
 from recurring_revenue.operators import staging as st
 from recurring_revenue.operators import valuation as va
-from recurring_revenue.sources.raw import RawTables
+from recurring_revenue.sources.raw import RawTables, read_raw
 
 
 class RevenuePipeline:
@@ -64,7 +64,8 @@ class RevenuePipeline:
     @cached_property
     def heavy_subscriptions(self) -> list[str]:
         """Agreements holding at least heavy_key_rows lines (found once per pipeline)."""
-        return heavy_keys(self.subscription_lines, "subscription_id", self.heavy_key_rows)
+        scan = read_raw(self.spark, self.root, "subscription_lines").select("subscription_id")
+        return heavy_keys(scan, "subscription_id", self.heavy_key_rows)
 
     @property
     def enriched_lines(self) -> DataFrame:

@@ -161,7 +161,8 @@ def _aggregate_metric(
     if metric.semi_additive:
         # Closing snapshot date of every period, chosen over the whole fact
         # after the date range and before any slicing: one row per period,
-        # so the broadcast is bounded by the calendar, not by the data.
+        # at most one per calendar day of the data's date range (some 36,500
+        # per century), so the broadcast is bounded by time, not by volume.
         # A closing date identifies its period, so matching on the date alone
         # keeps exactly the closing rows of every period.
         closing = fact.groupBy(*keys).agg(F.max("snapshot_date").alias("closing_date")).select("closing_date")
