@@ -82,24 +82,31 @@ def reconcile_exact(actual: DataFrame, expected: DataFrame, keys: Sequence[str],
 def join_drift(fact: DataFrame, dimension: DataFrame, key: str, amount: str, names: tuple[str, str]) -> DataFrame:
     """Dates whose total changes when the fact is inner-joined to the
     dimension: a repeated dimension key multiplies rows, a missing one drops
-    them. The fact is rolled up to (date, key) before the join, so the join
-    sees one row per account and month however large the account is.
+    them.
+
+    One pass: the fact is rolled up to (date, key), each key is matched with
+    the number of dimension rows holding it, and a single aggregation gives
+    both totals: the certified one (all rows) and the joined one (each
+    amount times its multiplicity, unmatched keys contributing nothing),
+    which is exactly what the inner join would sum. The join sees one row per
+    key and month however large the key is.
 
     Output: snapshot_date and the two totals named by names (before, after),
-    for dates where they are distinct NULL-safely, the absent side NULL.
+    for dates where they are distinct NULL-safely; a date with no matched
+    row has a NULL joined total.
     """
     before_name, after_name = names
     per_key = fact.groupBy("snapshot_date", key).agg(F.sum(amount).alias("_amount"))
-    before = per_key.groupBy("snapshot_date").agg(money(F.sum("_amount")).alias(before_name))
-    after = (
-        per_key.join(dimension.select(key), key, "inner")
-        .groupBy("snapshot_date")
-        .agg(money(F.sum("_amount")).alias(after_name))
+    multiplicity = dimension.groupBy(key).agg(F.count(F.lit(1)).alias("_times"))
+    joined = per_key.join(multiplicity, key, "left")
+    totals = joined.groupBy("snapshot_date").agg(
+        money(F.sum("_amount")).alias(before_name),
+        money(F.sum(F.when(F.col("_times").isNotNull(), F.col("_amount") * F.col("_times")))).alias(after_name),
+        F.count(F.col("_times")).alias("_matched"),
     )
-    renamed = after.select(F.col("snapshot_date").alias("_date"), after_name)
-    joined = before.join(renamed, F.col("snapshot_date") == F.col("_date"), "full")
-    return joined.where(~F.col(before_name).eqNullSafe(F.col(after_name))).select(
-        F.coalesce("snapshot_date", "_date").alias("snapshot_date"), before_name, after_name
+    after = F.when(F.col("_matched") > 0, F.col(after_name))
+    return totals.select("snapshot_date", before_name, after.alias(after_name)).where(
+        ~F.col(before_name).eqNullSafe(F.col(after_name))
     )
 
 

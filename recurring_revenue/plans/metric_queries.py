@@ -10,14 +10,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recurring_revenue.operators import movements as mv
 from recurring_revenue.plans.pipeline import RevenuePipeline
 from recurring_revenue.plans.reference_sql import MOVEMENTS, SNAPSHOT, with_ctes
 from recurring_revenue.plans.semantic import MetricFacts, query_metrics
+from recurring_revenue.sources.publish import materialize
 
 
 def metric_facts(spark: SparkSession, root: str) -> MetricFacts:
+    """The facts behind the metrics. The snapshot is computed once and
+    materialized, since a semi-additive metric reads it twice (closing dates,
+    then balances) and the movement fact derives from it."""
     p = RevenuePipeline(spark, root)
-    return MetricFacts(snapshot=p.snapshot, movements=p.movements, accounts=p.account_dimension)
+    snapshot = materialize(p.snapshot)
+    movements = mv.arr_movements(snapshot, p.account_dimension, p.window)
+    return MetricFacts(snapshot=snapshot, movements=movements, accounts=p.account_dimension)
 
 
 def metric_arr_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared checkpoint folder and continue
+    from the stored copy.
+
+    For a result that a job reads several times (the snapshot under several
+    metrics or checks): each use reads the stored rows instead of recomputing
+    them, and the lineage is cut, so a lost executor costs a re-read rather
+    than a recomputation from the raw extracts.
+    """
+    return df.checkpoint(eager=True)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a relation under a name without storing it; later jobs read it
     with spark.table(name). Registering the name again replaces it."""
