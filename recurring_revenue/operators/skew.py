@@ -60,14 +60,3 @@ def join_splitting_heavy_keys(
     hot = facts.where(is_heavy).join(F.broadcast(partners.where(is_heavy)), key, how)
     return light.unionByName(hot)
 
-
-# Reference tables up to this many rows are broadcast; larger ones are joined
-# by shuffle, so a catalogue that grows unexpectedly never floods executors.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The frame marked for broadcast when it holds at most max_rows rows
-    (counted first, from file footers for a plain scan); otherwise unchanged,
-    leaving the join to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recurring_revenue.config import ARR_CURRENCY
 from recurring_revenue.functions.money import annualized, zero
-from recurring_revenue.operators.skew import broadcast_if_small, join_splitting_heavy_keys
+from recurring_revenue.operators.skew import join_splitting_heavy_keys
 
 LINE_COLUMNS = [
     "subscription_line_id",
@@ -64,8 +64,9 @@ def enrich_lines(
 
     Inner joins on exact string equality, so lines of an unknown subscription
     or product drop out and repeated line rows stay repeated. The product
-    catalogue is a small reference table and is broadcast once its row
-    count is confirmed to be small. The
+    catalogue is left to the planner, which broadcasts it only while its
+    measured size stays under spark.sql.autoBroadcastJoinThreshold (adaptive
+    execution checks again at run time) and shuffles it otherwise. The
     subscription join is a shuffle join on subscription_id, except for the
     lines of heavy_subscriptions (agreements holding a large share of all
     lines), which join a broadcast of those few subscriptions in place so no
@@ -85,7 +86,7 @@ def enrich_lines(
         "product_id", "product_name", "product_family", "charge_type", F.col("is_arr_eligible").alias("product_arr_flag")
     )
     with_subs = join_splitting_heavy_keys(lines, subs, "subscription_id", heavy_subscriptions)
-    joined = with_subs.join(broadcast_if_small(prods), "product_id", "inner")
+    joined = with_subs.join(prods, "product_id", "inner")
     return joined.select(*ENRICHED_COLUMNS, "product_arr_flag")
 
 
