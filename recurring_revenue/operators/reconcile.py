@@ -120,21 +120,27 @@ def audit_latest(snapshot: DataFrame, expected: DataFrame) -> DataFrame:
     amounts_match compare exactly; differs_from_sum is NULL unless the
     snapshot holds more than one date (applicable).
 
-    Totals per date are one row per month end; everything else is computed
-    from those few rows, so nothing large meets the driver.
+    Totals per date are one row per month end; they and the expected rows
+    meet in one aggregation, so nothing large meets the driver and no join
+    is needed.
     """
-    totals = snapshot.groupBy("snapshot_date").agg(F.sum("ending_arr").alias("total"))
-    facts = totals.agg(
-        F.max("snapshot_date").alias("latest_date"),
-        money(F.max_by("total", "snapshot_date")).alias("latest_ending_arr"),
-        F.sum("total").cast("decimal(28,2)").alias("all_dates_sum"),
-        F.count(F.lit(1)).alias("_dates"),
+    totals = snapshot.groupBy("snapshot_date").agg(F.sum("ending_arr").alias("total")).select(
+        F.lit(True).alias("_actual"), "snapshot_date", "total"
     )
-    exp = expected.agg(
-        F.max("snapshot_date").alias("expected_date"),
-        money(F.max_by("ending_arr", "snapshot_date")).alias("expected_ending_arr"),
+    wanted = expected.select(F.lit(False).alias("_actual"), "snapshot_date", F.col("ending_arr").cast("decimal(38,2)").alias("total"))
+    both = totals.unionByName(wanted)
+
+    def side(actual: bool, c: str):
+        return F.when(F.col("_actual") == F.lit(actual), F.col(c))
+
+    one = both.agg(
+        F.max(side(True, "snapshot_date")).alias("latest_date"),
+        money(F.max_by(side(True, "total"), side(True, "snapshot_date"))).alias("latest_ending_arr"),
+        F.sum(side(True, "total")).cast("decimal(28,2)").alias("all_dates_sum"),
+        F.count(side(True, "snapshot_date")).alias("_dates"),
+        F.max(side(False, "snapshot_date")).alias("expected_date"),
+        money(F.max_by(side(False, "total"), side(False, "snapshot_date"))).alias("expected_ending_arr"),
     )
-    one = facts.withColumn("_one", F.lit(1)).join(exp.withColumn("_one", F.lit(1)), "_one", "inner")
     applicable = F.col("_dates") > 1
     return one.select(
         "latest_date",

@@ -254,14 +254,16 @@ def query_metrics(
         if keys:
             cond = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
             joined = frame.join(right, cond, "full")
+            frame = joined.select(
+                *[F.coalesce(F.col(k), F.col(f"_right_{k}")).alias(k) for k in keys],
+                *[c for c in frame.columns if c not in keys],
+                *[c for c in other.columns if c not in keys],
+            )
         else:
-            # without keys each side is one global total: match the two rows
-            joined = frame.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one", "full")
-        frame = joined.select(
-            *[F.coalesce(F.col(k), F.col(f"_right_{k}")).alias(k) for k in keys],
-            *[c for c in frame.columns if c not in keys],
-            *[c for c in other.columns if c not in keys],
-        )
+            # without keys each side is one global total: stack the rows and
+            # take each metric from the row that carries it
+            stacked = frame.unionByName(other, allowMissingColumns=True)
+            frame = stacked.agg(*[F.max(c).alias(c) for c in [*frame.columns, *other.columns]])
 
     if labels == "public":
         public = {"snapshot_date": "reporting_date"}

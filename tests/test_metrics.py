@@ -99,3 +99,9 @@ def test_public_names_and_refusals(facts):
         query_metrics(facts, ["ending_arr"], by=["movement_type"])
     with pytest.raises(SemanticError):
         query_metrics(facts, ["net_arr_movement"], by=["product_family"])
+
+
+def test_two_metrics_without_keys(facts):
+    out = query_metrics(facts, ["ending_arr", "net_arr_movement"])
+    assert out.columns == ["ending_arr", "net_arr_movement"]
+    assert rows(out) == [(Decimal("25320.00"), Decimal("25320.00"))]
