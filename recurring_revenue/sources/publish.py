@@ -7,7 +7,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -182,15 +182,18 @@ class Build:
         self.store = store
         self.build_id = build_id
         self.folder = f"{store._builds()}/{build_id}"
-        self.tables: list[str] = []
+        self.row_counts: dict[str, int] = {}
 
     def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+        """Store one table of the build and return it read back. Its row
+        count is observed while it is written, so no second pass counts it."""
         parts = list(partition_by)
-        writer = _clustered(df, parts).write.mode("errorifexists")
+        observed = Observation(f"rows_{name}")
+        writer = _clustered(df, parts).observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.folder}/{name}")
-        self.tables.append(name)
+        self.row_counts[name] = int(observed.get["rows"])
         return read_table(self.store.spark, f"{self.folder}/{name}", df.schema if parts else None)
 
     def read(self, name: str) -> DataFrame:
@@ -198,7 +201,7 @@ class Build:
 
     def commit(self) -> str:
         spark = self.store.spark
-        counts = [(self.build_id, name, self.read(name).count()) for name in self.tables]
+        counts = [(self.build_id, name, rows) for name, rows in self.row_counts.items()]
         manifest = spark.createDataFrame(counts, MartStore.MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/manifest")
         return self.build_id
