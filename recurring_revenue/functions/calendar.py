@@ -43,10 +43,6 @@ def covered_month_starts(
     return F.when(~any_null & (first <= last), months)
 
 
-def month_end_of(d: Column) -> Column:
-    return F.last_day(d)
-
-
 def next_month_end(month_end: Column) -> Column:
     return F.last_day(F.date_add(month_end, 1))
 

@@ -26,9 +26,7 @@ from recurring_revenue.functions.money import money, zero
 
 MOVEMENT_COLUMNS = ["snapshot_date", "account_id", "beginning_arr", "ending_arr", "movement_amount", "movement_type"]
 
-# Published movement labels, in the order the classification tries them,
-# followed by the label of rows that are not published.
-MOVEMENT_TYPES = ["reactivation", "new", "churn", "expansion", "contraction"]
+# Label of classified rows that are not published.
 NO_CHANGE = "no_change"
 
 

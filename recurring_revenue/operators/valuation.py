@@ -15,21 +15,6 @@ from recurring_revenue.config import ARR_CURRENCY
 from recurring_revenue.functions.money import annualized, zero
 from recurring_revenue.operators.skew import join_splitting_heavy_keys
 
-LINE_COLUMNS = [
-    "subscription_line_id",
-    "subscription_id",
-    "product_id",
-    "prior_subscription_line_id",
-    "amendment_action",
-    "line_start_date",
-    "line_end_date",
-    "billing_interval_months",
-    "quantity",
-    "list_unit_price",
-    "discount_percent",
-    "net_amount_per_period",
-]
-
 ENRICHED_COLUMNS = [
     "subscription_line_id",
     "subscription_id",
@@ -54,9 +39,6 @@ ENRICHED_COLUMNS = [
     "currency",
 ]
 
-PRODUCT_COLUMNS = ["product_id", "product_name", "product_family", "charge_type", "is_arr_eligible"]
-
-
 def enrich_lines(
     lines: DataFrame, subscriptions: DataFrame, products: DataFrame, heavy_subscriptions: Sequence[str] = ()
 ) -> DataFrame:

@@ -152,3 +152,9 @@ def test_join_drift_and_audit(spark):
     checks = {r["check_name"]: r["mismatch_count"] for r in rc.semantic_validation(snap, snap.limit(0).select(
         "snapshot_date", "account_id", F.col("ending_arr").alias("movement_amount")), sc.accounts(spark)).collect()}
     assert checks == {"join_preserves_arr": 0, "join_preserves_movements": 0, "grouped_rows_exist": 0, "latest_not_sum": 0}
+
+
+def test_single_column_checks(spark):
+    df = spark.createDataFrame([("a", 1), (None, 3), ("b", 12), ("c", 0), ("d", 0), ("e", None)], "k string, n int")
+    assert [r["n"] for r in ck.null_rows(df, "k").collect()] == [3]
+    assert sorted(tuple(r) for r in ck.unexpected_values(df, "n", (1, 3, 12)).collect()) == [("0", 2)]
