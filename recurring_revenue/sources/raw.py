@@ -46,7 +46,7 @@ def bind(df: DataFrame, schema: StructType, *, source: str = "source", strict: b
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread an under-split scan over the cluster's cores.
 
     A table stored as one large row group is read by one task, and every
@@ -56,13 +56,19 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin to that many. A table of realistic size already has more
     splits than cores, so nothing changes and no shuffle is added.
     """
-    spark = df.sparkSession
+    target = under_split_target(df) if partitions is None else partitions
+    return df.repartition(target) if target else df
+
+
+def under_split_target(df: DataFrame) -> int:
+    """The session's default parallelism when the scan has fewer partitions
+    than that, else 0 (leave the scan as it is)."""
     try:
-        cores = spark.sparkContext.defaultParallelism
+        cores = df.sparkSession.sparkContext.defaultParallelism
         parts = df.rdd.getNumPartitions()
     except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df
+        return 0
+    return cores if parts < cores else 0
 
 
 # Tables whose rows drive the heavy steps (valuation, month expansion,
@@ -91,10 +97,15 @@ class RawTables:
         self.spark = spark
         self.root = root
         self.strict = strict
+        self._spread_to: dict[str, int] = {}
 
     def table(self, name: str) -> DataFrame:
         df = read_raw(self.spark, self.root, name, strict=self.strict)
-        return spread(df) if name in LINE_LEVEL_TABLES else df
+        if name not in LINE_LEVEL_TABLES:
+            return df
+        if name not in self._spread_to:
+            self._spread_to[name] = under_split_target(df)
+        return spread(df, self._spread_to[name])
 
     @property
     def accounts(self) -> DataFrame:
