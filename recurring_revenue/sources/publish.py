@@ -10,24 +10,34 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 
 class ContractError(ValueError):
     """A frame whose column names, order or types differ from its contract."""
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables and lineage cuts.
-
-    Taken from spark.checkpoint.dir (or the context's checkpoint folder when
-    set at run time), which a cluster points at storage every executor can
-    reach; a machine-local folder would not survive the loss of the machine.
-    """
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The cluster's checkpoint folder: spark.checkpoint.dir, or the folder
+    set on the context at run time; None when neither is set."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    return path.rstrip("/") if path else None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for written tables and lineage cuts.
+
+    The checkpoint folder when set, which a cluster points at storage every
+    executor can reach; otherwise the warehouse folder that holds Spark's
+    managed tables (spark.sql.warehouse.dir). A machine-local folder would
+    not survive the loss of the machine, so neither should be local on a
+    cluster.
+    """
+    path = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        raise RuntimeError("set spark.checkpoint.dir to shared storage")
     return path.rstrip("/")
 
 
@@ -38,9 +48,15 @@ def materialize(df: DataFrame) -> DataFrame:
     For a result that a job reads several times (the snapshot under several
     metrics or checks): each use reads the stored rows instead of recomputing
     them, and the lineage is cut, so a lost executor costs a re-read rather
-    than a recomputation from the raw extracts.
+    than a recomputation from the raw extracts. Without a checkpoint folder
+    the frame is persisted to executor memory and disk instead: still
+    computed once, and recomputed from its lineage if an executor is lost.
     """
-    return df.checkpoint(eager=True)
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
