@@ -22,7 +22,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     set on the context at run time; None when neither is set."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
     return path.rstrip("/") if path else None
 
 
