@@ -143,3 +143,11 @@ def test_spread_leaves_well_split_scans_alone(spark, scratch):
     wide = spark.read.option("maxPartitionBytes", 1).parquet(f"{scratch}/many")
     assert under_split_target(wide) == 0
     assert spread(wide) is wide
+
+
+def test_csv_malformed_record_fails(spark, scratch):
+    path = f"{scratch}/broken.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("account_id,account_name,segment,region\nA1,Alpha,SMB,Europe\nA2,Beta,SMB,Europe,extra,fields\n")
+    with pytest.raises(Exception):
+        read_csv(spark, path, schemas.ACCOUNTS).collect()
