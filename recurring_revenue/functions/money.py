@@ -24,20 +24,36 @@ def zero() -> Column:
     return F.lit(Decimal("0.00")).cast(MONEY_TYPE)
 
 
+def _quotient_half_away(n: Column, d: Column) -> Column:
+    """n / d rounded to a whole number, halves away from zero; n and d are
+    exact integers (decimal, scale 0). The truncated quotient and remainder
+    are exact, so there is no double rounding; a zero divisor fails under
+    ANSI mode."""
+    n = n.cast("decimal(38,0)")
+    d = d.cast("decimal(38,0)")
+    remainder = n % d
+    quotient = ((n - remainder) / d).cast("decimal(38,0)")
+    away = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    return F.when(F.abs(remainder) * 2 >= F.abs(d), quotient + away).otherwise(quotient).cast("decimal(38,0)")
+
+
 def divide_cents_half_away(numerator_cents: Column, divisor: Column) -> Column:
     """numerator / divisor rounded to a whole cent, halves away from zero.
 
     numerator_cents is an exact integer count of cents (decimal, scale 0).
-    The truncated quotient and remainder are exact, so there is no double
-    rounding; a zero divisor fails under ANSI mode.
     """
-    n = numerator_cents.cast("decimal(38,0)")
-    d = divisor.cast("decimal(38,0)")
-    remainder = n % d
-    quotient = ((n - remainder) / d).cast("decimal(38,0)")
-    away = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    rounded = F.when(F.abs(remainder) * 2 >= F.abs(d), quotient + away).otherwise(quotient)
-    return (rounded.cast("decimal(38,0)") / F.lit(100)).cast(MONEY_TYPE)
+    return (_quotient_half_away(numerator_cents, divisor) / F.lit(100)).cast(MONEY_TYPE)
+
+
+def ratio(numerator: Column, denominator: Column, places: int = 4) -> Column:
+    """numerator / denominator of two money amounts, exact and rounded to
+    `places` decimals, halves away from zero; NULL when the denominator is 0
+    or NULL."""
+    scale = 10**places
+    n = (numerator * 100).cast("decimal(38,0)") * F.lit(scale)
+    d = (denominator * 100).cast("decimal(38,0)")
+    q = _quotient_half_away(n, F.when(d != 0, d))
+    return (q / F.lit(scale)).cast(f"decimal({6 + places},{places})")
 
 
 def annualized(net_amount_per_period: Column, billing_interval_months: Column) -> Column:

@@ -17,12 +17,14 @@ than the calendar has months, however large an account is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurring_revenue.config import ReportingWindow
 from recurring_revenue.functions.calendar import next_month_end, previous_month_end
-from recurring_revenue.functions.money import money, zero
+from recurring_revenue.functions.money import money, ratio, zero
 
 MOVEMENT_COLUMNS = ["snapshot_date", "account_id", "beginning_arr", "ending_arr", "movement_amount", "movement_type"]
 
@@ -226,3 +228,82 @@ def arr_bridge(snapshot: DataFrame, accounts: DataFrame, window: ReportingWindow
     return bridged.select(
         "snapshot_date", *[money(F.coalesce(F.col(c), zero())).alias(c) for c in BRIDGE_COLUMNS[1:]]
     ).orderBy("snapshot_date")
+
+
+RETENTION_COLUMNS = [
+    "year_start",
+    "opening_date",
+    "closing_date",
+    "cohort_accounts",
+    "opening_arr",
+    "retained_arr",
+    "ending_arr",
+    "gross_retention",
+    "net_retention",
+]
+
+
+def retention_years(window: ReportingWindow) -> list[tuple[dt.date, dt.date, dt.date]]:
+    """(year_start, opening_date, closing_date) for every reported calendar
+    year: the year's last month end in the calendar, and the previous year's."""
+    closing: dict[int, dt.date] = {}
+    for d in window.month_end_dates():
+        closing[d.year] = d
+    return [
+        (dt.date(y, 1, 1), closing[y - 1], closing[y])
+        for y in sorted(closing)
+        if y >= window.reporting_start.year and (y - 1) in closing
+    ]
+
+
+def arr_retention(balances: DataFrame, accounts: DataFrame, window: ReportingWindow) -> DataFrame:
+    """Yearly ARR retention of the accounts holding ARR when each year opens.
+
+    balances is arr_by_account. For each reported calendar year the cohort is
+    the dimension accounts with a positive balance at the previous year's
+    closing month end. opening_arr is their balance then, ending_arr their
+    balance at this year's closing month end (zero if none), retained_arr the
+    sum of each account's ending balance capped at its opening balance and
+    floored at zero. net_retention = ending / opening and gross_retention =
+    retained / opening, exact to four decimals. Only balances at the few
+    year-end dates are read, so the work is one pass over the account
+    balances, filtered at the source.
+    """
+    window.validate()
+    years = retention_years(window)
+    spark = balances.sparkSession
+    pairs = spark.createDataFrame(years, "year_start date, opening_date date, closing_date date")
+    dates = sorted({d for _, o, c in years for d in (o, c)})
+    at_year_ends = (
+        balances.where(F.col("snapshot_date").isin(dates))
+        .join(dimension_account_ids(accounts), "account_id", "left_semi")
+        .select("snapshot_date", "account_id", F.coalesce(F.col("ending_arr"), zero()).alias("arr"))
+    )
+    opening = at_year_ends.where(F.col("arr") > 0).join(
+        F.broadcast(pairs.select("year_start", F.col("opening_date").alias("snapshot_date"))), "snapshot_date"
+    ).select("year_start", "account_id", F.col("arr").alias("opening"))
+    closing = at_year_ends.join(
+        F.broadcast(pairs.select("year_start", F.col("closing_date").alias("snapshot_date"))), "snapshot_date"
+    ).select("year_start", "account_id", F.col("arr").alias("closing"))
+    cohort = opening.join(closing, ["year_start", "account_id"], "left").withColumn(
+        "closing", F.coalesce(F.col("closing"), zero())
+    )
+    retained = F.least(F.greatest(F.col("closing"), zero()), F.col("opening"))
+    per_year = cohort.groupBy("year_start").agg(
+        F.count(F.lit(1)).alias("cohort_accounts"),
+        F.sum("opening").alias("opening_arr"),
+        F.sum(retained).alias("retained_arr"),
+        F.sum("closing").alias("ending_arr"),
+    )
+    out = pairs.join(per_year, "year_start", "left").select(
+        "year_start",
+        "opening_date",
+        "closing_date",
+        F.coalesce(F.col("cohort_accounts"), F.lit(0).cast("bigint")).alias("cohort_accounts"),
+        *[money(F.coalesce(F.col(c), zero())).alias(c) for c in ("opening_arr", "retained_arr", "ending_arr")],
+    )
+    return out.select(
+        *RETENTION_COLUMNS[:7],
+        ratio(F.col("retained_arr"), F.col("opening_arr")).alias("gross_retention"),
+        ratio(F.col("ending_arr"), F.col("opening_arr")).alias("net_retention"),
+    ).orderBy("year_start")

@@ -217,3 +217,51 @@ ENTITY_KEYS_SQL = with_ctes(
     from arr_snapshot""",
 )
 
+
+
+def arr_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly net and gross ARR retention of the accounts holding ARR at the
+    start of each reported year."""
+    p = RevenuePipeline(spark, root)
+    return mv.arr_retention(p.arr_by_account, p.account_dimension, p.window)
+
+
+def _sql_ratio(numerator: str, denominator: str) -> str:
+    """Exact ratio to four decimals, halves away from zero, from whole cents."""
+    n = f"cast({numerator} * 100 as hugeint) * 10000"
+    d = f"cast({denominator} * 100 as hugeint)"
+    return (
+        f"case when {d} = 0 then null else cast(cast(sign({n}) * ((abs({n}) * 2 + {d}) // (2 * {d})) "
+        f"as decimal(18, 0)) * 0.0001 as decimal(10, 4)) end"
+    )
+
+
+ARR_RETENTION_SQL = with_ctes(
+    MOVEMENTS
+    + f""",
+year_close as (select year(snapshot_date) as y, max(snapshot_date) as d from month_ends group by 1),
+pairs as (
+    select make_date(c.y, 1, 1) as year_start, p.d as opening_date, c.d as closing_date
+    from year_close c join year_close p on p.y = c.y - 1
+    where c.y >= year(date '{REPORTING_START}')
+),
+cohort as (
+    select p.year_start, o.account_id, o.ending_arr as opening, coalesce(c.ending_arr, 0) as closing
+    from pairs p
+    join dense o on o.snapshot_date = p.opening_date and o.ending_arr > 0
+    left join dense c on c.snapshot_date = p.closing_date and c.account_id = o.account_id
+),
+per_year as (
+    select p.year_start, p.opening_date, p.closing_date, count(c.account_id) as cohort_accounts,
+           cast(coalesce(sum(c.opening), 0) as decimal(18, 2)) as opening_arr,
+           cast(coalesce(sum(least(greatest(c.closing, 0), c.opening)), 0) as decimal(18, 2)) as retained_arr,
+           cast(coalesce(sum(c.closing), 0) as decimal(18, 2)) as ending_arr
+    from pairs p left join cohort c on c.year_start = p.year_start
+    group by 1, 2, 3
+)""",
+    f"""
+    select year_start, opening_date, closing_date, cohort_accounts, opening_arr, retained_arr, ending_arr,
+           {_sql_ratio("retained_arr", "opening_arr")} as gross_retention,
+           {_sql_ratio("ending_arr", "opening_arr")} as net_retention
+    from per_year order by year_start""",
+)

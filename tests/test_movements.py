@@ -145,3 +145,31 @@ def test_dense_frames(spark):
     assert {r["beginning_arr"] for r in opening.collect()} == {Decimal("0.00")}
     peak = mv.with_prior_peak(dense).where(F.col("snapshot_date") == window.month_end_dates()[0])
     assert {r["historical_max_arr"] for r in peak.collect()} == {Decimal("0.00")}
+
+
+def test_retention_matches_brute_force(spark):
+    snap, dim, window = random_snapshot(spark, 9)
+    window = ReportingWindow(D(2023, 1, 1), D(2024, 1, 1), D(2025, 10, 31))
+    snap = snap.withColumn("snapshot_date", F.add_months("snapshot_date", -12)).withColumn("snapshot_date", F.last_day("snapshot_date"))
+    by_account = mv.arr_by_account(snap)
+    got = {r["year_start"]: r for r in mv.arr_retention(by_account, dim, window).collect()}
+    dense = {(r["account_id"], r["snapshot_date"]): r["ending_arr"] for r in mv.dense_balances(dim, by_account, window).collect()}
+    assert sorted(got) == [D(2024, 1, 1), D(2025, 1, 1)]
+    for year, opening_date, closing_date in [(2024, D(2023, 12, 31), D(2024, 12, 31)), (2025, D(2024, 12, 31), D(2025, 10, 31))]:
+        cohort = [a for (a, d), v in dense.items() if d == opening_date and v > 0]
+        opening = sum(dense[(a, opening_date)] for a in cohort)
+        ending = sum(dense[(a, closing_date)] for a in cohort)
+        retained = sum(min(max(dense[(a, closing_date)], Decimal(0)), dense[(a, opening_date)]) for a in cohort)
+        row = got[D(year, 1, 1)]
+        assert (row["closing_date"], row["cohort_accounts"]) == (closing_date, len(cohort))
+        assert (row["opening_arr"], row["retained_arr"], row["ending_arr"]) == (opening, retained, ending)
+        assert row["net_retention"] == (ending / opening).quantize(Decimal("0.0001"), rounding="ROUND_HALF_UP")
+
+
+def test_ratio_is_exact_half_away_from_zero(spark):
+    from recurring_revenue.functions.money import ratio
+
+    rows = [("1", "3"), ("2", "3"), ("-1", "8"), ("1", "0"), ("0.01", "200.00"), ("-0.01", "200.00"), (None, "1")]
+    df = spark.createDataFrame([(None if a is None else Decimal(a), Decimal(b)) for a, b in rows], "a decimal(18,2), b decimal(18,2)")
+    got = [r[0] for r in df.select(ratio(F.col("a"), F.col("b"))).collect()]
+    assert got == [Decimal("0.3333"), Decimal("0.6667"), Decimal("-0.1250"), None, Decimal("0.0001"), Decimal("-0.0001"), None]
