@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from recurring_revenue.config import ReportingWindow
 from recurring_revenue.functions.calendar import covered_month_starts
-from recurring_revenue.functions.money import money
+from recurring_revenue.functions.money import annualized, money
 
 GRAIN = ["snapshot_date", "account_id", "subscription_id", "product_family"]
 
@@ -84,3 +84,33 @@ def arr_snapshot(active: DataFrame) -> DataFrame:
     task, so a hot subscription does not land whole on one reducer.
     """
     return active.groupBy(*GRAIN).agg(money(F.sum("line_arr")).alias("ending_arr"))
+
+
+def excluded_currency_arr(enriched: DataFrame, window: ReportingWindow, arr_currency: str) -> DataFrame:
+    """ARR that the currency rule leaves out: lines of ARR-flagged products
+    whose subscription currency is anything but arr_currency exactly (other
+    codes, case or blank variants, NULL), valued like eligible lines and
+    dated like the snapshot, per month end and currency as stored.
+
+    Columns: snapshot_date, currency, line_count, excluded_arr. A line
+    billed every 0 months has no annual value and counts with none.
+    """
+    bounds = calendar_bounds(window) or (window.history_start, window.history_start)
+    flagged = enriched.where(
+        F.col("product_arr_flag") & ~F.coalesce(F.col("currency") == F.lit(arr_currency), F.lit(False))
+    )
+    months = F.col("billing_interval_months")
+    value = F.when(months != 0, annualized(F.col("net_amount_per_period"), months))
+    covered = covered_month_starts(
+        [F.col("subscription_start_date"), F.col("line_start_date")],
+        [F.col("subscription_end_date"), F.col("line_end_date")],
+        *bounds,
+    )
+    rows = flagged.select(F.explode(covered).alias("_month"), "currency", value.alias("value"))
+    if calendar_bounds(window) is None:
+        rows = rows.where(F.lit(False))
+    return (
+        rows.groupBy(F.last_day("_month").alias("snapshot_date"), "currency")
+        .agg(F.count(F.lit(1)).alias("line_count"), money(F.sum("value")).alias("excluded_arr"))
+        .orderBy("snapshot_date", F.col("currency").asc_nulls_last())
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurring_revenue.operators import movements as mv
 from recurring_revenue.operators import reports as rp
+from recurring_revenue.operators import snapshot as sn
 from recurring_revenue.plans.pipeline import RevenuePipeline
 from recurring_revenue.plans.reference_sql import (
     ACTIVE_LINES,
@@ -265,3 +266,40 @@ per_year as (
            {_sql_ratio("ending_arr", "opening_arr")} as net_retention
     from per_year order by year_start""",
 )
+
+
+def excluded_currency_arr(spark: SparkSession, root: str) -> DataFrame:
+    """ARR of flagged products left out by the currency rule, per month end and currency."""
+    p = RevenuePipeline(spark, root)
+    return sn.excluded_currency_arr(p.enriched_lines, p.window, p.currency)
+
+
+EXCLUDED_CURRENCY_ARR_SQL = with_ctes(
+    MONTH_ENDS
+    + """,
+flagged as (
+    select l.line_start_date, l.line_end_date, l.billing_interval_months, l.net_amount_per_period,
+           s.start_date, s.end_date, s.currency
+    from subscription_lines l
+    join subscriptions s on l.subscription_id = s.subscription_id
+    join products p on l.product_id = p.product_id
+    where p.is_arr_eligible and (s.currency is null or s.currency <> 'EUR')
+),
+valued as (
+    select *,
+        case when billing_interval_months <> 0 then cast(cast(
+            case when net_amount_per_period >= 0
+                then (cast(net_amount_per_period * 100 as hugeint) * 24 + billing_interval_months)
+                     // (2 * billing_interval_months)
+                else -((cast(-net_amount_per_period * 100 as hugeint) * 24 + billing_interval_months)
+                     // (2 * billing_interval_months))
+            end as decimal(18, 0)) * 0.01 as decimal(18, 2)) end as value
+    from flagged
+)""",
+    """
+    select m.snapshot_date, v.currency, count(*) as line_count, cast(sum(v.value) as decimal(18, 2)) as excluded_arr
+    from valued v join month_ends m
+      on v.start_date <= m.snapshot_date and v.end_date >= m.snapshot_date
+     and v.line_start_date <= m.snapshot_date and v.line_end_date >= m.snapshot_date
+    group by 1, 2 order by 1, 2 nulls last""",
+)

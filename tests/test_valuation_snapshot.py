@@ -212,3 +212,28 @@ def test_heavy_agreement_split_gives_same_snapshot(spark, scratch):
     assert sorted(map(tuple, split.snapshot.collect())) == sorted(map(tuple, plain.snapshot.collect()))
     assert sorted(map(tuple, split.valued_lines.collect())) == sorted(map(tuple, plain.valued_lines.collect()))
     assert heavy_keys(sc.lines(spark), "subscription_id", 2, limit=2) == ["S1", "S4"]
+
+
+def test_excluded_currency_arr(spark):
+    subs = [
+        sc.subscription("SG", "A1", D(2025, 1, 1), D(2025, 12, 31), "GBP"),
+        sc.subscription("SL", "A1", D(2025, 1, 1), D(2025, 12, 31), "eur"),
+        sc.subscription("SN", "A1", D(2025, 1, 1), D(2025, 12, 31), None),
+        sc.subscription("SE", "A1", D(2025, 1, 1), D(2025, 12, 31), "EUR"),
+    ]
+    rows = [
+        sc.line("G1", "SG", "P-SEAT", D(2025, 1, 1), D(2025, 2, 28), 1, 10),
+        sc.line("G2", "SG", "P-SEAT", D(2025, 2, 1), D(2025, 2, 28), 12, 120),
+        sc.line("GS", "SG", "P-SERV", D(2025, 1, 1), D(2025, 2, 28), 1, 10),
+        sc.line("L1", "SL", "P-SEAT", D(2025, 1, 1), D(2025, 1, 31), 3, 30),
+        sc.line("N1", "SN", "P-SEAT", D(2025, 6, 1), D(2025, 6, 30), 1, 1),
+        sc.line("E1", "SE", "P-SEAT", D(2025, 1, 1), D(2025, 6, 30), 1, 1),
+    ]
+    enriched = va.enrich_lines(sc.lines(spark, rows), sc.subscriptions(spark, subs), sc.products(spark))
+    got = [tuple(r) for r in sn.excluded_currency_arr(enriched, sc.WINDOW, "EUR").collect()]
+    assert got == [
+        (D(2025, 1, 31), "GBP", 1, Decimal("120.00")),
+        (D(2025, 1, 31), "eur", 1, Decimal("120.00")),
+        (D(2025, 2, 28), "GBP", 2, Decimal("240.00")),
+        (D(2025, 6, 30), None, 1, Decimal("12.00")),
+    ]
