@@ -307,3 +307,38 @@ def arr_retention(balances: DataFrame, accounts: DataFrame, window: ReportingWin
         ratio(F.col("retained_arr"), F.col("opening_arr")).alias("gross_retention"),
         ratio(F.col("ending_arr"), F.col("opening_arr")).alias("net_retention"),
     ).orderBy("year_start")
+
+
+def arr_cohorts(balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """ARR by starting cohort: each dimension account joins the cohort of the
+    first month end at which its balance is positive.
+
+    One row per (cohort_month, snapshot_date) from the cohort month on where
+    some cohort account has a balance row: months_since_start (whole months),
+    cohort_accounts (size of the cohort), active_accounts (cohort accounts
+    with a positive balance that month) and ending_arr (their summed
+    balances). balances is arr_by_account; per account it holds at most one
+    row per month, so the join on account never concentrates work, and the
+    cohort sizes are one row per calendar month.
+    """
+    bal = balances.join(dimension_account_ids(accounts), "account_id", "left_semi").select(
+        "snapshot_date", "account_id", F.coalesce(F.col("ending_arr"), zero()).alias("arr")
+    )
+    first = bal.where(F.col("arr") > 0).groupBy("account_id").agg(F.min("snapshot_date").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_accounts"))
+    rows = bal.join(first, "account_id").where(F.col("snapshot_date") >= F.col("cohort_month"))
+    per_month = rows.groupBy("cohort_month", "snapshot_date").agg(
+        F.count_if(F.col("arr") > 0).alias("active_accounts"), money(F.sum("arr")).alias("ending_arr")
+    )
+    return (
+        per_month.join(F.broadcast(sizes), "cohort_month")
+        .select(
+            "cohort_month",
+            "snapshot_date",
+            F.months_between("snapshot_date", "cohort_month").cast("int").alias("months_since_start"),
+            "cohort_accounts",
+            "active_accounts",
+            "ending_arr",
+        )
+        .orderBy("cohort_month", "snapshot_date")
+    )

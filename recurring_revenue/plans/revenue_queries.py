@@ -303,3 +303,30 @@ valued as (
      and v.line_start_date <= m.snapshot_date and v.line_end_date >= m.snapshot_date
     group by 1, 2 order by 1, 2 nulls last""",
 )
+
+
+def arr_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """ARR of each starting cohort of dimension accounts, month by month."""
+    p = RevenuePipeline(spark, root)
+    return mv.arr_cohorts(p.arr_by_account, p.account_dimension)
+
+
+ARR_COHORTS_SQL = with_ctes(
+    MOVEMENTS
+    + """,
+bal as (
+    select b.snapshot_date, b.account_id, coalesce(b.ending_arr, 0) as arr
+    from by_account b where b.account_id in (select account_id from accounts)
+),
+first_month as (select account_id, min(snapshot_date) as cohort_month from bal where arr > 0 group by 1),
+sizes as (select cohort_month, count(*) as cohort_accounts from first_month group by 1)""",
+    """
+    select f.cohort_month, b.snapshot_date,
+           cast(datediff('month', f.cohort_month, b.snapshot_date) as integer) as months_since_start,
+           s.cohort_accounts, count(*) filter (where b.arr > 0) as active_accounts,
+           cast(sum(b.arr) as decimal(18, 2)) as ending_arr
+    from bal b join first_month f on b.account_id = f.account_id
+    join sizes s on s.cohort_month = f.cohort_month
+    where b.snapshot_date >= f.cohort_month
+    group by 1, 2, 3, 4 order by 1, 2""",
+)

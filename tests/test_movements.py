@@ -173,3 +173,12 @@ def test_ratio_is_exact_half_away_from_zero(spark):
     df = spark.createDataFrame([(None if a is None else Decimal(a), Decimal(b)) for a, b in rows], "a decimal(18,2), b decimal(18,2)")
     got = [r[0] for r in df.select(ratio(F.col("a"), F.col("b"))).collect()]
     assert got == [Decimal("0.3333"), Decimal("0.6667"), Decimal("-0.1250"), None, Decimal("0.0001"), Decimal("-0.0001"), None]
+
+
+def test_cohorts_on_scenario(spark):
+    got = {(r["cohort_month"], r["snapshot_date"]): tuple(r)[2:] for r in mv.arr_cohorts(mv.arr_by_account(scenario_snapshot(spark)), sc.accounts(spark)).collect()}
+    jan, mar = D(2025, 1, 31), D(2025, 3, 31)
+    assert got[(jan, jan)] == (0, 5, 5, Decimal("19560.00"))
+    assert got[(jan, mar)] == (2, 5, 4, Decimal("27000.00"))
+    assert got[(mar, mar)] == (0, 1, 1, Decimal("3600.00"))
+    assert got[(jan, D(2025, 6, 30))] == (5, 5, 4, Decimal("21720.00"))
