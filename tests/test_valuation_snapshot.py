@@ -237,3 +237,22 @@ def test_excluded_currency_arr(spark):
         (D(2025, 2, 28), "GBP", 2, Decimal("240.00")),
         (D(2025, 6, 30), None, 1, Decimal("12.00")),
     ]
+
+
+def test_annualized_equals_decimal_arithmetic(spark):
+    """Random amounts and intervals against Python's exact Decimal rounding."""
+    import random
+    from decimal import ROUND_HALF_UP
+
+    from recurring_revenue.functions.money import annualized
+
+    rng = random.Random(11)
+    rows = [(Decimal(rng.randint(-10**11, 10**11)) / 100, rng.randint(1, 36)) for _ in range(500)]
+    rows += [(Decimal("0.01"), 24), (Decimal("-0.01"), 24), (Decimal("0.05"), 8), (Decimal("-0.05"), 8)]
+    df = spark.createDataFrame(rows, "net decimal(18,2), months int")
+    got = [r[0] for r in df.select(annualized(F.col("net"), F.col("months"))).collect()]
+    want = [(net * 12 / m).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for net, m in rows]
+    assert got == want
+    too_big = spark.createDataFrame([(Decimal("9999999999999999.99"), 1)], "net decimal(18,2), months int")
+    with pytest.raises(Exception, match="(?i)out_of_range|overflow|cannot be represented"):
+        too_big.select(annualized(F.col("net"), F.col("months"))).collect()
