@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurring_revenue.functions.money import money
+from recurring_revenue.sources.publish import MartStore
 
 SNAPSHOT_FACT = "arr_snapshot"
 MOVEMENT_FACT = "arr_movements"
@@ -125,6 +126,18 @@ class MetricFacts:
     def fact(self, name: str) -> DataFrame:
         return self.snapshot if name == SNAPSHOT_FACT else self.movements
 
+    @classmethod
+    def from_build(cls, store: MartStore, build_id: str | None = None) -> MetricFacts:
+        """The facts of a published mart build (the newest complete one by
+        default), so metric requests read stored facts instead of
+        recomputing them from the extracts."""
+        build_id = build_id or store.latest()
+        return cls(
+            snapshot=store.read("fct_arr_snapshot", build_id),
+            movements=store.read("fct_arr_movement", build_id),
+            accounts=store.read("dim_account", build_id),
+        )
+
 
 def _period(grain: str | None) -> tuple[list[Column], list[str]]:
     d = F.col("snapshot_date")

@@ -118,6 +118,14 @@ def test_build_jobs_on_scenario(spark, scratch):
     assert store.read("check_results").count() == 43
     again = {r[0]: r[1] for r in jobs.arr_mart_build(spark, root, sc.WINDOW, dest=f"{scratch}/marts").collect()}
     assert again == marts
+    from recurring_revenue.plans.semantic import MetricFacts, query_metrics
+
+    facts = MetricFacts.from_build(store)
+    assert [tuple(r) for r in query_metrics(facts, ["ending_arr"], grain="quarter").collect()] == [
+        (D(2025, 1, 1), D(2025, 3, 31), Decimal("30600.00")),
+        (D(2025, 4, 1), D(2025, 6, 30), Decimal("25320.00")),
+    ]
+    assert facts.movements.count() == 14
 
 
 def test_raw_ingest_refuses_a_wrong_source(spark, scratch):
