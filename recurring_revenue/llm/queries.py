@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from recurring_revenue.llm.batches import default_tokenizer, with_ids_crc32
 from recurring_revenue.llm.packing import pack
+from recurring_revenue.llm.secrets import BASE_RULES, find_secrets
+from recurring_revenue.llm.simhash import near_duplicates
 from recurring_revenue.llm.storage import new_location
 from recurring_revenue.llm.token_files import with_start, write_token_files
 
@@ -31,3 +33,29 @@ def token_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     rows = with_ids_crc32(tokens.select("doc_id", "n_tokens", F.col("_metadata.file_path").alias("file"), "ids"))
     return with_start(tokens, rows).select("doc_id", "start", F.col("n_tokens").cast("long"), "ids_crc32")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate group."""
+    found = near_duplicates(table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts and places of the base kinds, and the
+    places of all kinds, written kind:start:end."""
+    found = find_secrets(table(spark, sf_dir, "documents"))
+    base = [r.kind for r in BASE_RULES]
+
+    def of(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(of, base),
+        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
