@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from recurring_revenue.llm.storage import stored
 from recurring_revenue.llm.tokenizer import text_encoder
 
 # Pieces that a task holds at once while it looks for exact complements.
-POOL_PIECES = 8192
+POOL_PIECES = 4096
+# Pieces handed on in one Arrow batch.
+OUTPUT_PIECES = 512
 # Parts in which pieces of one length are numbered, so that a length that many
 # documents share is not numbered in one task.
 NUMBERING_PARTS = 64
@@ -174,7 +177,11 @@ def pack(
                 yield from ((*p, None, None) for p in pieces)
             pool.clear()
 
-        def rows(placed: list[tuple]) -> pa.RecordBatch:
+        def rows(placed: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+            while some := list(islice(placed, OUTPUT_PIECES)):
+                yield record(some)
+
+        def record(placed: list[tuple]) -> pa.RecordBatch:
             ids, piece, start, tokens, sequences, offsets = zip(*placed)
             lengths = np.array([len(t) for t in tokens])
             bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -196,15 +203,13 @@ def pack(
                     at = stop
                     held += 1
             if held >= POOL_PIECES:
-                placed = list(exact())
+                yield from rows(exact())
                 held = sum(map(len, pool.values()))
                 if held > POOL_PIECES // 2:
-                    placed += left()
+                    yield from rows(left())
                     held = 0
-                if placed:
-                    yield rows(placed)
-        if placed := [*exact(), *left()]:
-            yield rows(placed)
+        yield from rows(exact())
+        yield from rows(left())
 
     pieces = stored(docs.select(id_col, text_col).mapInArrow(fill, schema), "packed-pieces")
     waiting = pieces.where("sequence_id is null").drop("sequence_id", "offset")

@@ -85,7 +85,8 @@ class TextEncoder:
         begin[len(words) :] += 1
         count = (end - begin)[use]
         done = np.cumsum(count)
-        at = np.repeat(begin[use] - (done - count), count) + np.arange(done[-1])
+        at = np.repeat((begin[use] - (done - count)).astype(np.int32), count)
+        at += np.arange(done[-1], dtype=np.int32)
         return ids[at], done[bounds[1:] - 1]
 
 
