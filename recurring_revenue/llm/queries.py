@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurring_revenue.llm.additive_model import score_quality
 from recurring_revenue.llm.batches import default_tokenizer, with_ids_crc32
 from recurring_revenue.llm.packing import pack
+from recurring_revenue.llm.quality_rules import judge_quality
 from recurring_revenue.llm.secrets import BASE_RULES, find_secrets
 from recurring_revenue.llm.simhash import near_duplicates
 from recurring_revenue.llm.storage import new_location
@@ -59,3 +61,19 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text counts and whether the quality rules keep it."""
+    judged = judge_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, "n_lines", "n_upper")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, from a model that never saw the labels of
+    the third of the documents that is held out for measuring it."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = score_quality(docs, labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
