@@ -15,11 +15,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recurring_revenue.llm.storage import stored
-from recurring_revenue.llm.text_stats import share, with_text_counts
+from recurring_revenue.llm.batches import carried, text_slices, texts_of
+from recurring_revenue.llm.text_stats import COUNTS, counts_of, with_text_counts
 
 BINS = 32
 PAIR_BINS = 8
@@ -27,20 +27,16 @@ PAIR_BINS = 8
 SHRINKAGE = 1.0
 
 
-def text_features() -> dict[str, Column]:
-    """Features from text counts; none depends on language, source or id."""
-    return {
-        "log_words": F.log1p("n_words"),
-        "word_length": share("word_chars", "n_words"),
-        "words_per_line": F.log1p(share("n_words", "n_lines")),
-        "symbols": share("n_symbols", "word_chars"),
-        "capitals": share("n_upper", "word_chars"),
-        "digits": share("n_digits", "word_chars"),
-        "marks": share("n_marks", "word_chars"),
-        "distinct_words": share("n_distinct", "n_words"),
-        "repeated_words": share("n_repeat_words", "n_words"),
-        "repeated_lines": share("n_dup_lines", "n_lines"),
-    }
+def text_features(counts: np.ndarray) -> np.ndarray:
+    """Features for each row of text counts: length, average lengths, and
+    shares of kinds of characters and of repeated parts. None depends on
+    language, source or id."""
+    of = dict(zip(COUNTS, counts.T.astype(np.float64)))
+    words, chars, lines = (np.maximum(of[n], 1) for n in ("n_words", "word_chars", "n_lines"))
+    features = [np.log1p(of["n_words"]), of["word_chars"] / words, np.log1p(of["n_words"] / lines)]
+    features += [of[n] / chars for n in ("n_symbols", "n_upper", "n_digits", "n_marks")]
+    features += [of["n_distinct"] / words, of["n_repeat_words"] / words, of["n_dup_lines"] / lines]
+    return np.column_stack(features)
 
 
 @dataclass(frozen=True)
@@ -142,39 +138,40 @@ def fit_additive(
     return model
 
 
-def score_quality(
+def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
-    max_training_rows: int = 50_000,
+    max_rows: int = 50_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-) -> DataFrame:
-    """The id column and score (0 to 1, higher for label 1) of every document.
-
-    The model is fitted to the features of at most `max_training_rows` of the
-    labelled documents, taken in the order of a hash of their ids; it sees no
-    other column than the text. Rows labelled neither 0 nor 1 are not used.
-    Missing and empty texts are scored like any others, from counts of zero.
-    """
-    features = text_features()
-    counted = with_text_counts(docs, id_col, text_col)
-    rows = stored(counted.select(id_col, *[c.cast("double").alias(n) for n, c in features.items()]), "text-features")
-    marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("labelled_id"), F.col(label_col).alias("label"))
-    sample = (
-        rows.join(marked, F.col(id_col) == F.col("labelled_id"))
+) -> AdditiveModel:
+    """Fit to at most `max_rows` labelled documents, taken in the order of a
+    hash of their ids. Rows labelled neither 0 nor 1 are not used."""
+    chosen = (
+        labels.where(F.col(label_col).isin(0, 1))
+        .select(F.col(id_col).alias("labelled_id"), F.col(label_col).alias("label"))
         .orderBy(F.xxhash64("labelled_id"), "labelled_id")
-        .limit(max_training_rows)
-        .select("label", *features)
-        .toPandas()
-        .to_numpy(np.float64)
+        .limit(max_rows)
     )
-    model = fit_additive(sample[:, 1:], sample[:, 0])
-    kind, n_features = docs.schema[id_col].dataType.simpleString(), len(features)
+    sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled_id"))
+    rows = with_text_counts(sample, id_col, text_col, keep=("label",)).select("label", *COUNTS)
+    counts = rows.toPandas().to_numpy(np.int64)  # max_rows small rows at most
+    return fit_additive(text_features(counts[:, 1:]), counts[:, 0].astype(np.float64))
+
+
+def score_quality(
+    docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The id column, the `keep` columns and score (0 to 1, higher for label 1)
+    of every whole text. Missing and empty texts are scored like any others,
+    from counts of zero."""
+    names = [id_col, *(c for c in keep if c not in (id_col, text_col)), text_col]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = np.column_stack([batch.column(i + 1).to_numpy() for i in range(n_features)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(x))], [id_col, "score"])
+        for batch in text_slices(batches, len(names) - 1):
+            scores = model.score(text_features(counts_of(texts_of(batch, len(names) - 1))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, "score"])
 
-    return rows.mapInArrow(score, f"`{id_col}` {kind}, score double")
+    scored = docs.select(*names).mapInArrow(score, carried(docs, names) + ", score double")
+    return scored if text_col in keep else scored.drop(text_col)

@@ -33,6 +33,11 @@ def texts_of(batch: pa.RecordBatch, column: int = 1) -> list[str]:
     return pc.fill_null(batch.column(column), "").to_pylist()
 
 
+def carried(df: DataFrame, names: list[str]) -> str:
+    """Schema text of columns that a task hands on unchanged."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*names).schema.fields)
+
+
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -42,7 +47,6 @@ def with_ids_crc32(df: DataFrame, ids_col: str = "ids") -> DataFrame:
     """Replace a column of token ids by ids_crc32: the unsigned CRC-32 of the
     ids as little-endian unsigned 32-bit integers. Other columns stay."""
     others = [c for c in df.columns if c != ids_col]
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*others).schema.fields]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,4 +58,4 @@ def with_ids_crc32(df: DataFrame, ids_col: str = "ids") -> DataFrame:
             columns = [batch.column(i) for i in range(len(others))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(crc, pa.int64())], [*others, "ids_crc32"])
 
-    return df.select(*others, ids_col).mapInArrow(digest, ", ".join([*fields, "ids_crc32 long"]))
+    return df.select(*others, ids_col).mapInArrow(digest, carried(df, others) + ", ids_crc32 long")

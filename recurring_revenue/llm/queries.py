@@ -3,23 +3,32 @@ whole table it is meant for and returns the result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurring_revenue.llm.additive_model import score_quality
+from recurring_revenue.llm.additive_model import fit_quality, score_quality
 from recurring_revenue.llm.batches import default_tokenizer, with_ids_crc32
 from recurring_revenue.llm.packing import pack
+from recurring_revenue.llm.pieces import decode_pieces, encode_pieces
 from recurring_revenue.llm.quality_rules import judge_quality
 from recurring_revenue.llm.secrets import BASE_RULES, find_secrets
 from recurring_revenue.llm.simhash import near_duplicates
+from recurring_revenue.llm.sketches import compare_with_edits
 from recurring_revenue.llm.storage import new_location
 from recurring_revenue.llm.token_files import with_start, write_token_files
+from recurring_revenue.llm.toxicity import fit_severity, rate_toxicity
+from recurring_revenue.llm.url_filter import judge_urls
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """The third of the documents whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document stands in sequences of 1024 ids."""
     placed = pack(table(spark, sf_dir, "documents"), default_tokenizer())
@@ -74,6 +83,41 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, from a model that never saw the labels of
     the third of the documents that is held out for measuring it."""
     docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    scored = score_quality(docs, labels.where(~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = score_quality(docs, fit_quality(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Severity of toxic language in every document."""
+    docs = table(spark, sf_dir, "documents")
+    return rate_toxicity(docs, fit_severity(docs, table(spark, sf_dir, "labels")))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's sketch, next to those of an edited copy and of the
+    next document."""
+    return compare_with_edits(table(spark, sf_dir, "documents"))
+
+
+# Host, path and verdict of the sites and sections that are let in or kept out.
+SITE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's address is let in, and by which rule."""
+    listed = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, sf_dir, "pages"), listed)
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    docs, model = table(spark, sf_dir, "documents"), default_tokenizer("piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(docs, model, keep_text="original"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.col("text") == F.col("original")).alias("restored")
+    )

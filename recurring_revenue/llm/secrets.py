@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from recurring_revenue.llm.batches import text_slices, texts_of
+from recurring_revenue.llm.batches import carried, text_slices, texts_of
 
 # Strings followed at once through one expression; beyond this many, what is
 # known so far becomes a clause and collection starts anew.
@@ -151,24 +151,26 @@ def find_secrets(
     rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES,
     id_col: str = "doc_id",
     text_col: str = "text",
-    keep_text: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The id column and spans of every document: an array of (kind, start,
-    end) in code points, end exclusive, by start and then in rule order.
+    """The id column, the `keep` columns and spans of every document: an array
+    of (kind, start, end) in code points, end exclusive, by start and then in
+    rule order.
 
     Matches of a kind are leftmost and do not overlap. A missing or empty text
-    has no spans. With `keep_text`, the text follows with each span replaced
-    by its kind in brackets (a span inside or across another one is covered by
-    it); a missing text stays missing. Every row gives a row.
+    has no spans. If `keep` names the text, it comes with each span replaced
+    by its kind in brackets; where spans overlap, the first covers all. A
+    missing text stays missing. Every row gives a row.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    names = [id_col, *(c for c in keep if c not in (id_col, text_col)), text_col]
+    masks, at = text_col in keep, len(names) - 1
     queries = [trigram_query(r.pattern) for r in rules]
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = [r.compiled() for r in rules]
-        for batch in text_slices(batches):
-            texts = texts_of(batch)
+        for batch in text_slices(batches, at):
+            texts = texts_of(batch, at)
             index = TrigramIndex(pa.array(texts, pa.large_string()))
             found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
             for order, (rule, pattern, query) in enumerate(zip(rules, patterns, queries)):
@@ -177,16 +179,15 @@ def find_secrets(
                         if m.end(rule.value_group) - m.start(rule.value_group) >= rule.min_length:
                             found[i].append((m.start(), order, m.end()))
             spans = [[{"kind": rules[o].kind, "start": a, "end": b} for a, o, b in sorted(f)] for f in found]
-            columns, names = [batch.column(0), pa.array(spans, pa.list_(span))], [id_col, "spans"]
-            if keep_text:
+            columns = batch.columns[:at]
+            if masks:
+                missing = batch.column(at).is_null().to_numpy(zero_copy_only=False)
                 masked = [masked_text(t, s) if s else t for t, s in zip(texts, spans)]
-                missing = batch.column(1).is_null().to_numpy(zero_copy_only=False)
                 columns.append(pa.array(masked, pa.string(), mask=missing))
-                names.append(text_col)
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, pa.list_(span))], [*names[: len(columns)], "spans"])
 
-    schema = f"`{id_col}` {kind}, spans array<struct<kind:string,start:bigint,end:bigint>>"
-    return docs.select(id_col, text_col).mapInArrow(scan, schema + (f", `{text_col}` string" if keep_text else ""))
+    schema = carried(docs, names if masks else names[:at])
+    return docs.select(*names).mapInArrow(scan, schema + ", spans array<struct<kind:string,start:bigint,end:bigint>>")
 
 
 def masked_text(text: str, spans: list[dict]) -> str:

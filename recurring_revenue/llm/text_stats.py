@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recurring_revenue.llm.batches import text_slices, texts_of
+from recurring_revenue.llm.batches import carried, text_slices, texts_of
 
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
@@ -89,20 +89,26 @@ def text_counts(text: str) -> tuple[int, ...]:
     )
 
 
-def with_text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def counts_of(texts: list[str]) -> np.ndarray:
+    """A row of COUNTS for each text."""
+    return np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
+
+
+def with_text_counts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The id column, the `keep` columns and COUNTS (long) for every row; a
     missing text counts as empty, with zeros. Other columns are not read."""
     names = [id_col, *keep]
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*names).schema.fields]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, column=len(names)):
-            rows = np.array([text_counts(t) for t in texts_of(batch, len(names))], np.int64)
-            columns = [batch.column(i) for i in range(len(names))]
+            rows = counts_of(texts_of(batch, len(names)))
+            columns = batch.columns[:-1]
             columns += [pa.array(np.ascontiguousarray(rows[:, i])) for i in range(len(COUNTS))]
             yield pa.RecordBatch.from_arrays(columns, [*names, *COUNTS])
 
-    return docs.select(*names, text_col).mapInArrow(count, ", ".join([*fields, *(f"{c} long" for c in COUNTS)]))
+    return docs.select(*names, text_col).mapInArrow(count, ", ".join([carried(docs, names), *(f"{c} long" for c in COUNTS)]))
 
 
 def share(part: str, whole: str) -> Column:
