@@ -26,16 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from recurring_revenue.llm.batches import text_slices, texts_of
+from recurring_revenue.llm.batches import carried, text_slices, texts_of
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # Score of a character that no piece covers.
 UNKNOWN = -1e10
 # Neighbours whose merging is remembered in a worker.
-MOST_PAIRS = 400_000
+MOST_PAIRS = 300_000
 # Words whose ids are remembered from one slice of texts to the next.
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 
 
 class Segmenter:
@@ -207,23 +207,27 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", keep_text: str | None = None
+    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", verify: bool = False
 ) -> DataFrame:
-    """The id column and ids (array of int) of every whole text, followed by
-    the text, a missing one as empty, if `keep_text` names a column for it. A
-    missing or empty text has no ids. Other columns are not read."""
-    kind = docs.schema[id_col].dataType.simpleString()
-    names = [id_col, "ids", *([keep_text] if keep_text else [])]
+    """The id column and ids (array of int) of every whole text. With `verify`,
+    restored follows: whether the ids decode to exactly that text, which they
+    do unless the model's normalisation changes it. A missing or empty text has
+    no ids. Other columns are not read."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
         for batch in text_slices(batches):
-            ids, ends = encoder.encode(texts_of(batch))
-            bounds = pa.array(np.concatenate([[0], ends]).astype(np.int32))
-            columns = [batch.column(0), pa.ListArray.from_arrays(bounds, pa.array(ids)), pc.fill_null(batch.column(1), "")]
-            yield pa.RecordBatch.from_arrays(columns[: len(names)], names)
-
-    schema = f"`{id_col}` {kind}, ids array<int>" + (f", `{keep_text}` string" if keep_text else "")
+            texts = texts_of(batch)
+            ids, ends = encoder.encode(texts)
+            bounds = np.concatenate([[0], ends]).astype(np.int32)
+            columns, names = [batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))], [id_col, "ids"]
+            if verify:
+                spans = zip(texts, bounds[:-1].tolist(), bounds[1:].tolist())
+                columns.append(pa.array([encoder.decode(ids[a:b].tolist()) == t for t, a, b in spans], pa.bool_()))
+                names.append("restored")
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = carried(docs, [id_col]) + ", ids array<int>" + (", restored boolean" if verify else "")
     return docs.select(id_col, text_col).mapInArrow(encode, schema)
 
 
@@ -232,7 +236,6 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "ids", tex
     text. A column already named `text_col` is replaced."""
     kept = [c for c in encoded.columns if c != text_col]
     at = kept.index(ids_col)
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.select(*kept).schema.fields]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
@@ -242,4 +245,4 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "ids", tex
                 texts = [encoder.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in part.column(at)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*kept, text_col])
 
-    return encoded.select(*kept).mapInArrow(decode, ", ".join([*fields, f"`{text_col}` string"]))
+    return encoded.select(*kept).mapInArrow(decode, carried(encoded, kept) + f", `{text_col}` string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recurring_revenue.llm.additive_model import fit_quality, score_quality
 from recurring_revenue.llm.batches import default_tokenizer, with_ids_crc32
 from recurring_revenue.llm.packing import pack
-from recurring_revenue.llm.pieces import decode_pieces, encode_pieces
+from recurring_revenue.llm.pieces import encode_pieces
 from recurring_revenue.llm.quality_rules import judge_quality
 from recurring_revenue.llm.secrets import BASE_RULES, find_secrets
 from recurring_revenue.llm.simhash import near_duplicates
@@ -117,7 +117,6 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    docs, model = table(spark, sf_dir, "documents"), default_tokenizer("piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, model, keep_text="original"), model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.col("text") == F.col("original")).alias("restored")
-    )
+    docs = table(spark, sf_dir, "documents")
+    encoded = encode_pieces(docs, default_tokenizer("piece_bpe_32k.model"), verify=True)
+    return encoded.withColumn("n_pieces", F.size("ids").cast("long"))

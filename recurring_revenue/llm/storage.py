@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from recurring_revenue.sources.publish import shared_dir
 
 
+# Small row groups, so that writers of long arrays hold little in memory.
+ROW_GROUP_BYTES = 32 << 20
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A folder name not used before, under the session's shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
@@ -24,5 +28,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     location = new_location(spark, name)
-    df.write.parquet(location)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location)
     return spark.read.schema(df.schema).parquet(location)

@@ -39,7 +39,7 @@ class TextEncoder:
     """Encodes lists of texts with the ids of one tokenizer file."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = [t["content"] for t in spec["added_tokens"]]
@@ -51,6 +51,11 @@ class TextEncoder:
         for token, i in ranks.items():
             self.token_bytes[i] = len(token)
 
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The file's own library, loaded for the first text that needs it."""
+        return Tokenizer.from_file(self.path)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and each text's end among them."""
         if not texts:
