@@ -30,6 +30,9 @@ TYPICAL_RATIO = 10
 # Grades above 0 that texts marked toxic are divided into.
 TOXIC_GRADES = 3
 
+# Standard deviations by which a word's texts must differ from others.
+CHANCE = 4.0
+
 
 def text_features(text: str) -> set[str]:
     """The different words of a text in lower case, and their stems."""
@@ -43,8 +46,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SeverityModel:
+    """`cutoff` is the score from which a text counts as toxic."""
+
     weights: dict[str, float]
     thresholds: np.ndarray
+    cutoff: float
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         """A row of probabilities, one for each grade, for each score."""
@@ -60,7 +66,7 @@ def fit_ordinal(
     n_grades: int,
     steps: int = 200,
     rate: float = 0.5,
-    penalty: float = 4.0,
+    penalty: float = CHANCE,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds from texts with grades 0 to n_grades - 1. Text
     rows[i] contains word words[i].
@@ -69,7 +75,7 @@ def fit_ordinal(
     slopes so far. In the first half, weights are shrunk, and a word gets one
     only if its texts differ from others by more than `penalty` standard
     deviations of what chance alone would give. The second half fits the words
-    so chosen without shrinking them."""
+    so chosen in longer steps and without shrinking them."""
     n = max(1, len(grades))
     up_to = (np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] + 0.5) / (n + 1)
     thresholds = np.log(up_to / (1 - up_to)) + 1e-3 * np.arange(n_grades - 1)
@@ -80,6 +86,8 @@ def fit_ordinal(
         if step == steps:
             chosen = weights != 0
             rows, words, noise = rows[chosen[words]], words[chosen[words]], np.zeros(n_words)
+            rate *= 4
+            seen, seen_thresholds = np.full(n_words, 1e-8), np.full(n_grades - 1, 1e-8)
         scores = np.bincount(rows, weights[words], n)[: len(grades)]
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         high, low = sigmoid(edges[grades + 1] - scores), sigmoid(edges[grades] - scores)
@@ -96,6 +104,19 @@ def fit_ordinal(
     return weights, thresholds
 
 
+def least_errors(scores: np.ndarray, toxic: np.ndarray, otherwise: float) -> float:
+    """The score that divides toxic from other texts with the fewest errors,
+    half-way between its neighbours; `otherwise` if all texts are of one kind
+    or score alike."""
+    values, place = np.unique(scores, return_inverse=True)
+    if len(values) < 2 or toxic.all() or not toxic.any():
+        return otherwise
+    missed = np.cumsum(np.bincount(place, toxic))[:-1]
+    false_alarms = (~toxic).sum() - np.cumsum(np.bincount(place, ~toxic))[:-1]
+    best = int(np.argmin(missed + false_alarms))
+    return float(values[best] + values[best + 1]) / 2
+
+
 def severity_grades(rows: np.ndarray, words: np.ndarray, toxic: np.ndarray, n_words: int) -> np.ndarray:
     """Grades for texts that are only marked toxic or not: 0 if not, else 1 to
     3, a third of the toxic texts each, by how many different words and stems
@@ -115,14 +136,16 @@ def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_words: int = 50_000,
+    max_words: int = 10_000,
     min_documents: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> SeverityModel:
     """Fit to at most `max_rows` labelled documents, taken in the order of a
-    hash of their ids, and to the `max_words` words found in most of them."""
+    hash of their ids, and to the `max_words` words and stems that are most
+    unevenly spread between toxic and other ones. A word whose spread could be
+    chance would get no weight anyway and is left out."""
     chosen = (
         labels.where(F.col(label_col) >= 0)
         .select(F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label"))
@@ -137,8 +160,18 @@ def fit_severity(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], ["label", "words"])
 
     sample = stored(sample.mapInArrow(split, "label int, words array<string>"), "labelled-words")
-    counts = sample.select(F.explode("words").alias("word")).groupBy("word").count()
-    frequent = counts.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "word").limit(max_words)
+    total, toxic = sample.agg(F.count("*"), F.coalesce(F.count_if(F.col("label") > 0), F.lit(0))).first()
+    rate = min(max(toxic, 1) / max(total, 1), 0.5)
+    counts = sample.select("label", F.explode("words").alias("word")).groupBy("word")
+    counts = counts.agg(F.count("*").alias("n"), F.count_if(F.col("label") > 0).alias("n_toxic"))
+    spread = F.abs(F.col("n_toxic") - rate * F.col("n")) / F.sqrt(rate * (1 - rate) * F.col("n"))
+    frequent = (
+        counts.where(F.col("n") >= min_documents)
+        .select("word", spread.alias("spread"))
+        .where(F.col("spread") >= CHANCE)
+        .orderBy(F.desc("spread"), "word")
+        .limit(max_words)
+    )
     vocabulary = [w for w, _ in frequent.collect()]
     number = {w: i for i, w in enumerate(vocabulary)}
 
@@ -154,7 +187,9 @@ def fit_severity(
     grades = marks if marks.max(initial=0) > 1 else severity_grades(rows, words, marks, len(vocabulary))
     n_grades = max(TOXIC_GRADES + 1, int(grades.max(initial=0)) + 1)
     weights, thresholds = fit_ordinal(rows, words, grades, len(vocabulary), n_grades)
-    return SeverityModel({vocabulary[i]: float(weights[i]) for i in np.flatnonzero(weights)}, thresholds)
+    scores = np.bincount(rows, weights[words], max(1, len(grades)))[: len(grades)]
+    cutoff = least_errors(scores, grades > 0, float(thresholds[0]))
+    return SeverityModel({vocabulary[i]: float(weights[i]) for i in np.flatnonzero(weights)}, thresholds, cutoff)
 
 
 def rate_toxicity(
@@ -164,8 +199,9 @@ def rate_toxicity(
     expected_severity and p_toxic of every whole text.
 
     severity is the most likely grade, p_toxic the probability of any grade
-    above 0, and toxic whether that is at least one half. Missing and empty
-    texts are rated by the thresholds alone. Other columns are not read.
+    above 0, and toxic whether the score reaches the cutoff that best divided
+    the labelled texts. Missing and empty texts score 0. Other columns are not
+    read.
     """
     names = [id_col, *(c for c in keep if c not in (id_col, text_col)), text_col]
     schema = carried(docs, names)
@@ -175,8 +211,9 @@ def rate_toxicity(
         known = weights.keys()
         for batch in text_slices(batches, len(names) - 1):
             texts = texts_of(batch, len(names) - 1)
-            p = model.probabilities(np.array([sum(map(weights.__getitem__, known & text_features(t))) for t in texts]))
-            columns = [1 - p[:, 0] >= 0.5, p.argmax(axis=1).astype(np.int32), p @ np.arange(p.shape[1]), 1 - p[:, 0]]
+            scores = np.array([float(sum(map(weights.__getitem__, known & text_features(t)))) for t in texts])
+            p = model.probabilities(scores)
+            columns = [scores >= model.cutoff, p.argmax(axis=1).astype(np.int32), p @ np.arange(p.shape[1]), 1 - p[:, 0]]
             found = ["toxic", "severity", "expected_severity", "p_toxic"]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], [*names, *found])
 
