@@ -79,13 +79,54 @@ def arr_snapshot(active: DataFrame) -> DataFrame:
     product family: the exact sum of line values, NULLs ignored.
 
     Sparse: only grains with an active line appear, zero and negative sums
-    included. Round each line, then sum. Partial aggregation before the
-    shuffle folds even a very large agreement into one row per grain per
-    task, so a hot subscription does not land whole on one reducer.
+    included. Round each line, then sum.
     """
     return active.groupBy(*GRAIN).agg(money(F.sum("line_arr")).alias("ending_arr"))
 
 
+def folded_snapshot(
+    lines: DataFrame, subscriptions: DataFrame, products: DataFrame, window: ReportingWindow, arr_currency: str
+) -> DataFrame:
+    """The same snapshot, straight from staged tables.
+
+    Lines of a subscription that have the product family, first and last
+    covered month end in common are summed before they meet the subscription.
+    An agreement then brings at most one row for each family and pair of month
+    ends to the join, however many lines it has. An eligible line billed every
+    0 months fails the job.
+    """
+    bounds = calendar_bounds(window)
+    low, high = bounds or (window.history_start, window.history_start)
+    end, months = F.col("line_end_date"), F.col("billing_interval_months")
+    last = F.when(end == F.last_day(end), end).otherwise(F.last_day(F.add_months(end, -1)))
+    eligible = products.where("is_arr_eligible").select("product_id", "product_family")
+    folded = (
+        lines.join(eligible, "product_id")
+        .select(
+            "subscription_id",
+            "product_family",
+            F.when(F.col("line_start_date").isNotNull(), F.greatest(F.last_day("line_start_date"), F.lit(low))).alias("first"),
+            F.when(end.isNotNull(), F.least(last, F.lit(high))).alias("last"),
+            F.when(months != 0, annualized(F.col("net_amount_per_period"), months)).alias("value"),
+            (months == 0).alias("never"),
+        )
+        .groupBy("subscription_id", "product_family", "first", "last")
+        .agg(F.sum("value").alias("value"), F.coalesce(F.bool_or("never"), F.lit(False)).alias("never"))
+    )
+    terms = subscriptions.where(F.col("currency") == arr_currency).select("subscription_id", "account_id", "start_date", "end_date")
+    fail = F.raise_error(F.lit("an eligible subscription line is billed every 0 months")).cast("decimal(28,2)")
+    valued = folded.join(terms, "subscription_id").withColumn("value", F.when(F.col("never"), fail).otherwise(F.col("value")))
+    covered = covered_month_starts([F.col("start_date"), F.col("first")], [F.col("end_date"), F.col("last")], low, high)
+    rows = valued.select(F.explode(covered).alias("month"), "account_id", "subscription_id", "product_family", "value")
+    if bounds is None:
+        rows = rows.where(F.lit(False))
+    return (
+        rows.select(F.last_day("month").alias("snapshot_date"), "account_id", "subscription_id", "product_family", "value")
+        .groupBy(*GRAIN)
+        .agg(money(F.sum("value")).alias("ending_arr"))
+    )
+
+
 def excluded_currency_arr(enriched: DataFrame, window: ReportingWindow, arr_currency: str) -> DataFrame:
     """ARR that the currency rule leaves out: lines of ARR-flagged products
     whose subscription currency is anything but arr_currency exactly (other

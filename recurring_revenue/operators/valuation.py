@@ -6,14 +6,11 @@ snapshot, the audit list and the checks all read them from these functions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurring_revenue.config import ARR_CURRENCY
 from recurring_revenue.functions.money import annualized, zero
-from recurring_revenue.operators.skew import join_splitting_heavy_keys
 
 ENRICHED_COLUMNS = [
     "subscription_line_id",
@@ -39,9 +36,7 @@ ENRICHED_COLUMNS = [
     "currency",
 ]
 
-def enrich_lines(
-    lines: DataFrame, subscriptions: DataFrame, products: DataFrame, heavy_subscriptions: Sequence[str] = ()
-) -> DataFrame:
+def enrich_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with its subscription's and product's attributes.
 
     Inner joins on exact string equality, so lines of an unknown subscription
@@ -49,11 +44,9 @@ def enrich_lines(
     catalogue is left to the planner, which broadcasts it only while its
     measured size stays under spark.sql.autoBroadcastJoinThreshold (adaptive
     execution checks again at run time) and shuffles it otherwise. The
-    subscription join is a shuffle join on subscription_id, except for the
-    lines of heavy_subscriptions (agreements holding a large share of all
-    lines), which join a broadcast of those few subscriptions in place so no
-    single task receives a whole agreement. The product eligibility flag
-    rides along as product_arr_flag for line_eligibility.
+    subscription join is a plain join on subscription_id, which adaptive
+    execution splits where one agreement holds very many lines. The product
+    eligibility flag rides along as product_arr_flag for line_eligibility.
     """
     subs = subscriptions.select(
         "subscription_id",
@@ -67,7 +60,7 @@ def enrich_lines(
     prods = products.select(
         "product_id", "product_name", "product_family", "charge_type", F.col("is_arr_eligible").alias("product_arr_flag")
     )
-    with_subs = join_splitting_heavy_keys(lines, subs, "subscription_id", heavy_subscriptions)
+    with_subs = lines.join(subs, "subscription_id")
     joined = with_subs.join(prods, "product_id", "inner")
     return joined.select(*ENRICHED_COLUMNS, "product_arr_flag")
 
@@ -107,9 +100,8 @@ def valued_lines(
     subscriptions: DataFrame,
     products: DataFrame,
     arr_currency: str = ARR_CURRENCY,
-    heavy_subscriptions: Sequence[str] = (),
 ) -> DataFrame:
-    return annualize_lines(enrich_lines(lines, subscriptions, products, heavy_subscriptions), arr_currency)
+    return annualize_lines(enrich_lines(lines, subscriptions, products), arr_currency)
 
 
 def excluded_lines(valued: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurring_revenue.operators import movements as mv
 from recurring_revenue.plans.pipeline import RevenuePipeline
-from recurring_revenue.plans.reference_sql import MOVEMENTS, SNAPSHOT, with_ctes
 from recurring_revenue.plans.semantic import MetricFacts, query_metrics
 from recurring_revenue.sources.publish import materialize
 
@@ -32,27 +31,11 @@ def metric_arr_by_month(spark: SparkSession, root: str) -> DataFrame:
     return query_metrics(metric_facts(spark, root), ["ending_arr"], grain="month")
 
 
-METRIC_ARR_BY_MONTH_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select snapshot_date, cast(sum(ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot group by 1 order by 1""",
-)
-
-
 def metric_arr_latest(spark: SparkSession, root: str) -> DataFrame:
     """Ending ARR with no date asked: the total at the latest snapshot."""
     return query_metrics(metric_facts(spark, root), ["ending_arr"]).select("ending_arr")
 
 
-METRIC_ARR_LATEST_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select cast(sum(ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot where snapshot_date = (select max(snapshot_date) from arr_snapshot)
-    having count(*) > 0""",
-)
-
 # Date range asked of the in-range metric, both ends inclusive.
 RANGE_START = dt.date(2023, 1, 1)
 RANGE_END = dt.date(2024, 6, 15)
@@ -63,17 +46,6 @@ def metric_arr_in_range(spark: SparkSession, root: str) -> DataFrame:
     return query_metrics(metric_facts(spark, root), ["ending_arr"], start=RANGE_START, end=RANGE_END)
 
 
-METRIC_ARR_IN_RANGE_SQL = with_ctes(
-    SNAPSHOT,
-    f"""
-    select snapshot_date, cast(sum(ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot
-    where snapshot_date = (select max(snapshot_date) from arr_snapshot
-                           where snapshot_date between date '{RANGE_START}' and date '{RANGE_END}')
-    group by 1""",
-)
-
-
 def metric_arr_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Closing Ending ARR per calendar quarter."""
     return query_metrics(metric_facts(spark, root), ["ending_arr"], grain="quarter")
@@ -85,14 +57,6 @@ quarter_close as (
     from arr_snapshot group by 1
 )"""
 
-METRIC_ARR_BY_PERIOD_SQL = with_ctes(
-    SNAPSHOT + "," + _QUARTER_CLOSE,
-    """
-    select q.period_start, q.closing_date as snapshot_date, cast(sum(s.ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot s join quarter_close q on s.snapshot_date = q.closing_date
-    group by 1, 2 order by 1""",
-)
-
 
 def metric_arr_by_account_attribute(spark: SparkSession, root: str) -> DataFrame:
     """Closing Ending ARR per quarter by current customer segment."""
@@ -100,70 +64,22 @@ def metric_arr_by_account_attribute(spark: SparkSession, root: str) -> DataFrame
     return out.select("period_start", "segment", "ending_arr")
 
 
-METRIC_ARR_BY_ACCOUNT_ATTRIBUTE_SQL = with_ctes(
-    SNAPSHOT + "," + _QUARTER_CLOSE,
-    """
-    select q.period_start, a.segment, cast(sum(s.ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot s
-    join quarter_close q on s.snapshot_date = q.closing_date
-    left join accounts a on s.account_id = a.account_id
-    group by 1, 2 order by 1, 2""",
-)
-
-
 def metric_arr_by_fact_attribute(spark: SparkSession, root: str) -> DataFrame:
     """Latest Ending ARR by product family, without any account join."""
     out = query_metrics(metric_facts(spark, root), ["ending_arr"], by=["product_family"])
     return out.select("product_family", "ending_arr")
 
 
-METRIC_ARR_BY_FACT_ATTRIBUTE_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select product_family, cast(sum(ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot where snapshot_date = (select max(snapshot_date) from arr_snapshot)
-    group by 1""",
-)
-
-
 def metric_net_movement(spark: SparkSession, root: str) -> DataFrame:
     """Net ARR movement by movement type per calendar quarter."""
     return query_metrics(metric_facts(spark, root), ["net_arr_movement"], by=["movement_type"], grain="quarter")
 
 
-METRIC_NET_MOVEMENT_SQL = with_ctes(
-    MOVEMENTS,
-    """
-    select date_trunc('quarter', snapshot_date)::date as period_start, movement_type,
-           cast(sum(movement_amount) as decimal(18, 2)) as net_arr_movement
-    from arr_movements group by 1, 2 order by 1, 2""",
-)
-
-
 def metric_both_facts(spark: SparkSession, root: str) -> DataFrame:
     """Ending ARR and net ARR movement per month end and customer region."""
     return query_metrics(metric_facts(spark, root), ["ending_arr", "net_arr_movement"], by=["region"], grain="month")
 
 
-METRIC_BOTH_FACTS_SQL = with_ctes(
-    MOVEMENTS
-    + """,
-balance_side as (
-    select s.snapshot_date, a.region, cast(sum(s.ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot s left join accounts a on s.account_id = a.account_id group by 1, 2
-),
-movement_side as (
-    select m.snapshot_date, a.region, cast(sum(m.movement_amount) as decimal(18, 2)) as net_arr_movement
-    from arr_movements m left join accounts a on m.account_id = a.account_id group by 1, 2
-)""",
-    """
-    select coalesce(b.snapshot_date, m.snapshot_date) as snapshot_date, coalesce(b.region, m.region) as region,
-           b.ending_arr, m.net_arr_movement
-    from balance_side b full join movement_side m
-      on b.snapshot_date = m.snapshot_date and b.region is not distinct from m.region
-    order by 1, 2""",
-)
-
 # The business request answered by metric_business_names, in public words.
 BUSINESS_REQUEST = {"metrics": ["board arr"], "by": ["territory"]}
 
@@ -176,11 +92,3 @@ def metric_business_names(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-METRIC_BUSINESS_NAMES_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select a.region as customer_region, cast(sum(s.ending_arr) as decimal(18, 2)) as certified_ending_arr
-    from arr_snapshot s left join accounts a on s.account_id = a.account_id
-    where s.snapshot_date = (select max(snapshot_date) from arr_snapshot)
-    group by 1""",
-)

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurring_revenue.config import ARR_CURRENCY, PRODUCTION_WINDOW, ReportingWindow
 from recurring_revenue.operators import movements as mv
-from recurring_revenue.operators.skew import HEAVY_KEY_ROWS, heavy_keys
 from recurring_revenue.operators import snapshot as sn
 from recurring_revenue.operators import staging as st
 from recurring_revenue.operators import valuation as va
-from recurring_revenue.sources.raw import RawTables, read_raw
+from recurring_revenue.sources.raw import RawTables
 
 
 class RevenuePipeline:
@@ -30,13 +29,11 @@ class RevenuePipeline:
         root: str,
         window: ReportingWindow = PRODUCTION_WINDOW,
         currency: str = ARR_CURRENCY,
-        heavy_key_rows: int = HEAVY_KEY_ROWS,
     ):
         self.spark = spark
         self.root = root
         self.window = window
         self.currency = currency
-        self.heavy_key_rows = heavy_key_rows
         self.raw = RawTables(spark, root)
 
     # staged relations
@@ -61,15 +58,9 @@ class RevenuePipeline:
         return st.account_dimension(self.accounts)
 
     # valuation
-    @cached_property
-    def heavy_subscriptions(self) -> list[str]:
-        """Agreements holding at least heavy_key_rows lines (found once per pipeline)."""
-        scan = read_raw(self.spark, self.root, "subscription_lines").select("subscription_id")
-        return heavy_keys(scan, "subscription_id", self.heavy_key_rows)
-
     @property
     def enriched_lines(self) -> DataFrame:
-        return va.enrich_lines(self.subscription_lines, self.subscriptions, self.products, self.heavy_subscriptions)
+        return va.enrich_lines(self.subscription_lines, self.subscriptions, self.products)
 
     @property
     def valued_lines(self) -> DataFrame:
@@ -95,7 +86,7 @@ class RevenuePipeline:
 
     @property
     def snapshot(self) -> DataFrame:
-        return sn.arr_snapshot(self.active_lines)
+        return sn.folded_snapshot(self.subscription_lines, self.subscriptions, self.products, self.window, self.currency)
 
     @property
     def arr_by_account(self) -> DataFrame:

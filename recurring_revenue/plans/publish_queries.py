@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurring_revenue import schemas
 from recurring_revenue.plans.pipeline import RevenuePipeline
-from recurring_revenue.plans.reference_sql import MOVEMENTS, SNAPSHOT, with_ctes
 from recurring_revenue.sources import publish as pub
 
 PUBLISHED = "recurring_revenue/published"
@@ -32,9 +31,6 @@ def publish_table(spark: SparkSession, root: str) -> DataFrame:
     return pub.publish_table(RevenuePipeline(spark, root).snapshot, location, ["snapshot_date"])
 
 
-PUBLISH_TABLE_SQL = with_ctes(SNAPSHOT, "select * from arr_snapshot")
-
-
 def publish_contracted(spark: SparkSession, root: str) -> DataFrame:
     """Publish the movement fact only if it matches its contract; read it back."""
     location = f"{pub.shared_dir(spark)}/{PUBLISHED}/fct_arr_movement"
@@ -42,4 +38,3 @@ def publish_contracted(spark: SparkSession, root: str) -> DataFrame:
     return pub.publish_contracted(movements, location, schemas.ARR_MOVEMENT_CONTRACT, name="fct_arr_movement")
 
 
-PUBLISH_CONTRACTED_SQL = with_ctes(MOVEMENTS, "select * from arr_movements")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurring_revenue.operators import reconcile as rc
 from recurring_revenue.plans.pipeline import RevenuePipeline
-from recurring_revenue.plans.reference_sql import MOVEMENTS, SNAPSHOT, with_ctes
 
 
 def join_preserves_arr(spark: SparkSession, root: str) -> DataFrame:
@@ -35,30 +34,4 @@ arr_drift as (
     where c.t is distinct from j.t
 )"""
 
-JOIN_PRESERVES_ARR_SQL = with_ctes(SNAPSHOT + "," + _ARR_DRIFT, "select * from arr_drift")
 
-SEMANTIC_VALIDATE_SQL = with_ctes(
-    MOVEMENTS
-    + ","
-    + _ARR_DRIFT
-    + """,
-mov_certified as (select snapshot_date, sum(movement_amount) as t from arr_movements group by 1),
-mov_joined as (
-    select m.snapshot_date, sum(m.movement_amount) as t
-    from arr_movements m join accounts a on m.account_id = a.account_id group by 1
-),
-mov_drift as (
-    select 1 from mov_certified c full join mov_joined j on c.snapshot_date = j.snapshot_date
-    where c.t is distinct from j.t
-),
-checks as (
-    select 'join_preserves_arr' as check_name, (select count(*) from arr_drift) as mismatch_count
-    union all select 'join_preserves_movements', (select count(*) from mov_drift)
-    union all select 'grouped_rows_exist',
-        case when exists (select 1 from arr_snapshot s join accounts a on s.account_id = a.account_id) then 0 else 1 end
-    union all select 'latest_not_sum',
-        case when (select sum(ending_arr) from arr_snapshot where snapshot_date = (select max(snapshot_date) from arr_snapshot))
-                  = (select sum(ending_arr) from arr_snapshot) then 1 else 0 end
-)""",
-    "select check_name, cast(mismatch_count as bigint) as mismatch_count, mismatch_count = 0 as passed from checks",
-)

@@ -12,7 +12,6 @@ from recurring_revenue.operators import reports as rp
 from recurring_revenue.operators import staging as st
 from recurring_revenue.operators import valuation as va
 from recurring_revenue.plans.pipeline import RevenuePipeline
-from recurring_revenue.plans.reference_sql import MOVEMENTS, SNAPSHOT, VALUED_LINES, with_ctes
 from recurring_revenue.schemas import STAGED_RELATIONS
 from recurring_revenue.sources.raw import RawTables
 
@@ -23,103 +22,43 @@ def arr_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return rp.arr_by(p.snapshot, p.account_dimension, ["segment"])
 
 
-ARR_BY_SEGMENT_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select s.snapshot_date, a.segment, cast(sum(s.ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot s join accounts a on s.account_id = a.account_id
-    group by 1, 2 order by 1, 2""",
-)
-
-
 def arr_by_region_family(spark: SparkSession, root: str) -> DataFrame:
     """Ending ARR per month end, current customer region and product family."""
     p = RevenuePipeline(spark, root)
     return rp.arr_by(p.snapshot, p.account_dimension, ["region", "product_family"])
 
 
-ARR_BY_REGION_FAMILY_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select s.snapshot_date, a.region, s.product_family,
-           cast(sum(s.ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot s join accounts a on s.account_id = a.account_id
-    group by 1, 2, 3 order by 1, 2, 3""",
-)
-
-
 def arr_by_segment_region(spark: SparkSession, root: str) -> DataFrame:
     """Ending ARR per month end, segment and region."""
     p = RevenuePipeline(spark, root)
     return rp.arr_by(p.snapshot, p.account_dimension, ["segment", "region"])
 
 
-ARR_BY_SEGMENT_REGION_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select s.snapshot_date, a.segment, a.region, cast(sum(s.ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot s join accounts a on s.account_id = a.account_id
-    group by 1, 2, 3 order by 1, 2, 3""",
-)
-
-
 def movements_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Net ARR movement per month end and movement type."""
     return rp.movements_by_type(RevenuePipeline(spark, root).movements)
 
 
-MOVEMENTS_BY_TYPE_SQL = with_ctes(
-    MOVEMENTS,
-    """
-    select snapshot_date, movement_type, cast(sum(movement_amount) as decimal(18, 2)) as net_arr_movement
-    from arr_movements group by 1, 2 order by 1, 2""",
-)
-
-
 def latest_arr(spark: SparkSession, root: str) -> DataFrame:
     """Date and total Ending ARR of the newest snapshot."""
     return rp.latest_arr(RevenuePipeline(spark, root).snapshot)
 
 
-LATEST_ARR_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select snapshot_date, cast(sum(ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot
-    where snapshot_date = (select max(snapshot_date) from arr_snapshot)
-    group by 1""",
-)
-
-
 def excluded_lines(spark: SparkSession, root: str) -> DataFrame:
     """Audit list of valued lines that are not ARR-eligible."""
     return va.excluded_lines(RevenuePipeline(spark, root).valued_lines)
 
 
-EXCLUDED_LINES_SQL = with_ctes(
-    VALUED_LINES,
-    """
-    select subscription_line_id, product_family, charge_type, is_arr_eligible, line_arr
-    from valued_lines where not is_arr_eligible order by subscription_line_id""",
-)
-
-
 def snapshot_ledger(spark: SparkSession, root: str) -> DataFrame:
     """All snapshot rows in grain order."""
     return rp.snapshot_ledger(RevenuePipeline(spark, root).snapshot)
 
 
-SNAPSHOT_LEDGER_SQL = with_ctes(SNAPSHOT, "select * from arr_snapshot order by 1, 2, 3, 4")
-
-
 def movement_ledger(spark: SparkSession, root: str) -> DataFrame:
     """All published movements ordered by date and account."""
     return rp.movement_ledger(RevenuePipeline(spark, root).movements)
 
 
-MOVEMENT_LEDGER_SQL = with_ctes(MOVEMENTS, "select * from arr_movements order by 1, 2")
-
-
 def account_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Current-state account dimension."""
     return RevenuePipeline(spark, root).account_dimension

@@ -13,16 +13,6 @@ from recurring_revenue.operators import movements as mv
 from recurring_revenue.operators import reports as rp
 from recurring_revenue.operators import snapshot as sn
 from recurring_revenue.plans.pipeline import RevenuePipeline
-from recurring_revenue.plans.reference_sql import (
-    ACTIVE_LINES,
-    ENRICHED_LINES,
-    MONTH_ENDS,
-    MOVEMENTS,
-    REPORTING_START,
-    SNAPSHOT,
-    VALUED_LINES,
-    with_ctes,
-)
 
 
 def enrich_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -31,11 +21,6 @@ def enrich_lines(spark: SparkSession, root: str) -> DataFrame:
     return RevenuePipeline(spark, root).enriched_lines.drop("product_arr_flag")
 
 
-ENRICH_LINES_SQL = with_ctes(
-    ENRICHED_LINES, "select * exclude (is_arr_eligible) from enriched_lines"
-)
-
-
 def line_eligibility(spark: SparkSession, root: str) -> DataFrame:
     """Per enriched line: does it count toward ARR (flag and EUR, three-valued)."""
     return RevenuePipeline(spark, root).valued_lines.select(
@@ -43,11 +28,6 @@ def line_eligibility(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-LINE_ELIGIBILITY_SQL = with_ctes(
-    ENRICHED_LINES,
-    "select subscription_line_id, subscription_id, product_id, currency, is_arr_eligible from enriched_lines",
-)
-
 ANNUALIZED_COLUMNS = [
     "subscription_line_id",
     "subscription_id",
@@ -66,51 +46,26 @@ def annualize_lines(spark: SparkSession, root: str) -> DataFrame:
     return RevenuePipeline(spark, root).valued_lines.select(*ANNUALIZED_COLUMNS)
 
 
-ANNUALIZE_LINES_SQL = with_ctes(VALUED_LINES, f"select {', '.join(ANNUALIZED_COLUMNS)} from valued_lines")
-
-
 def active_lines(spark: SparkSession, root: str) -> DataFrame:
     """Eligible lines paired with each month end they cover."""
     return RevenuePipeline(spark, root).active_lines
 
 
-ACTIVE_LINES_SQL = with_ctes(ACTIVE_LINES, "select * from active_lines")
-
-
 def arr_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The certified month-end Ending ARR snapshot."""
     return RevenuePipeline(spark, root).snapshot
 
 
-ARR_SNAPSHOT_SQL = with_ctes(SNAPSHOT, "select * from arr_snapshot")
-
-
 def arr_over_time(spark: SparkSession, root: str) -> DataFrame:
     """Total Ending ARR per month end, in date order."""
     return rp.arr_over_time(RevenuePipeline(spark, root).snapshot)
 
 
-ARR_OVER_TIME_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select snapshot_date, cast(sum(ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot group by 1 order by 1""",
-)
-
-
 def arr_by_account(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rolled up to account and month end."""
     return RevenuePipeline(spark, root).arr_by_account
 
 
-ARR_BY_ACCOUNT_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select snapshot_date, account_id, cast(sum(ending_arr) as decimal(18, 2)) as ending_arr
-    from arr_snapshot group by 1, 2""",
-)
-
-
 def day_spine(spark: SparkSession, root: str) -> DataFrame:
     """Every calendar day of the production window."""
     return RevenuePipeline(spark, root).day_spine
@@ -121,87 +76,43 @@ def month_ends(spark: SparkSession, root: str) -> DataFrame:
     return RevenuePipeline(spark, root).month_ends
 
 
-MONTH_ENDS_SQL = with_ctes(MONTH_ENDS, "select * from month_ends")
-
-
 def account_month_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every account row of the dimension at every month end."""
     p = RevenuePipeline(spark, root)
     return mv.account_month_grid(p.account_dimension, p.window)
 
 
-ACCOUNT_MONTH_GRID_SQL = with_ctes(
-    MONTH_ENDS, "select m.snapshot_date, a.account_id from month_ends m cross join accounts a"
-)
-
-
 def dense_balances(spark: SparkSession, root: str) -> DataFrame:
     """Every dimension account's balance at every month end, zero-filled."""
     return RevenuePipeline(spark, root).dense_balances
 
 
-DENSE_BALANCES_SQL = with_ctes(MOVEMENTS, "select * from dense")
-
-
 def opening_balance(spark: SparkSession, root: str) -> DataFrame:
     """Dense balances with the previous month end's balance."""
     return mv.with_opening_balance(RevenuePipeline(spark, root).dense_balances)
 
 
-OPENING_BALANCE_SQL = with_ctes(
-    MOVEMENTS, "select snapshot_date, account_id, beginning_arr, ending_arr from history"
-)
-
-
 def prior_peak(spark: SparkSession, root: str) -> DataFrame:
     """Dense balances with the highest balance at any earlier month end."""
     return mv.with_prior_peak(RevenuePipeline(spark, root).dense_balances)
 
 
-PRIOR_PEAK_SQL = with_ctes(
-    MOVEMENTS, "select snapshot_date, account_id, ending_arr, historical_max_arr from history"
-)
-
-
 def classify_movements(spark: SparkSession, root: str) -> DataFrame:
     """Signed change and label of every dense balance, no_change included."""
     return mv.classify_movements(RevenuePipeline(spark, root).dense_balances)
 
 
-CLASSIFY_MOVEMENTS_SQL = with_ctes(MOVEMENTS, "select * from classified")
-
-
 def arr_movements(spark: SparkSession, root: str) -> DataFrame:
     """The published ARR movement fact."""
     return RevenuePipeline(spark, root).movements
 
 
-ARR_MOVEMENTS_SQL = with_ctes(MOVEMENTS, "select * from arr_movements")
-
-
 def arr_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Monthly ARR bridge from opening to closing balance."""
     p = RevenuePipeline(spark, root)
     return mv.arr_bridge(p.snapshot, p.account_dimension, p.window, p.month_end_frame)
 
 
-ARR_BRIDGE_SQL = with_ctes(
-    MOVEMENTS,
-    f"""
-    select c.snapshot_date,
-        cast(sum(c.beginning_arr) as decimal(18, 2)) as opening_arr,
-        cast(coalesce(sum(c.movement_amount) filter (where c.movement_type = 'new'), 0) as decimal(18, 2)) as new_arr,
-        cast(coalesce(sum(c.movement_amount) filter (where c.movement_type = 'expansion'), 0) as decimal(18, 2)) as expansion_arr,
-        cast(coalesce(sum(c.movement_amount) filter (where c.movement_type = 'contraction'), 0) as decimal(18, 2)) as contraction_arr,
-        cast(coalesce(sum(c.movement_amount) filter (where c.movement_type = 'churn'), 0) as decimal(18, 2)) as churn_arr,
-        cast(coalesce(sum(c.movement_amount) filter (where c.movement_type = 'reactivation'), 0) as decimal(18, 2)) as reactivation_arr,
-        cast(sum(c.ending_arr) as decimal(18, 2)) as closing_arr
-    from classified c
-    where c.snapshot_date >= date '{REPORTING_START}'
-    group by 1 order by 1""",
-)
-
-
 def entity_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot row with its one entity key."""
     snap = RevenuePipeline(spark, root).snapshot
@@ -210,16 +121,6 @@ def entity_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-ENTITY_KEYS_SQL = with_ctes(
-    SNAPSHOT,
-    """
-    select *, strftime(snapshot_date, '%Y-%m-%d') || '|' || account_id || '|' || subscription_id
-              || '|' || product_family as arr_snapshot_key
-    from arr_snapshot""",
-)
-
-
-
 def arr_retention(spark: SparkSession, root: str) -> DataFrame:
     """Yearly net and gross ARR retention of the accounts holding ARR at the
     start of each reported year."""
@@ -237,96 +138,15 @@ def _sql_ratio(numerator: str, denominator: str) -> str:
     )
 
 
-ARR_RETENTION_SQL = with_ctes(
-    MOVEMENTS
-    + f""",
-year_close as (select year(snapshot_date) as y, max(snapshot_date) as d from month_ends group by 1),
-pairs as (
-    select make_date(c.y, 1, 1) as year_start, p.d as opening_date, c.d as closing_date
-    from year_close c join year_close p on p.y = c.y - 1
-    where c.y >= year(date '{REPORTING_START}')
-),
-cohort as (
-    select p.year_start, o.account_id, o.ending_arr as opening, coalesce(c.ending_arr, 0) as closing
-    from pairs p
-    join dense o on o.snapshot_date = p.opening_date and o.ending_arr > 0
-    left join dense c on c.snapshot_date = p.closing_date and c.account_id = o.account_id
-),
-per_year as (
-    select p.year_start, p.opening_date, p.closing_date, count(c.account_id) as cohort_accounts,
-           cast(coalesce(sum(c.opening), 0) as decimal(18, 2)) as opening_arr,
-           cast(coalesce(sum(least(greatest(c.closing, 0), c.opening)), 0) as decimal(18, 2)) as retained_arr,
-           cast(coalesce(sum(c.closing), 0) as decimal(18, 2)) as ending_arr
-    from pairs p left join cohort c on c.year_start = p.year_start
-    group by 1, 2, 3
-)""",
-    f"""
-    select year_start, opening_date, closing_date, cohort_accounts, opening_arr, retained_arr, ending_arr,
-           {_sql_ratio("retained_arr", "opening_arr")} as gross_retention,
-           {_sql_ratio("ending_arr", "opening_arr")} as net_retention
-    from per_year order by year_start""",
-)
-
-
 def excluded_currency_arr(spark: SparkSession, root: str) -> DataFrame:
     """ARR of flagged products left out by the currency rule, per month end and currency."""
     p = RevenuePipeline(spark, root)
     return sn.excluded_currency_arr(p.enriched_lines, p.window, p.currency)
 
 
-EXCLUDED_CURRENCY_ARR_SQL = with_ctes(
-    MONTH_ENDS
-    + """,
-flagged as (
-    select l.line_start_date, l.line_end_date, l.billing_interval_months, l.net_amount_per_period,
-           s.start_date, s.end_date, s.currency
-    from subscription_lines l
-    join subscriptions s on l.subscription_id = s.subscription_id
-    join products p on l.product_id = p.product_id
-    where p.is_arr_eligible and (s.currency is null or s.currency <> 'EUR')
-),
-valued as (
-    select *,
-        case when billing_interval_months <> 0 then cast(cast(
-            case when net_amount_per_period >= 0
-                then (cast(net_amount_per_period * 100 as hugeint) * 24 + billing_interval_months)
-                     // (2 * billing_interval_months)
-                else -((cast(-net_amount_per_period * 100 as hugeint) * 24 + billing_interval_months)
-                     // (2 * billing_interval_months))
-            end as decimal(18, 0)) * 0.01 as decimal(18, 2)) end as value
-    from flagged
-)""",
-    """
-    select m.snapshot_date, v.currency, count(*) as line_count, cast(sum(v.value) as decimal(18, 2)) as excluded_arr
-    from valued v join month_ends m
-      on v.start_date <= m.snapshot_date and v.end_date >= m.snapshot_date
-     and v.line_start_date <= m.snapshot_date and v.line_end_date >= m.snapshot_date
-    group by 1, 2 order by 1, 2 nulls last""",
-)
-
-
 def arr_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """ARR of each starting cohort of dimension accounts, month by month."""
     p = RevenuePipeline(spark, root)
     return mv.arr_cohorts(p.arr_by_account, p.account_dimension)
 
 
-ARR_COHORTS_SQL = with_ctes(
-    MOVEMENTS
-    + """,
-bal as (
-    select b.snapshot_date, b.account_id, coalesce(b.ending_arr, 0) as arr
-    from by_account b where b.account_id in (select account_id from accounts)
-),
-first_month as (select account_id, min(snapshot_date) as cohort_month from bal where arr > 0 group by 1),
-sizes as (select cohort_month, count(*) as cohort_accounts from first_month group by 1)""",
-    """
-    select f.cohort_month, b.snapshot_date,
-           cast(datediff('month', f.cohort_month, b.snapshot_date) as integer) as months_since_start,
-           s.cohort_accounts, count(*) filter (where b.arr > 0) as active_accounts,
-           cast(sum(b.arr) as decimal(18, 2)) as ending_arr
-    from bal b join first_month f on b.account_id = f.account_id
-    join sizes s on s.cohort_month = f.cohort_month
-    where b.snapshot_date >= f.cohort_month
-    group by 1, 2, 3, 4 order by 1, 2""",
-)

@@ -1,10 +1,10 @@
 """Small hand-built CRM tables for unit tests.
 
-The six-account scenario covers seats raised then cut with excluded setup
-and services lines, a mid-month add-on and a priced-up renewal, churn and
-reactivation, an add-on ending before its subscription, a subscription
-ending on a month end, and a new customer starting mid-month. All names and
-amounts are made up for the tests.
+Six invented customers, one story each: a steady quarterly plan with a setup
+fee, a half-year add-on from mid-month on, a renewal at a higher price, a
+customer who leaves and comes back, one who drops an add-on before leaving,
+and one who signs on the last day. Yearly values and movements below were
+worked out by hand.
 """
 
 from __future__ import annotations
@@ -22,29 +22,26 @@ D = dt.date
 WINDOW = ReportingWindow(D(2025, 1, 1), D(2025, 1, 1), D(2025, 6, 30), require_history=False)
 
 EXPECTED_TOTALS = {
-    D(2025, 1, 31): Decimal("19560.00"),
-    D(2025, 2, 28): Decimal("21960.00"),
-    D(2025, 3, 31): Decimal("30600.00"),
-    D(2025, 4, 30): Decimal("30240.00"),
-    D(2025, 5, 31): Decimal("25320.00"),
-    D(2025, 6, 30): Decimal("25320.00"),
+    D(2025, 1, 31): Decimal("9880.00"),  # 1800 + 780 + 2200 + 5100
+    D(2025, 2, 28): Decimal("9180.00"),  # 1800 + 1500 + 780 + 5100
+    D(2025, 3, 31): Decimal("8880.00"),  # 1800 + 1500 + 780 + 4800
+    D(2025, 4, 30): Decimal("8940.00"),  # 1800 + 1500 + 840 + 4800
+    D(2025, 5, 31): Decimal("5440.00"),  # 1800 + 1500 + 840 + 1300
+    D(2025, 6, 30): Decimal("6080.50"),  # 1800 + 1500 + 840 + 1300 + 640.50
 }
 
 EXPECTED_MOVEMENTS = {
     ("A1", D(2025, 1, 31)): "new",
-    ("A1", D(2025, 3, 31)): "expansion",
-    ("A1", D(2025, 5, 31)): "contraction",
-    ("A2", D(2025, 1, 31)): "new",
-    ("A2", D(2025, 2, 28)): "expansion",
-    ("A2", D(2025, 4, 30)): "expansion",
+    ("A2", D(2025, 2, 28)): "new",
     ("A3", D(2025, 1, 31)): "new",
-    ("A3", D(2025, 3, 31)): "churn",
-    ("A3", D(2025, 5, 31)): "reactivation",
+    ("A3", D(2025, 4, 30)): "expansion",
     ("A4", D(2025, 1, 31)): "new",
-    ("A4", D(2025, 4, 30)): "contraction",
+    ("A4", D(2025, 2, 28)): "churn",
+    ("A4", D(2025, 5, 31)): "reactivation",
     ("A5", D(2025, 1, 31)): "new",
+    ("A5", D(2025, 3, 31)): "contraction",
     ("A5", D(2025, 5, 31)): "churn",
-    ("A6", D(2025, 3, 31)): "new",
+    ("A6", D(2025, 6, 30)): "new",
 }
 
 
@@ -54,12 +51,12 @@ def money(x) -> Decimal | None:
 
 def accounts(spark: SparkSession, rows=None) -> DataFrame:
     rows = rows or [
-        ("A1", "Alpha GmbH", "Enterprise", "Europe"),
-        ("A2", "Beta SA", "Mid-Market", "Europe"),
-        ("A3", "Gamma Ltd", "SMB", "North America"),
-        ("A4", "Delta AB", "SMB", "Europe"),
-        ("A5", "Epsilon Oy", "Mid-Market", "APAC"),
-        ("A6", "Zeta BV", "Enterprise", None),
+        ("A1", "Nordkai Logistik", "Enterprise", "Europe"),
+        ("A2", "Pinar Foods", "SMB", "APAC"),
+        ("A3", "Quill Press", "SMB", "Europe"),
+        ("A4", "Ravensworth Clinics", "Mid-Market", "North America"),
+        ("A5", "Solano Mills", "Enterprise", "LATAM"),
+        ("A6", "Tamsin Energy", "Strategic", None),
     ]
     return spark.createDataFrame(rows, schemas.ACCOUNTS)
 
@@ -82,14 +79,13 @@ def subscription(sid, account, start, end, currency="EUR", status="active"):
 def subscriptions(spark: SparkSession, rows=None) -> DataFrame:
     rows = rows or [
         subscription("S1", "A1", D(2025, 1, 1), D(2025, 12, 31)),
-        subscription("S2", "A2", D(2025, 1, 1), D(2025, 3, 31), status="expired"),
-        subscription("S2R", "A2", D(2025, 4, 1), D(2026, 3, 31)),
-        subscription("S2B", "A2", D(2025, 2, 15), D(2025, 12, 31)),
-        subscription("S3", "A3", D(2025, 1, 1), D(2025, 2, 28), status="expired"),
-        subscription("S3R", "A3", D(2025, 5, 1), D(2025, 12, 31)),
-        subscription("S4", "A4", D(2025, 1, 1), D(2025, 12, 31)),
-        subscription("S5", "A5", D(2025, 1, 1), D(2025, 4, 30), status="cancelled"),
-        subscription("S6", "A6", D(2025, 3, 15), D(2026, 3, 14)),
+        subscription("S2", "A2", D(2025, 2, 10), D(2025, 8, 9)),
+        subscription("S3", "A3", D(2025, 1, 1), D(2025, 3, 31), status="expired"),
+        subscription("S4", "A3", D(2025, 4, 1), D(2026, 3, 31)),
+        subscription("S6", "A4", D(2024, 11, 15), D(2025, 2, 14), status="expired"),
+        subscription("S7", "A4", D(2025, 5, 20), D(2026, 5, 19)),
+        subscription("S5", "A5", D(2025, 1, 1), D(2025, 5, 15), status="cancelled"),
+        subscription("S8", "A6", D(2025, 6, 30), D(2026, 6, 29)),
     ]
     return spark.createDataFrame(rows, schemas.SUBSCRIPTIONS)
 
@@ -101,20 +97,16 @@ def line(lid, sid, product, start, end, months, net, quantity=1, price=None, dis
 
 def lines(spark: SparkSession, rows=None) -> DataFrame:
     rows = rows or [
-        line("L1", "S1", "P-SEAT", D(2025, 1, 1), D(2025, 2, 28), 1, 1000),
-        line("L2", "S1", "P-SEAT", D(2025, 3, 1), D(2025, 4, 30), 1, 1500, action="expand", prior="L1"),
-        line("L3", "S1", "P-SEAT", D(2025, 5, 1), D(2025, 12, 31), 1, 1200, action="contract", prior="L2"),
-        line("L4", "S1", "P-SETUP", D(2025, 1, 1), D(2025, 1, 1), 0, 500),
-        line("L5", "S1", "P-SERV", D(2025, 1, 1), D(2025, 3, 31), 1, 2000),
-        line("L6", "S2", "P-SEAT", D(2025, 1, 1), D(2025, 3, 31), 12, 2400),
-        line("L7", "S2B", "P-ADDON", D(2025, 2, 15), D(2025, 12, 31), 3, 600, quantity=1, price=750, discount=20),
-        line("L8", "S2R", "P-SEAT", D(2025, 4, 1), D(2026, 3, 31), 12, 2640, action="renew"),
-        line("L9", "S3", "P-SEAT", D(2025, 1, 1), D(2025, 2, 28), 1, 80),
-        line("L10", "S3R", "P-SEAT", D(2025, 5, 1), D(2025, 12, 31), 1, 90, action="reactivate"),
-        line("L11", "S4", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 1, 100),
-        line("L12", "S4", "P-ADDON", D(2025, 1, 1), D(2025, 3, 31), 1, 50),
-        line("L13", "S5", "P-SEAT", D(2025, 1, 1), D(2025, 4, 30), 1, 200),
-        line("L14", "S6", "P-SEAT", D(2025, 3, 15), D(2026, 3, 14), 12, 3600),
+        line("L1", "S1", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 3, 450),
+        line("L2", "S1", "P-SETUP", D(2025, 1, 1), D(2025, 1, 1), 0, 900),
+        line("L3", "S2", "P-ADDON", D(2025, 2, 10), D(2025, 8, 9), 6, 750, price=1000, discount=25),
+        line("L4", "S3", "P-SEAT", D(2025, 1, 1), D(2025, 3, 31), 1, 65),
+        line("L5", "S4", "P-SEAT", D(2025, 4, 1), D(2026, 3, 31), 1, 70, action="renew", prior="L4"),
+        line("L6", "S6", "P-SEAT", D(2024, 11, 15), D(2025, 2, 14), 12, 2200),
+        line("L7", "S7", "P-SEAT", D(2025, 5, 20), D(2026, 5, 19), 12, 1300, action="reactivate"),
+        line("L8", "S5", "P-SEAT", D(2025, 1, 1), D(2025, 5, 15), 24, 9600),
+        line("L9", "S5", "P-ADDON", D(2025, 1, 1), D(2025, 3, 10), 1, 25),
+        line("L10", "S8", "P-SEAT", D(2025, 6, 30), D(2026, 6, 29), 12, 640.5),
     ]
     return spark.createDataFrame(rows, schemas.SUBSCRIPTION_LINES)
 

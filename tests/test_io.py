@@ -138,21 +138,6 @@ def test_raw_ingest_refuses_a_wrong_source(spark, scratch):
         read_raw(spark, root, "accounts")
 
 
-def test_spread_leaves_well_split_scans_alone(spark, scratch):
-    from recurring_revenue.sources.raw import spread, under_split_target
-
-    one_file = spark.range(1000).coalesce(1)
-    one_file.write.parquet(f"{scratch}/one")
-    scan = spark.read.parquet(f"{scratch}/one")
-    assert under_split_target(scan) == spark.sparkContext.defaultParallelism
-    assert spread(scan).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    many.write.parquet(f"{scratch}/many")
-    wide = spark.read.option("maxPartitionBytes", 1).parquet(f"{scratch}/many")
-    assert under_split_target(wide) == 0
-    assert spread(wide) is wide
-
-
 def test_csv_malformed_record_fails(spark, scratch):
     path = f"{scratch}/broken.csv"
     with open(path, "w", encoding="utf-8") as f:

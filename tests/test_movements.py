@@ -45,8 +45,8 @@ def labels_of(spark, account, amounts):
 
 
 def test_labels(spark):
-    assert labels_of(spark, "X", [100, None, None, 80]) == ["new", "churn", "reactivation"]
-    assert labels_of(spark, "Y", [100, 150, 120, 120]) == ["new", "expansion", "contraction"]
+    assert labels_of(spark, "X", [45, None, 45]) == ["new", "churn", "reactivation"]
+    assert labels_of(spark, "Y", [310, 335, 90]) == ["new", "expansion", "contraction"]
     assert labels_of(spark, "Z", [None, -50, None]) == ["contraction", "expansion"]
     assert labels_of(spark, "F", [100, 100, 100]) == ["new"]
     assert labels_of(spark, "C", [100, 100, None]) == ["new", "churn"]
@@ -178,7 +178,7 @@ def test_ratio_is_exact_half_away_from_zero(spark):
 def test_cohorts_on_scenario(spark):
     got = {(r["cohort_month"], r["snapshot_date"]): tuple(r)[2:] for r in mv.arr_cohorts(mv.arr_by_account(scenario_snapshot(spark)), sc.accounts(spark)).collect()}
     jan, mar = D(2025, 1, 31), D(2025, 3, 31)
-    assert got[(jan, jan)] == (0, 5, 5, Decimal("19560.00"))
-    assert got[(jan, mar)] == (2, 5, 4, Decimal("27000.00"))
-    assert got[(mar, mar)] == (0, 1, 1, Decimal("3600.00"))
-    assert got[(jan, D(2025, 6, 30))] == (5, 5, 4, Decimal("21720.00"))
+    assert got[(jan, jan)] == (0, 4, 4, Decimal("9880.00"))
+    assert got[(jan, mar)] == (2, 4, 3, Decimal("7380.00"))
+    assert got[(D(2025, 2, 28), mar)] == (1, 1, 1, Decimal("1500.00"))
+    assert got[(jan, D(2025, 6, 30))] == (5, 4, 3, Decimal("3940.00"))

@@ -33,27 +33,27 @@ def test_scenario_account_months(spark):
         (r["account_id"], r["snapshot_date"]): r["s"]
         for r in snap.groupBy("account_id", "snapshot_date").agg(F.sum("ending_arr").alias("s")).collect()
     }
-    assert len(by_account) == 30
-    assert by_account[("A2", D(2025, 4, 30))] == Decimal("5040.00")
-    assert ("A3", D(2025, 3, 31)) not in by_account
+    assert len(by_account) == 25
+    assert by_account[("A3", D(2025, 4, 30))] == Decimal("840.00")
+    assert ("A4", D(2025, 3, 31)) not in by_account
     assert ("A5", D(2025, 5, 31)) not in by_account
-    assert by_account[("A6", D(2025, 3, 31))] == Decimal("3600.00")
+    assert by_account[("A6", D(2025, 6, 30))] == Decimal("640.50")
 
 
-def test_valuation_unit(spark):
-    subs = [sc.subscription("S1", "A1", D(2025, 1, 1), D(2025, 12, 31)), sc.subscription("SG", "A1", D(2025, 1, 1), D(2025, 12, 31), "GBP")]
+def test_intervals_and_eligibility(spark):
+    subs = [sc.subscription("SE", "A1", D(2025, 1, 1), D(2025, 12, 31)), sc.subscription("SU", "A1", D(2025, 1, 1), D(2025, 12, 31), "USD")]
     rows = [
-        sc.line("M", "S1", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 1, 100),
-        sc.line("Q", "S1", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 3, 300),
-        sc.line("SV", "S1", "P-SERV", D(2025, 1, 1), D(2025, 12, 31), 1, 100),
-        sc.line("G", "SG", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 1, 100),
+        sc.line("HALF", "SE", "P-ADDON", D(2025, 1, 1), D(2025, 12, 31), 6, 410),
+        sc.line("TWO", "SE", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 24, 5001),
+        sc.line("FEE", "SE", "P-SETUP", D(2025, 1, 1), D(2025, 1, 1), 0, 77),
+        sc.line("USD", "SU", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 12, 8),
     ]
     got = {r["subscription_line_id"]: (r["is_arr_eligible"], r["line_arr"]) for r in valued(spark, rows, subs).collect()}
     assert got == {
-        "M": (True, Decimal("1200.00")),
-        "Q": (True, Decimal("1200.00")),
-        "SV": (False, Decimal("0.00")),
-        "G": (False, Decimal("0.00")),
+        "HALF": (True, Decimal("820.00")),
+        "TWO": (True, Decimal("2500.50")),
+        "FEE": (False, Decimal("0.00")),
+        "USD": (False, Decimal("0.00")),
     }
 
 
@@ -200,18 +200,23 @@ def test_day_spine_and_month_ends(spark):
     assert spine.schema["date_day"].dataType == schemas.D
 
 
-def test_heavy_agreement_split_gives_same_snapshot(spark, scratch):
-    from recurring_revenue.operators.skew import heavy_keys
+def test_large_agreement_is_folded_before_the_join(spark, scratch):
     from recurring_revenue.plans.pipeline import RevenuePipeline
 
-    root = sc.write_tables(spark, f"{scratch}/extracts")
-    plain = RevenuePipeline(spark, root, sc.WINDOW)
-    split = RevenuePipeline(spark, root, sc.WINDOW, heavy_key_rows=3)
-    assert plain.heavy_subscriptions == []
-    assert split.heavy_subscriptions == ["S1"]
-    assert sorted(map(tuple, split.snapshot.collect())) == sorted(map(tuple, plain.snapshot.collect()))
-    assert sorted(map(tuple, split.valued_lines.collect())) == sorted(map(tuple, plain.valued_lines.collect()))
-    assert heavy_keys(sc.lines(spark), "subscription_id", 2, limit=2) == ["S1", "S4"]
+    many = [sc.line(f"M{i}", "S1", "P-SEAT", D(2025, 1, 1 + i % 28), D(2025, 4, 30), 12, 1) for i in range(500)]
+    root = sc.write_tables(spark, f"{scratch}/extracts", subscription_lines=sc.lines(spark, many))
+    pipeline = RevenuePipeline(spark, root, sc.WINDOW)
+    got = {r["snapshot_date"]: r["ending_arr"] for r in pipeline.snapshot.collect()}
+    assert got == {d: Decimal("500.00") for d in sc.EXPECTED_TOTALS if d <= D(2025, 4, 30)}
+
+
+def test_eligible_line_billed_every_zero_months_fails_the_snapshot(spark, scratch):
+    from recurring_revenue.plans.pipeline import RevenuePipeline
+
+    rows = [sc.line("Z", "S1", "P-SEAT", D(2025, 1, 1), D(2025, 4, 30), 0, 1)]
+    root = sc.write_tables(spark, f"{scratch}/extracts", subscription_lines=sc.lines(spark, rows))
+    with pytest.raises(Exception, match="0 months"):
+        RevenuePipeline(spark, root, sc.WINDOW).snapshot.collect()
 
 
 def test_excluded_currency_arr(spark):
