@@ -144,7 +144,7 @@ def test_join_drift_and_audit(spark):
     assert drift == set(sc.EXPECTED_TOTALS)
     totals = snap.groupBy("snapshot_date").agg(F.sum("ending_arr").cast("decimal(18,2)").alias("ending_arr"))
     audit = rc.audit_latest(snap, totals).collect()[0]
-    assert audit["latest_ending_arr"] == Decimal("25320.00") and audit["all_dates_sum"] == Decimal("153000.00")
+    assert audit["latest_ending_arr"] == Decimal("6080.50") and audit["all_dates_sum"] == Decimal("48400.50")
     assert audit["dates_match"] and audit["amounts_match"] and audit["differs_from_sum"] and audit["applicable"]
     one_month = snap.where(F.col("snapshot_date") == D(2025, 1, 31))
     single = rc.audit_latest(one_month, totals).collect()[0]

@@ -109,11 +109,11 @@ def test_mart_build_is_invisible_until_committed(spark, scratch):
 def test_build_jobs_on_scenario(spark, scratch):
     root = sc.write_tables(spark, f"{scratch}/extracts")
     ingest = {r[0]: r[1] for r in jobs.raw_ingest(spark, root, dest=f"{scratch}/raw").collect()}
-    assert ingest["subscription_lines"] == 14 and len(ingest) == 8
+    assert ingest["subscription_lines"] == 10 and len(ingest) == 8
     staged = {r[0]: r[1] for r in jobs.staging_build(spark, root).collect()}
-    assert staged["stg_subscription_lines"] == 14 and spark.table("stg_orders").count() == 0
+    assert staged["stg_subscription_lines"] == 10 and spark.table("stg_orders").count() == 0
     marts = {r[0]: r[1] for r in jobs.arr_mart_build(spark, root, sc.WINDOW, dest=f"{scratch}/marts").collect()}
-    assert marts == {"dim_account": 6, "time_spine": 181, "dim_date": 6, "fct_arr_snapshot": 38, "fct_arr_movement": 14}
+    assert marts == {"dim_account": 6, "time_spine": 181, "dim_date": 6, "fct_arr_snapshot": 27, "fct_arr_movement": 11}
     store = pub.MartStore(spark, f"{scratch}/marts")
     assert store.read("check_results").count() == 43
     again = {r[0]: r[1] for r in jobs.arr_mart_build(spark, root, sc.WINDOW, dest=f"{scratch}/marts").collect()}
@@ -122,10 +122,10 @@ def test_build_jobs_on_scenario(spark, scratch):
 
     facts = MetricFacts.from_build(store)
     assert [tuple(r) for r in query_metrics(facts, ["ending_arr"], grain="quarter").collect()] == [
-        (D(2025, 1, 1), D(2025, 3, 31), Decimal("30600.00")),
-        (D(2025, 4, 1), D(2025, 6, 30), Decimal("25320.00")),
+        (D(2025, 1, 1), D(2025, 3, 31), Decimal("8880.00")),
+        (D(2025, 4, 1), D(2025, 6, 30), Decimal("6080.50")),
     ]
-    assert facts.movements.count() == 14
+    assert facts.movements.count() == 11
 
 
 def test_raw_ingest_refuses_a_wrong_source(spark, scratch):
@@ -144,3 +144,15 @@ def test_csv_malformed_record_fails(spark, scratch):
         f.write("account_id,account_name,segment,region\nA1,Alpha,SMB,Europe\nA2,Beta,SMB,Europe,extra,fields\n")
     with pytest.raises(Exception):
         read_csv(spark, path, schemas.ACCOUNTS).collect()
+
+
+def test_csv_doubled_quotes_and_malformed_counts(spark, scratch):
+    os.makedirs(f"{scratch}/csv")
+    header = "account_id,account_name,segment,region\n"
+    with open(f"{scratch}/csv/good.csv", "w", encoding="utf-8") as file:
+        file.write(header + 'A1,"Foo ""Bar"", Inc",SMB,Europe\n')
+    assert read_csv(spark, f"{scratch}/csv/good.csv", schemas.ACCOUNTS).first()["account_name"] == 'Foo "Bar", Inc'
+    with open(f"{scratch}/csv/bad.csv", "w", encoding="utf-8") as file:
+        file.write(header + "A1,x,SMB,Europe,surplus\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, f"{scratch}/csv/bad.csv", schemas.ACCOUNTS).count()

@@ -29,9 +29,9 @@ def rows(df):
 
 def test_latest_is_not_a_sum(facts):
     latest = rows(query_metrics(facts, ["ending_arr"]))
-    assert latest == [(D(2025, 6, 30), Decimal("25320.00"))]
-    assert latest[0][1] != Decimal("153000.00")  # sum over all months
-    assert latest[0][1] != Decimal("27720.00")  # each account's own last balance
+    assert latest == [(D(2025, 6, 30), Decimal("6080.50"))]
+    assert latest[0][1] != Decimal("48400.50")  # sum over all months
+    assert latest[0][1] != Decimal("10880.50")  # each account's own last balance
 
 
 def test_month_grain_equals_totals(facts):
@@ -42,14 +42,14 @@ def test_month_grain_equals_totals(facts):
 def test_quarter_closes_on_its_last_month(facts):
     got = rows(query_metrics(facts, ["ending_arr"], grain="quarter"))
     assert got == [
-        (D(2025, 1, 1), D(2025, 3, 31), Decimal("30600.00")),
-        (D(2025, 4, 1), D(2025, 6, 30), Decimal("25320.00")),
+        (D(2025, 1, 1), D(2025, 3, 31), Decimal("8880.00")),
+        (D(2025, 4, 1), D(2025, 6, 30), Decimal("6080.50")),
     ]
 
 
 def test_range_takes_latest_inside(facts):
     assert rows(query_metrics(facts, ["ending_arr"], start=D(2025, 2, 1), end=D(2025, 4, 15))) == [
-        (D(2025, 3, 31), Decimal("30600.00"))
+        (D(2025, 3, 31), Decimal("8880.00"))
     ]
     assert rows(query_metrics(facts, ["ending_arr"], start=D(2026, 1, 1), end=D(2026, 2, 1))) == []
 
@@ -57,9 +57,9 @@ def test_range_takes_latest_inside(facts):
 def test_slices_add_up(facts):
     by_segment = query_metrics(facts, ["ending_arr"], by=["segment"], grain="quarter")
     totals = by_segment.groupBy("period_start").agg(F.sum("ending_arr").alias("t"))
-    assert {r["period_start"]: r["t"] for r in totals.collect()} == {D(2025, 1, 1): Decimal("30600.00"), D(2025, 4, 1): Decimal("25320.00")}
+    assert {r["period_start"]: r["t"] for r in totals.collect()} == {D(2025, 1, 1): Decimal("8880.00"), D(2025, 4, 1): Decimal("6080.50")}
     by_region = dict(rows(query_metrics(facts, ["arr"], by=["territory"]).select("region", "ending_arr")))
-    assert sum(by_region.values()) == Decimal("25320.00")
+    assert sum(by_region.values()) == Decimal("6080.50")
     assert None in by_region  # A6 has no region
 
 
@@ -70,21 +70,21 @@ def test_filter_to_churned_account_has_no_balance(facts):
 
 def test_fact_attribute_without_join(facts):
     got = dict(rows(query_metrics(facts, ["ending_arr"], by=["product"]).select("product_family", "ending_arr")))
-    assert sum(got.values()) == Decimal("25320.00")
+    assert sum(got.values()) == Decimal("6080.50")
 
 
 def test_net_movement_additive(facts):
     out = query_metrics(facts, ["net arr change"], grain="quarter")
     got = dict(rows(out))
-    assert got[D(2025, 1, 1)] == Decimal("30600.00")  # from zero before the first month
-    assert got[D(2025, 4, 1)] == Decimal("25320.00") - Decimal("30600.00")
+    assert got[D(2025, 1, 1)] == Decimal("8880.00")  # from zero before the first month
+    assert got[D(2025, 4, 1)] == Decimal("6080.50") - Decimal("8880.00")
 
 
 def test_both_facts_side_by_side(facts):
     out = query_metrics(facts, ["ending_arr", "net_arr_movement"], by=["region"], grain="month")
     assert out.columns == ["snapshot_date", "region", "ending_arr", "net_arr_movement"]
     got = {(r[0], r[1]): (r[2], r[3]) for r in out.collect()}
-    assert got[(D(2025, 3, 31), None)] == (Decimal("3600.00"), Decimal("3600.00"))
+    assert got[(D(2025, 6, 30), None)] == (Decimal("640.50"), Decimal("640.50"))
 
 
 def test_public_names_and_refusals(facts):
@@ -104,4 +104,4 @@ def test_public_names_and_refusals(facts):
 def test_two_metrics_without_keys(facts):
     out = query_metrics(facts, ["ending_arr", "net_arr_movement"])
     assert out.columns == ["ending_arr", "net_arr_movement"]
-    assert rows(out) == [(Decimal("25320.00"), Decimal("25320.00"))]
+    assert rows(out) == [(Decimal("6080.50"), Decimal("6080.50"))]

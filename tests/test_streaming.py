@@ -22,5 +22,5 @@ def test_new_files_are_ingested_once(spark, scratch):
     write_csv(sc.lines(spark), f"{landing}/batch2")
     ingest_new_extracts(spark, f"{landing}/*", "subscription_lines", dest, checkpoint)
     stored = spark.read.parquet(dest)
-    assert stored.count() == 19
+    assert stored.count() == 15
     assert stored.schema == schemas.SUBSCRIPTION_LINES
