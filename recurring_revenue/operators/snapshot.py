@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -84,6 +84,28 @@ def arr_snapshot(active: DataFrame) -> DataFrame:
     return active.groupBy(*GRAIN).agg(money(F.sum("line_arr")).alias("ending_arr"))
 
 
+def flagged_line_values(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Annual value of every line whose product is flagged ARR-eligible, not
+    yet filtered by currency: subscription_id, product_family, the line's
+    dates, value, and never (billed every 0 months, so without a value)."""
+    months = F.col("billing_interval_months")
+    flagged = products.where("is_arr_eligible").select("product_id", "product_family")
+    return lines.join(flagged, "product_id").select(
+        "subscription_id",
+        "product_family",
+        "line_start_date",
+        "line_end_date",
+        F.when(months != 0, annualized(F.col("net_amount_per_period"), months)).alias("value"),
+        F.coalesce(months == 0, F.lit(False)).alias("never"),
+    )
+
+
+def refuse_unbillable(value: Column, never: Column) -> Column:
+    """The value, or a failed job where an eligible line is billed every 0 months."""
+    fail = F.raise_error(F.lit("an eligible subscription line is billed every 0 months")).cast("decimal(28,2)")
+    return F.when(never, fail).otherwise(value)
+
+
 def folded_snapshot(
     lines: DataFrame, subscriptions: DataFrame, products: DataFrame, window: ReportingWindow, arr_currency: str
 ) -> DataFrame:
@@ -97,25 +119,23 @@ def folded_snapshot(
     """
     bounds = calendar_bounds(window)
     low, high = bounds or (window.history_start, window.history_start)
-    end, months = F.col("line_end_date"), F.col("billing_interval_months")
+    end = F.col("line_end_date")
     last = F.when(end == F.last_day(end), end).otherwise(F.last_day(F.add_months(end, -1)))
-    eligible = products.where("is_arr_eligible").select("product_id", "product_family")
     folded = (
-        lines.join(eligible, "product_id")
+        flagged_line_values(lines, products)
         .select(
             "subscription_id",
             "product_family",
             F.when(F.col("line_start_date").isNotNull(), F.greatest(F.last_day("line_start_date"), F.lit(low))).alias("first"),
             F.when(end.isNotNull(), F.least(last, F.lit(high))).alias("last"),
-            F.when(months != 0, annualized(F.col("net_amount_per_period"), months)).alias("value"),
-            (months == 0).alias("never"),
+            "value",
+            "never",
         )
         .groupBy("subscription_id", "product_family", "first", "last")
-        .agg(F.sum("value").alias("value"), F.coalesce(F.bool_or("never"), F.lit(False)).alias("never"))
+        .agg(F.sum("value").alias("value"), F.bool_or("never").alias("never"))
     )
     terms = subscriptions.where(F.col("currency") == arr_currency).select("subscription_id", "account_id", "start_date", "end_date")
-    fail = F.raise_error(F.lit("an eligible subscription line is billed every 0 months")).cast("decimal(28,2)")
-    valued = folded.join(terms, "subscription_id").withColumn("value", F.when(F.col("never"), fail).otherwise(F.col("value")))
+    valued = folded.join(terms, "subscription_id").withColumn("value", refuse_unbillable(F.col("value"), F.col("never")))
     covered = covered_month_starts([F.col("start_date"), F.col("first")], [F.col("end_date"), F.col("last")], low, high)
     rows = valued.select(F.explode(covered).alias("month"), "account_id", "subscription_id", "product_family", "value")
     if bounds is None:

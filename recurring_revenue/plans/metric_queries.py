@@ -1,7 +1,6 @@
 """Metric queries: the semantic model asked typical business questions.
 
-Each function takes (spark, root) and returns a lazy DataFrame; the *_SQL
-constants state the same results in DuckDB SQL over the raw tables.
+Each function takes (spark, root) and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -17,13 +16,9 @@ from recurring_revenue.sources.publish import materialize
 
 
 def metric_facts(spark: SparkSession, root: str) -> MetricFacts:
-    """The facts behind the metrics. The snapshot is computed once and
-    materialized, since a semi-additive metric reads it twice (closing dates,
-    then balances) and the movement fact derives from it."""
+    """The facts behind the metrics, computed from the extracts when asked."""
     p = RevenuePipeline(spark, root)
-    snapshot = materialize(p.snapshot)
-    movements = mv.arr_movements(snapshot, p.account_dimension, p.window)
-    return MetricFacts(snapshot=snapshot, movements=movements, accounts=p.account_dimension)
+    return MetricFacts(snapshot=p.snapshot, movements=p.movements, accounts=p.account_dimension)
 
 
 def metric_arr_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -51,13 +46,6 @@ def metric_arr_by_period(spark: SparkSession, root: str) -> DataFrame:
     return query_metrics(metric_facts(spark, root), ["ending_arr"], grain="quarter")
 
 
-_QUARTER_CLOSE = """
-quarter_close as (
-    select date_trunc('quarter', snapshot_date)::date as period_start, max(snapshot_date) as closing_date
-    from arr_snapshot group by 1
-)"""
-
-
 def metric_arr_by_account_attribute(spark: SparkSession, root: str) -> DataFrame:
     """Closing Ending ARR per quarter by current customer segment."""
     out = query_metrics(metric_facts(spark, root), ["ending_arr"], by=["segment"], grain="quarter")
@@ -76,8 +64,21 @@ def metric_net_movement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_both_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Ending ARR and net ARR movement per month end and customer region."""
-    return query_metrics(metric_facts(spark, root), ["ending_arr", "net_arr_movement"], by=["region"], grain="month")
+    """Ending ARR and net ARR movement per month end and customer region. Both
+    metrics derive from account balances, which are computed once."""
+    p = RevenuePipeline(spark, root)
+    balances = materialize(p.arr_by_account)
+    movements = mv.arr_movements(balances, p.account_dimension, p.window)
+    facts = MetricFacts(snapshot=balances, movements=movements, accounts=p.account_dimension)
+    return query_metrics(facts, ["ending_arr", "net_arr_movement"], by=["region"], grain="month")
+
+
+def metric_arr_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """Closing Ending ARR per quarter and product family of SMB customers."""
+    out = query_metrics(
+        metric_facts(spark, root), ["ending_arr"], by=["product_family"], grain="quarter", filters={"customer segment": "SMB"}
+    )
+    return out.select("period_start", "product_family", "ending_arr")
 
 
 # The business request answered by metric_business_names, in public words.
@@ -90,5 +91,3 @@ def metric_business_names(spark: SparkSession, root: str) -> DataFrame:
     return query_metrics(metric_facts(spark, root), BUSINESS_REQUEST["metrics"], by=BUSINESS_REQUEST["by"], labels="public").select(
         "customer_region", "certified_ending_arr"
     )
-
-

@@ -8,21 +8,22 @@ Two metrics live on two facts:
 
 Dimensions are reachable only from the facts that link to them; account
 attributes come through the many-to-one account link and carry current
-values. Requests may use internal names, public names or synonyms; anything
-else, including private facts such as line_arr, is refused.
+values. Requests may use internal names, public names or synonyms, public
+requests only the latter two; anything else, including private facts such as
+line_arr, is refused.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurring_revenue.functions.money import money
-from recurring_revenue.sources.publish import MartStore
+from recurring_revenue.sources.publish import MartStore, materialize
 
 SNAPSHOT_FACT = "arr_snapshot"
 MOVEMENT_FACT = "arr_movements"
@@ -93,25 +94,27 @@ def _norm(name: str) -> str:
     return " ".join(name.strip().lower().split())
 
 
-def resolve_metric(name: str) -> Metric:
-    key = _norm(name)
+def _answers_to(item: Metric | Dimension, key: str, public: bool) -> bool:
+    return key in {item.public_name, *item.synonyms} or (not public and key == item.name)
+
+
+def resolve_metric(name: str, public: bool = False) -> Metric:
+    """The metric of that name; with public, internal names are unknown."""
     for m in METRICS:
-        if key in {m.name, m.public_name, *m.synonyms}:
+        if _answers_to(m, _norm(name), public):
             return m
     raise SemanticError(f"unknown or private metric: {name!r}")
 
 
-def resolve_dimension(name: str, facts: set[str]) -> Dimension:
-    key = _norm(name)
-    matches = [d for d in DIMENSIONS if key in {d.name, d.public_name, *d.synonyms}]
+def resolve_dimension(name: str, facts: set[str], public: bool = False) -> Dimension:
+    """The dimension of that name, if all the facts link to it. A date of
+    either fact stands for the shared time axis when both are asked."""
+    matches = [d for d in DIMENSIONS if _answers_to(d, _norm(name), public)]
     if not matches:
         raise SemanticError(f"unknown or unapproved dimension: {name!r}")
     for d in matches:
-        if facts <= d.facts:
+        if facts <= d.facts or (d.is_time and facts == _BOTH):
             return d
-    if any(d.is_time for d in matches):
-        # a date name of one fact stands for the shared time axis of both
-        return matches[0]
     raise SemanticError(f"dimension {name!r} cannot be reached from {', '.join(sorted(facts))}")
 
 
@@ -152,6 +155,15 @@ def _period(grain: str | None) -> tuple[list[Column], list[str]]:
     raise SemanticError(f"unknown grain {grain!r}; use one of {GRAINS}")
 
 
+def _matches(column: str, accepted) -> Column:
+    """The column holds one of the accepted values, exactly as stored; None
+    accepts NULL."""
+    values = list(accepted) if isinstance(accepted, (list, tuple, set, frozenset)) else [accepted]
+    c = F.col(column)
+    hit = F.coalesce(c.isin([v for v in values if v is not None]), F.lit(False))
+    return hit | c.isNull() if None in values else hit
+
+
 def _aggregate_metric(
     facts: MetricFacts,
     metric: Metric,
@@ -159,42 +171,52 @@ def _aggregate_metric(
     grain: str | None,
     start: dt.date | None,
     end: dt.date | None,
-    where: Column | None,
-) -> tuple[DataFrame, list[str]]:
+    filters: list[tuple[Dimension, object]],
+) -> DataFrame:
+    """The metric per period and dimensions, with the closing date of each
+    period if it is a balance."""
     fact = facts.fact(metric.fact)
     if start is not None:
         fact = fact.where(F.col("snapshot_date") >= F.lit(start))
     if end is not None:
         fact = fact.where(F.col("snapshot_date") <= F.lit(end))
-    period_cols, _ = _period(grain)
-    fact = fact.select("*", *period_cols)
-    keys = ["period"] if period_cols else []
-
-    closing = None
-    if metric.semi_additive:
-        # Closing snapshot date of every period, chosen over the whole fact
-        # after the date range and before any slicing: one row per period,
-        # at most one per calendar day of the data's date range (some 36,500
-        # per century), so the broadcast is bounded by time, not by volume.
-        # A closing date identifies its period, so matching on the date alone
-        # keeps exactly the closing rows of every period.
-        closing = fact.groupBy(*keys).agg(F.max("snapshot_date").alias("closing_date")).select("closing_date")
-        fact = fact.join(F.broadcast(closing), fact["snapshot_date"] == closing["closing_date"], "inner")
-        keys = [*keys, "closing_date"]
-
-    fact_dims = [d.name for d in dims if not d.on_account and not d.is_time]
-    account_dims = [d.name for d in dims if d.on_account]
-    rolled_keys = [*keys, *fact_dims, *(["account_id"] if account_dims and "account_id" not in fact_dims else [])]
-    rolled = fact.groupBy(*rolled_keys).agg(F.sum(metric.column).alias("amount"))
+    for d, accepted in filters:
+        if d.is_time:
+            fact = fact.where(_matches(d.name, accepted))
+
+    used = {d.name: d for d in [*dims, *(d for d, _ in filters)] if not d.is_time}
+    fact_dims = [name for name, d in used.items() if not d.on_account]
+    account_dims = [name for name, d in used.items() if d.on_account]
+    link = ["account_id"] if account_dims and "account_id" not in fact_dims else []
+    rolled = fact.groupBy("snapshot_date", *fact_dims, *link).agg(F.sum(metric.column).alias("amount"))
     if account_dims:
         # Facts keep all their rows: an account missing from the dimension
         # falls in the NULL member.
-        rolled = rolled.join(facts.accounts.select("account_id", *account_dims), "account_id", "left")
-    if where is not None:
-        rolled = rolled.where(where)
-    group = [*keys, *[d.name for d in dims if not d.is_time]]
-    out = rolled.groupBy(*group).agg(money(F.sum("amount")).alias(metric.name))
-    return out, group
+        known = facts.accounts.select("account_id", F.lit(True).alias("_known"), *account_dims)
+        rolled = rolled.join(known, "account_id", "left")
+    kept = F.lit(True)
+    for d, accepted in filters:
+        if not d.is_time:
+            kept = kept & _matches(d.name, accepted)
+        if d.on_account:
+            kept = kept & F.col("_known").isNotNull()
+
+    period_cols, _ = _period(grain)
+    keys = ["period"] if period_cols else []
+    names = [d.name for d in dims]
+    if not metric.semi_additive:
+        return rolled.where(kept).select("*", *period_cols).groupBy(*keys, *names).agg(money(F.sum("amount")).alias(metric.name))
+
+    # Closing dates are chosen over all rows, filtered out or not. They and
+    # the balances come from one stored result: a row per date and slice.
+    slices = materialize(
+        rolled.withColumn("_kept", kept)
+        .groupBy("snapshot_date", *names)
+        .agg(money(F.sum(F.when(F.col("_kept"), F.col("amount")))).alias(metric.name), F.bool_or("_kept").alias("_kept"))
+    ).select("*", *period_cols)
+    # At most one row per calendar day, so the broadcast is bounded by time.
+    closing = slices.groupBy(*keys).agg(F.max("snapshot_date").alias("closing_date")).select("closing_date")
+    return slices.where("_kept").join(F.broadcast(closing), F.col("snapshot_date") == F.col("closing_date")).drop("snapshot_date", "_kept")
 
 
 def query_metrics(
@@ -204,7 +226,7 @@ def query_metrics(
     grain: str | None = None,
     start: dt.date | None = None,
     end: dt.date | None = None,
-    where: Column | None = None,
+    filters: Mapping[str, object] | None = None,
     labels: str = "internal",
 ) -> DataFrame:
     """Answer a metric request.
@@ -212,9 +234,12 @@ def query_metrics(
     metrics and by accept internal names, public names or synonyms. grain is
     None (no time axis: Ending ARR at the closing date overall), 'day',
     'month', 'quarter' or 'year'. start and end bound snapshot dates
-    inclusively. where filters on dimension columns after the closing dates
-    are chosen, so slices add up to the total. labels='public' names the
-    output columns by their public names.
+    inclusively. filters maps dimensions, grouped by or not, to the value or
+    values to keep, compared exactly; None keeps NULL, and an account missing
+    from the dimension matches no account attribute. Closing dates are chosen
+    before the filters apply, so slices add up to the total; only a filter on
+    a date comes first, like start and end. labels='public' takes public names
+    and synonyms only and names the output columns by their public names.
 
     Output: the period column (snapshot_date at day or month grain,
     period_start otherwise), the closing snapshot_date when only Ending ARR
@@ -223,11 +248,14 @@ def query_metrics(
     and then matched on the shared keys, NULL matching NULL, so no metric is
     multiplied by another fact's rows.
     """
-    resolved = [resolve_metric(m) for m in metrics]
+    public_only = labels == "public"
+    resolved = [resolve_metric(m, public_only) for m in metrics]
     if not resolved:
         raise SemanticError("no metric requested")
     fact_names = {m.fact for m in resolved}
-    dims = [resolve_dimension(b, fact_names) for b in by]
+    dims = [resolve_dimension(b, fact_names, public_only) for b in by]
+    kept = [(resolve_dimension(name, fact_names, public_only), accepted) for name, accepted in (filters or {}).items()]
+    date_label = "movement_date" if fact_names == {MOVEMENT_FACT} else "reporting_date"
     if any(d.is_time for d in dims):
         if grain not in (None, "day"):
             raise SemanticError("a date dimension cannot be combined with a coarser grain")
@@ -237,11 +265,7 @@ def query_metrics(
     if len(set(dim_names)) != len(dim_names):
         raise SemanticError("a dimension is requested twice")
 
-    results = []
-    for m in resolved:
-        out, group = _aggregate_metric(facts, m, dims, grain, start, end, where)
-        results.append((m, out, group))
-
+    results = [(m, _aggregate_metric(facts, m, dims, grain, start, end, kept)) for m in resolved]
     _, period_names = _period(grain)
     only_balances = all(m.semi_additive for m in resolved)
     show_closing = only_balances and grain not in ("day", "month")
@@ -255,7 +279,7 @@ def query_metrics(
         cols += [F.col(d) for d in dim_names] + [F.col(m.name)]
         return out.select(*cols)
 
-    shaped = [(m, shape(m, out)) for m, out, _ in results]
+    shaped = [(m, shape(m, out)) for m, out in results]
     frame = shaped[0][1]
     keys = [*period_names, *dim_names]
     for _, other in shaped[1:]:
@@ -279,9 +303,9 @@ def query_metrics(
             frame = stacked.agg(*[F.max(c).alias(c) for c in [*frame.columns, *other.columns]])
 
     if labels == "public":
-        public = {"snapshot_date": "reporting_date"}
+        public = {"snapshot_date": date_label}
         public.update({d.name: d.public_name for d in dims})
         public.update({m.name: m.public_name for m in resolved})
         frame = frame.select(*[F.col(c).alias(public.get(c, c)) for c in frame.columns])
-    order = [c for c in frame.columns if c in (*period_names, "snapshot_date", "reporting_date")]
+    order = [c for c in frame.columns if c in (*period_names, "snapshot_date", date_label)]
     return frame.orderBy(*[F.col(c).asc_nulls_last() for c in order]) if order else frame

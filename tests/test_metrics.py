@@ -64,7 +64,7 @@ def test_slices_add_up(facts):
 
 
 def test_filter_to_churned_account_has_no_balance(facts):
-    out = query_metrics(facts, ["ending_arr"], by=["customer id"], where=F.col("account_id") == "A5")
+    out = query_metrics(facts, ["ending_arr"], by=["customer id"], filters={"customer id": "A5"})
     assert rows(out) == []
 
 
@@ -105,3 +105,32 @@ def test_two_metrics_without_keys(facts):
     out = query_metrics(facts, ["ending_arr", "net_arr_movement"])
     assert out.columns == ["ending_arr", "net_arr_movement"]
     assert rows(out) == [(Decimal("6080.50"), Decimal("6080.50"))]
+
+
+def test_filter_on_a_dimension_not_grouped_by(facts):
+    out = query_metrics(facts, ["ending_arr"], by=["product_family"], grain="quarter", filters={"segment": "SMB"})
+    assert sorted(rows(out)) == [
+        (D(2025, 1, 1), D(2025, 3, 31), "Analytics", Decimal("1500.00")),
+        (D(2025, 1, 1), D(2025, 3, 31), "Platform", Decimal("780.00")),
+        (D(2025, 4, 1), D(2025, 6, 30), "Analytics", Decimal("1500.00")),
+        (D(2025, 4, 1), D(2025, 6, 30), "Platform", Decimal("840.00")),
+    ]
+    assert rows(query_metrics(facts, ["ending_arr"], filters={"territory": [None, "APAC"]})) == [(D(2025, 6, 30), Decimal("2140.50"))]
+    moved = query_metrics(facts, ["net_arr_movement"], filters={"movement_type": "churn", "movement_date": D(2025, 5, 31)})
+    assert rows(moved) == [(Decimal("-4800.00"),)]  # A5 leaves
+
+
+@pytest.mark.parametrize("name", ["line_arr", "amount", "charge_type", "movement_type", "movement month"])
+def test_refused_filters(facts, name):
+    with pytest.raises(SemanticError):
+        query_metrics(facts, ["ending_arr"], filters={name: "new"})
+
+
+def test_public_requests_know_public_names_only(facts):
+    for by in ("region", "account_id", "movement month"):
+        with pytest.raises(SemanticError):
+            query_metrics(facts, ["board arr"], by=[by], labels="public")
+    with pytest.raises(SemanticError):
+        query_metrics(facts, ["ending_arr"], labels="public")
+    out = query_metrics(facts, ["arr movement"], by=["movement month"], labels="public")
+    assert out.columns == ["movement_date", "net_arr_movement"]
