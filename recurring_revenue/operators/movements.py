@@ -58,10 +58,20 @@ def dimension_account_ids(accounts: DataFrame) -> DataFrame:
 def dense_balances(accounts: DataFrame, balances: DataFrame, window: ReportingWindow) -> DataFrame:
     """Balance of every dimension account at every month end, 0.00 where the
     account has no balance (or only a NULL one). Accounts missing from the
-    dimension get no rows."""
-    grid = account_month_grid(dimension_account_ids(accounts), window)
-    joined = grid.join(balances, ["snapshot_date", "account_id"], "left")
-    return joined.select("snapshot_date", "account_id", money(F.coalesce(F.col("ending_arr"), zero())).alias("ending_arr"))
+    dimension get no rows.
+
+    Each account's balances are gathered first, at most one per month end, and
+    spread over the calendar after the join, so account-months are shuffled
+    once and later windows by account find them in place.
+    """
+    held = balances.groupBy("account_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("snapshot_date", "ending_arr"))).alias("held")
+    )
+    joined = dimension_account_ids(accounts).join(held, "account_id", "left")
+    months = joined.select("account_id", "held", F.explode(_month_end_array(window)).alias("snapshot_date"))
+    return months.select(
+        "snapshot_date", "account_id", money(F.coalesce(F.try_element_at("held", F.col("snapshot_date")), zero())).alias("ending_arr")
+    )
 
 
 def _by_month(partition: str = "account_id") -> Window:
@@ -184,6 +194,31 @@ def arr_movements(snapshot: DataFrame, accounts: DataFrame, window: ReportingWin
     return publishable(sparse_history(arr_by_account(snapshot), accounts, window), window)
 
 
+def movement_drivers(balances: DataFrame, movements: DataFrame) -> DataFrame:
+    """The product families behind each published movement.
+
+    balances holds ending_arr per account, month end and product family. Every
+    balance adds itself to its own month and takes itself off the next one;
+    what remains per family is its change, without a window or a self-join. A
+    family may shrink within an expansion.
+    """
+    amount = F.coalesce(F.col("ending_arr"), zero())
+    steps = F.array(
+        F.struct(F.col("snapshot_date").alias("d"), amount.alias("v")),
+        F.struct(next_month_end(F.col("snapshot_date")).alias("d"), (-amount).alias("v")),
+    )
+    changes = (
+        balances.select("account_id", "product_family", F.explode(steps).alias("s"))
+        .groupBy(F.col("s.d").alias("snapshot_date"), "account_id", "product_family")
+        .agg(money(F.sum("s.v")).alias("change_amount"))
+        .where("change_amount != 0")
+    )
+    labels = movements.select("snapshot_date", "account_id", "movement_type")
+    return changes.join(labels, ["snapshot_date", "account_id"]).select(
+        "snapshot_date", "account_id", "product_family", "movement_type", "change_amount"
+    )
+
+
 def arr_movements_dense(snapshot: DataFrame, accounts: DataFrame, window: ReportingWindow) -> DataFrame:
     """The same fact computed over the full zero-filled grid."""
     window.validate()
@@ -271,22 +306,22 @@ def arr_retention(balances: DataFrame, accounts: DataFrame, window: ReportingWin
     """
     window.validate()
     years = retention_years(window)
-    spark = balances.sparkSession
-    pairs = spark.createDataFrame(years, "year_start date, opening_date date, closing_date date")
-    dates = sorted({d for _, o, c in years for d in (o, c)})
-    at_year_ends = (
-        balances.where(F.col("snapshot_date").isin(dates))
-        .join(dimension_account_ids(accounts), "account_id", "left_semi")
-        .select("snapshot_date", "account_id", F.coalesce(F.col("ending_arr"), zero()).alias("arr"))
+    pairs = balances.sparkSession.createDataFrame(years, "year_start date, opening_date date, closing_date date")
+    day, arr = F.col("snapshot_date"), F.coalesce(F.col("ending_arr"), zero())
+    # A balance at a year's end closes that year and opens the next.
+    roles = F.array(
+        F.struct(F.trunc(day, "year").alias("year_start"), F.lit(None).cast("decimal(18,2)").alias("opening"), arr.alias("closing")),
+        F.struct(
+            F.add_months(F.trunc(day, "year"), 12).alias("year_start"), arr.alias("opening"), F.lit(None).cast("decimal(18,2)").alias("closing")
+        ),
     )
-    opening = at_year_ends.where(F.col("arr") > 0).join(
-        F.broadcast(pairs.select("year_start", F.col("opening_date").alias("snapshot_date"))), "snapshot_date"
-    ).select("year_start", "account_id", F.col("arr").alias("opening"))
-    closing = at_year_ends.join(
-        F.broadcast(pairs.select("year_start", F.col("closing_date").alias("snapshot_date"))), "snapshot_date"
-    ).select("year_start", "account_id", F.col("arr").alias("closing"))
-    cohort = opening.join(closing, ["year_start", "account_id"], "left").withColumn(
-        "closing", F.coalesce(F.col("closing"), zero())
+    cohort = (
+        balances.where(day.isin(sorted({d for _, o, c in years for d in (o, c)})))
+        .join(dimension_account_ids(accounts), "account_id", "left_semi")
+        .select("account_id", F.explode(roles).alias("r"))
+        .groupBy("account_id", "r.year_start")
+        .agg(F.sum("r.opening").alias("opening"), F.coalesce(F.sum("r.closing"), zero()).alias("closing"))
+        .where("opening > 0")
     )
     retained = F.least(F.greatest(F.col("closing"), zero()), F.col("opening"))
     per_year = cohort.groupBy("year_start").agg(
@@ -318,20 +353,22 @@ def arr_cohorts(balances: DataFrame, accounts: DataFrame) -> DataFrame:
     cohort_accounts (size of the cohort), active_accounts (cohort accounts
     with a positive balance that month) and ending_arr (their summed
     balances). balances is arr_by_account; per account it holds at most one
-    row per month, so the join on account never concentrates work, and the
-    cohort sizes are one row per calendar month.
+    row per month, so the window by account stays within the calendar.
     """
     bal = balances.join(dimension_account_ids(accounts), "account_id", "left_semi").select(
         "snapshot_date", "account_id", F.coalesce(F.col("ending_arr"), zero()).alias("arr")
     )
-    first = bal.where(F.col("arr") > 0).groupBy("account_id").agg(F.min("snapshot_date").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_accounts"))
-    rows = bal.join(first, "account_id").where(F.col("snapshot_date") >= F.col("cohort_month"))
+    start = F.min(F.when(F.col("arr") > 0, F.col("snapshot_date"))).over(Window.partitionBy("account_id"))
+    rows = bal.withColumn("cohort_month", start).where(F.col("snapshot_date") >= F.col("cohort_month"))
     per_month = rows.groupBy("cohort_month", "snapshot_date").agg(
         F.count_if(F.col("arr") > 0).alias("active_accounts"), money(F.sum("arr")).alias("ending_arr")
     )
+    # In its first month every account of a cohort is active.
+    size = F.max(F.when(F.col("snapshot_date") == F.col("cohort_month"), F.col("active_accounts"))).over(
+        Window.partitionBy("cohort_month")
+    )
     return (
-        per_month.join(F.broadcast(sizes), "cohort_month")
+        per_month.withColumn("cohort_accounts", size)
         .select(
             "cohort_month",
             "snapshot_date",

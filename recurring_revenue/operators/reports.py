@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurring_revenue.functions.keys import date_text, entity_key
-from recurring_revenue.functions.money import money
+from recurring_revenue.functions.money import money, zero
 from recurring_revenue.operators.snapshot import GRAIN
 
 ACCOUNT_ATTRIBUTES = ("account_name", "segment", "region")
@@ -86,3 +86,51 @@ def with_entity_key(fact: DataFrame, grain: Sequence[str], key_name: str) -> Dat
     types = dict(fact.dtypes)
     parts = [date_text(F.col(c)) if types[c] == "date" else F.col(c) for c in grain]
     return fact.withColumn(key_name, entity_key(*parts))
+
+
+def compare_balances(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two snapshots side by side per month end: both totals (before_arr,
+    after_arr) and the number of accounts whose balance differs. A missing or
+    NULL balance is 0.00, so changes may offset each other in the totals."""
+    none = F.lit(None).cast("decimal(18,2)")
+    keys = ["snapshot_date", "account_id"]
+    rows = before.select(*keys, F.col("ending_arr").alias("before"), none.alias("after")).unionByName(
+        after.select(*keys, none.alias("before"), F.col("ending_arr").alias("after"))
+    )
+    accounts = rows.groupBy(*keys).agg(
+        F.coalesce(F.sum("before"), zero()).alias("before"), F.coalesce(F.sum("after"), zero()).alias("after")
+    )
+    return accounts.groupBy("snapshot_date").agg(
+        money(F.sum("before")).alias("before_arr"),
+        money(F.sum("after")).alias("after_arr"),
+        F.count_if(F.col("before") != F.col("after")).alias("changed_accounts"),
+    )
+
+
+def definition_impact(certified: DataFrame, proposed: DataFrame, month_ends: DataFrame) -> DataFrame:
+    """Totals of the certified and of a proposed snapshot for every month end
+    of the calendar, their difference and the accounts whose balance changes."""
+    compared = month_ends.join(compare_balances(certified, proposed), "snapshot_date", "left")
+    before, after = (money(F.coalesce(F.col(c), zero())) for c in ("before_arr", "after_arr"))
+    return compared.select(
+        "snapshot_date",
+        before.alias("certified_arr"),
+        after.alias("proposed_arr"),
+        money(after - before).alias("difference"),
+        F.coalesce(F.col("changed_accounts"), F.lit(0)).cast("bigint").alias("changed_accounts"),
+    ).orderBy("snapshot_date")
+
+
+def restatement_log(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """The month ends at which the balance of at least one account was
+    restated, with both totals and the number of those accounts."""
+    return (
+        compare_balances(published, restated)
+        .where("changed_accounts > 0")
+        .select(
+            "snapshot_date",
+            F.col("before_arr").alias("published_arr"),
+            F.col("after_arr").alias("restated_arr"),
+            F.col("changed_accounts").alias("restated_accounts"),
+        )
+    )

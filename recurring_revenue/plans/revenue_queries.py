@@ -1,18 +1,21 @@
 """Valuation, snapshot and movement queries over a folder of raw extracts.
 
 Each function takes (spark, root), reads the extracts under root with the
-production window and returns a lazy DataFrame with the documented columns.
-The *_SQL constants state the same results in DuckDB SQL over the raw tables.
+production window and returns a DataFrame with the documented columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from recurring_revenue.functions.money import money
 from recurring_revenue.operators import movements as mv
+from recurring_revenue.operators import renewals as rn
 from recurring_revenue.operators import reports as rp
 from recurring_revenue.operators import snapshot as sn
 from recurring_revenue.plans.pipeline import RevenuePipeline
+from recurring_revenue.sources.publish import materialize
 
 
 def enrich_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -128,16 +131,6 @@ def arr_retention(spark: SparkSession, root: str) -> DataFrame:
     return mv.arr_retention(p.arr_by_account, p.account_dimension, p.window)
 
 
-def _sql_ratio(numerator: str, denominator: str) -> str:
-    """Exact ratio to four decimals, halves away from zero, from whole cents."""
-    n = f"cast({numerator} * 100 as hugeint) * 10000"
-    d = f"cast({denominator} * 100 as hugeint)"
-    return (
-        f"case when {d} = 0 then null else cast(cast(sign({n}) * ((abs({n}) * 2 + {d}) // (2 * {d})) "
-        f"as decimal(18, 0)) * 0.0001 as decimal(10, 4)) end"
-    )
-
-
 def excluded_currency_arr(spark: SparkSession, root: str) -> DataFrame:
     """ARR of flagged products left out by the currency rule, per month end and currency."""
     p = RevenuePipeline(spark, root)
@@ -150,3 +143,36 @@ def arr_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return mv.arr_cohorts(p.arr_by_account, p.account_dimension)
 
 
+def movement_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every published movement with its one entity key."""
+    return rp.with_entity_key(RevenuePipeline(spark, root).movements, ["snapshot_date", "account_id"], "arr_movement_key")
+
+
+def movement_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The product families behind each published movement. Movements and
+    drivers derive from family balances, which are computed once."""
+    p = RevenuePipeline(spark, root)
+    family = ["snapshot_date", "account_id", "product_family"]
+    balances = materialize(p.snapshot.groupBy(*family).agg(money(F.sum("ending_arr")).alias("ending_arr")))
+    return mv.movement_drivers(balances, mv.arr_movements(balances, p.account_dimension, p.window))
+
+
+def renewal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Expired, lapsed and renewed ARR per month."""
+    p = RevenuePipeline(spark, root)
+    terms = rn.arr_at_term_bounds(p.subscription_lines, p.subscriptions, p.products, p.currency)
+    return rn.renewal_outcomes(terms, p.month_end_frame, p.window)
+
+
+def definition_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Certified ARR beside a proposed definition that counts a repeated line
+    once and accepts the currency in any case and with blanks around it."""
+    p = RevenuePipeline(spark, root)
+    proposed = sn.folded_snapshot(
+        p.subscription_lines.dropDuplicates(["subscription_line_id"]),
+        p.subscriptions.withColumn("currency", F.upper(F.trim("currency"))),
+        p.products,
+        p.window,
+        p.currency,
+    )
+    return rp.definition_impact(p.snapshot, proposed, p.month_end_frame)

@@ -4,13 +4,13 @@ whole mart builds that become visible only once every table is written."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.storagelevel import StorageLevel
 
 
 class ContractError(ValueError):
@@ -30,36 +30,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables and lineage cuts.
-
-    The checkpoint folder when set, which a cluster points at storage every
-    executor can reach; otherwise the warehouse folder that holds Spark's
-    managed tables (spark.sql.warehouse.dir). A machine-local folder would
-    not survive the loss of the machine, so neither should be local on a
-    cluster.
-    """
-    path = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    """The shared folder for written tables and lineage cuts: the checkpoint
+    folder, which a cluster points at storage every executor can reach. Only a
+    local session without one falls back to the warehouse folder."""
+    path = checkpoint_dir(spark)
+    if not path and spark.conf.get("spark.master", "").startswith("local"):
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to shared storage")
+        raise RuntimeError("set spark.checkpoint.dir to storage that all machines share")
     return path.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared checkpoint folder and continue
-    from the stored copy.
-
-    For a result that a job reads several times (the snapshot under several
-    metrics or checks): each use reads the stored rows instead of recomputing
-    them, and the lineage is cut, so a lost executor costs a re-read rather
-    than a recomputation from the raw extracts. Without a checkpoint folder
-    the frame is persisted to executor memory and disk instead: still
-    computed once, and recomputed from its lineage if an executor is lost.
+    """Compute a frame once into the shared folder and continue from the
+    stored copy.
+
+    For a result that a job reads several times: each use reads the stored
+    rows instead of recomputing them, and the lineage is cut, so a lost
+    executor costs a re-read rather than a recomputation from the extracts.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -94,12 +87,11 @@ def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """Read a stored table back, restoring the written column order and types
-    (partition columns come back last and typed by discovery otherwise)."""
-    stored = spark.read.parquet(location)
+    """Read a stored table back. With its schema, a partitioned table keeps
+    the written column order and types, and may be empty."""
     if schema is None:
-        return stored
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(location)
+    return spark.read.schema(schema).parquet(location).select(*schema.names)
 
 
 def contract_mismatches(schema: StructType, contract: StructType) -> list[str]:
@@ -151,10 +143,10 @@ class MartStore:
     Readers take the newest build that has a manifest, so a build stopped
     half-way is never seen and a rerun produces a complete newer build that
     replaces the earlier content for every reader. Earlier builds stay in
-    storage for audit; retention is left to the operator.
+    storage for audit until an expiry rule of the storage removes them.
     """
 
-    MANIFEST_SCHEMA = "build_id string, table_name string, row_count bigint"
+    MANIFEST_SCHEMA = "build_id string, table_name string, row_count bigint, table_schema string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -189,7 +181,13 @@ class MartStore:
         return row["b"]
 
     def read(self, name: str, build_id: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(f"{self._builds()}/{build_id or self.latest()}/{name}")
+        """A table of a build (the newest complete one by default)."""
+        build_id = build_id or self.latest()
+        entry = self.manifest(build_id).where(F.col("table_name") == name).first()
+        if entry is None:
+            raise LookupError(f"build {build_id} has no table {name}")
+        schema = StructType.fromJson(json.loads(entry["table_schema"]))
+        return read_table(self.spark, f"{self._builds()}/{build_id}/{name}", schema)
 
 
 class Build:
@@ -201,7 +199,7 @@ class Build:
         self.store = store
         self.build_id = build_id
         self.folder = f"{store._builds()}/{build_id}"
-        self.row_counts: dict[str, int] = {}
+        self.tables: dict[str, tuple[int, str]] = {}
 
     def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
         """Store one table of the build and return it read back. Its row
@@ -212,15 +210,12 @@ class Build:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.folder}/{name}")
-        self.row_counts[name] = int(observed.get["rows"])
-        return read_table(self.store.spark, f"{self.folder}/{name}", df.schema if parts else None)
-
-    def read(self, name: str) -> DataFrame:
-        return self.store.spark.read.parquet(f"{self.folder}/{name}")
+        self.tables[name] = (int(observed.get["rows"]), df.schema.json())
+        return read_table(self.store.spark, f"{self.folder}/{name}", df.schema)
 
     def commit(self) -> str:
         spark = self.store.spark
-        counts = [(self.build_id, name, rows) for name, rows in self.row_counts.items()]
+        counts = [(self.build_id, name, rows, schema) for name, (rows, schema) in self.tables.items()]
         manifest = spark.createDataFrame(counts, MartStore.MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/manifest")
         return self.build_id

@@ -54,3 +54,8 @@ def test_snapshot_reads_lines_once(spark, root):
     text = plan_text(revenue_queries.arr_snapshot(spark, root))
     assert text.count("subscription_lines.parquet") == 1
     assert "PushedFilters: [IsNotNull(currency), EqualTo(currency,EUR)" in text
+
+
+def test_movement_windows_reuse_the_shuffle_of_balances(spark, root):
+    dense = plan_text(revenue_queries.dense_balances(spark, root))
+    assert plan_text(revenue_queries.classify_movements(spark, root)).count("hashpartitioning") == dense.count("hashpartitioning")
