@@ -8,6 +8,9 @@ of a folder; each can also be called alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,31 +24,44 @@ from recurring_revenue.llm.storage import stored
 from recurring_revenue.llm.toxicity import fit_severity, rate_toxicity
 
 
+def with_findings(docs: DataFrame, operator: Callable[..., DataFrame], keep_if: str = "true") -> DataFrame:
+    """Apply an operator to documents and return their own columns of the rows
+    for which the condition on its findings holds.
+
+    The operator sees the columns under neutral names, so documents may have
+    columns named like the findings.
+    """
+    neutral = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    names = tuple(neutral.values())
+    found = operator(docs.toDF(*names), keep=names, id_col=neutral["doc_id"], text_col=neutral["text"])
+    return found.where(keep_if).select(*names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents more likely toxic than not. The model learns from the
     labelled ones among all documents of the folder."""
     model = fit_severity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return rate_toxicity(docs, model, keep=tuple(docs.columns)).where("not toxic").select(*docs.columns)
+    return with_findings(docs, partial(rate_toxicity, model=model), "not toxic")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents more likely of low quality than not. The model learns
     from the folder's labelled documents that are not held out."""
     model = fit_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels").where(~held_out()))
-    return score_quality(docs, model, keep=tuple(docs.columns)).where("score >= 0.5").select(*docs.columns)
+    return with_findings(docs, partial(score_quality, model=model), "score >= 0.5")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
-    Rows that share an id stay or go together."""
+    Rows that share an id stay or go together; rows without one stay."""
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by its kind in brackets; all documents stay."""
-    masked = find_secrets(docs, keep=tuple(docs.columns)).withColumn("n_chars", F.length("text").cast("long"))
-    return masked.select(*docs.columns)
+    masked = with_findings(docs, find_secrets)
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
