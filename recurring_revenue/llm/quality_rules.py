@@ -1,18 +1,21 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 A rule rejects documents in which some share, such as that of symbols, is
-above a cutoff. In each stratum, a cutoff is used only if an exact binomial
-bound on labelled good documents shows, at the stated confidence, that it
-rejects at most the allowed part of them. Cutoffs are tried from the most
-lenient on and the first that cannot be certified ends the search, so the many
-cutoffs of a rule need no correction; the rules and strata are corrected for
-by dividing the allowed error among them. All statements about all strata then
-hold together at the stated confidence.
+above a cutoff. In each stratum, the cutoffs of all rules are certified
+together: they are used only if an exact binomial bound on labelled good
+documents shows, at the stated confidence, that the rules reject at most the
+allowed part of them in total. Joint cutoffs are tried in a sequence that only
+gets stricter and is fixed by the other documents, bad or unlabelled. The first
+that cannot be certified ends the search, so the length of the sequence needs
+no correction; the strata are corrected for by dividing the allowed error among
+them. All statements about all strata then hold together at the stated
+confidence.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,44 +60,79 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
     return float(np.exp(logs).sum())
 
 
-def certified_cutoff(good: np.ndarray, bad: np.ndarray, limit: float, error: float) -> int | None:
-    """The cutoff for one rule in one stratum, or None.
+@dataclass(frozen=True)
+class Tally:
+    """Documents by whole percentages: each row of `percents` has one for each
+    rule, and `times` documents share it."""
+
+    percents: np.ndarray
+    times: np.ndarray
+
+    def above(self) -> np.ndarray:
+        """For each rule and cutoff below 100, the documents it rejects."""
+        counts = np.array([np.bincount(column, self.times, STEPS) for column in self.percents.T])
+        return counts[:, :0:-1].cumsum(axis=1)[:, ::-1]
+
+    def where(self, rows: np.ndarray) -> Tally:
+        return Tally(self.percents[rows], self.times[rows])
+
 
-    `good` and `bad` count labelled documents by whole percentage. A cutoff
-    rejects what lies above it. It is certified if so few good documents would
-    be rejected by chance in at most `error` of cases were the true rate over
-    `limit`. Of the certified ones, those that reject most bad documents are
-    kept, and the middle of them is taken.
+def stricter_steps(bad: Tally, unlabelled: Tally) -> Iterator[tuple[int, int]]:
+    """Rules by number and their new cutoffs, one at a time, until every bad
+    document that a rule can reject is rejected.
+
+    Next comes the rule and cutoff that add many bad documents, by a wide
+    margin, for each unlabelled one. The cutoff is then put halfway to the
+    next bad document, as others like those it rejects may lie a little lower.
+    """
+    heights = np.arange(1, STEPS)
+    while len(bad.times):
+        added = bad.above()
+        rule, cutoff = divmod(int((added * heights / (1 + unlabelled.above())).argmax()), STEPS - 1)
+        if not added[rule, cutoff]:
+            return
+        left = bad.percents[:, rule] <= cutoff
+        cutoff = (cutoff + int(bad.percents[left, rule].max(initial=0))) // 2
+        yield rule, cutoff
+        bad = bad.where(bad.percents[:, rule] <= cutoff)
+        unlabelled = unlabelled.where(unlabelled.percents[:, rule] <= cutoff)
+
+
+def certified_cutoffs(good: Tally, bad: Tally, unlabelled: Tally, limit: float, error: float) -> dict[int, int]:
+    """The cutoffs of one stratum by the number of the rule.
+
+    A cutoff rejects what lies above it. Joint cutoffs are certified if so few
+    good documents would be rejected by chance in at most `error` of cases
+    were the true rate over `limit`. The strictest certified ones are taken.
     """
-    total = int(good.sum())
-    found: list[tuple[int, int]] = []
-    for cutoff in range(STEPS - 1, -1, -1):
-        if binomial_cdf(int(good[cutoff + 1 :].sum()), total, limit) > error:
+    total, passing, cutoffs = int(good.times.sum()), good, {}
+    for rule, cutoff in stricter_steps(bad, unlabelled):
+        passing = passing.where(passing.percents[:, rule] <= cutoff)
+        if binomial_cdf(total - int(passing.times.sum()), total, limit) > error:
             break
-        found.append((int(bad[cutoff + 1 :].sum()), cutoff))
-    most = max(found, default=(0, 0))[0]
-    best = [cutoff for caught, cutoff in found if caught == most]
-    return best[len(best) // 2] if most else None
-
-
-def select_cutoffs(labelled: DataFrame, risk: Risk) -> dict[str, dict[str, int]]:
-    """Cutoffs by stratum and rule from rows with stratum, good and a whole
-    percentage for each rule. Only counts by percentage reach the caller."""
-    percents = F.explode(F.map_from_arrays(F.array(*map(F.lit, RULES)), F.array(*RULES))).alias("rule", "percent")
-    counts = labelled.select("stratum", "good", percents).groupBy("stratum", "rule", "percent", "good").count()
-    most = risk.max_strata * len(RULES) * STEPS * 2
-    tallies: dict[tuple[str, str], np.ndarray] = {}
-    for stratum, rule, percent, good, n in counts.limit(most + 1).collect():
-        tallies.setdefault((stratum, rule), np.zeros((2, STEPS), np.int64))[int(good), percent] += n
-    strata = {s for s, _ in tallies}
+        cutoffs[rule] = cutoff
+    return cutoffs
+
+
+def select_cutoffs(rows: DataFrame, risk: Risk) -> dict[str, dict[str, int]]:
+    """Cutoffs by stratum and rule from rows with stratum, good (missing
+    without a label) and a whole percentage for each rule. Only counts of
+    equal rows reach the caller."""
+    labelled = rows.where("good is not null").select("stratum").distinct()
+    strata = [r["stratum"] for r in labelled.limit(risk.max_strata + 1).collect()]
     if len(strata) > risk.max_strata:
         raise ValueError(f"more than {risk.max_strata} strata: name a column of categories")
-    limit = risk.false_rejections / len(RULES)
-    error = (1 - risk.confidence) / max(1, len(tallies))
-    cutoffs: dict[str, dict[str, int]] = {s: {} for s in strata}
-    for (stratum, rule), (bad, good) in tallies.items():
-        if (cutoff := certified_cutoff(good, bad, limit, error)) is not None:
-            cutoffs[stratum][rule] = cutoff
+    if not strata:
+        return {}
+    kind = F.when(F.col("good"), 0).when(~F.col("good"), 1).otherwise(2).alias("kind")
+    counts = rows.where(F.col("stratum").isin(strata)).groupBy("stratum", kind, *RULES).count().toPandas()
+    error = (1 - risk.confidence) / len(strata)
+    cutoffs: dict[str, dict[str, int]] = {}
+    for stratum, of in counts.groupby("stratum"):
+        kinds = [of[of["kind"] == k] for k in range(3)]
+        tallies = [Tally(k[list(RULES)].to_numpy(), k["count"].to_numpy()) for k in kinds]
+        found = certified_cutoffs(*tallies, risk.false_rejections, error)
+        cutoffs[stratum] = {list(RULES)[rule]: cutoff for rule, cutoff in found.items()}
     return cutoffs
 
 
@@ -130,8 +168,8 @@ def judge_quality(
     marked = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("labelled_id"), (F.col(label_col) == 1).alias("good")
     )
-    labelled = rows.where("not base_failed").join(marked, F.col(id_col) == F.col("labelled_id"))
-    cutoffs = select_cutoffs(labelled, risk)
+    judged = rows.where("not base_failed").join(marked, F.col(id_col) == F.col("labelled_id"), "left")
+    cutoffs = select_cutoffs(judged, risk)
 
     passes = F.lit(True)
     for rule in RULES:
