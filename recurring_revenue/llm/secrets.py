@@ -60,8 +60,23 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+# What stands between the lines of a key, also inside a quoted string.
+_GAP = r"""(?:\\[nrt]|[\s"'\\,>|#*])"""
+_BASE64 = "[A-Za-z0-9+/=]"
+_KEY_LABEL = "[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+# All up to the END line, unless another block begins or ends before it.
+_TO_END_LINE = rf"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END {_KEY_LABEL}"
+# Without an END line: headers, then base64 text. Its pieces are long or, if no
+# blank line comes before them, have a digit or sign or fill a line.
+_TO_END_OF_BASE64 = (
+    rf"(?:{_GAP}*+(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash|MessageID): [^\r\n\\]*+)*+"
+    rf"(?:{_GAP}*+{_BASE64}{{24,}}+"
+    rf"|(?!\s*\n\s*\n)(?:{_GAP}*+(?=[A-Za-z]*[0-9+/=]){_BASE64}++"
+    rf"|(?![^\S\n]*[A-Za-z]){_GAP}*+{_BASE64}++(?=[^\S\n]*(?:[\n\"'\\]|\Z))))*+"
+)
+
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_TO_END_LINE}|{_TO_END_OF_BASE64})"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
