@@ -52,10 +52,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-    Rows that share an id stay or go together; rows without one stay."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest id.
+    Rows are told apart by a number of their own, so ids may be missing or
+    repeated; a row without an id stays only if its whole group has none."""
+    neutral = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    # Stored, as the numbers could differ if the rows were computed again.
+    numbered = docs.toDF(*neutral.values()).withColumn("row", F.monotonically_increasing_id())
+    rows = stored(numbered, "numbered-documents")
+    groups = near_duplicates(rows, id_col="row", text_col=neutral["text"]).select("row", "component_id")
+    doc_id = F.col(neutral["doc_id"])
+    first = F.min(F.struct(doc_id.isNull().alias("missing"), doc_id, "row")).alias("first")
+    kept = groups.join(rows.select("row", doc_id), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*neutral.values()).toDF(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,3 +87,11 @@ def test_stages_and_the_whole_pipeline(spark, tables, scratch):
     assert corpus_pipeline.mask_secrets(spark, docs, scratch).count() == docs.count()
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()}
     assert kept <= {r["doc_id"] for r in docs.select("doc_id").collect()}
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, scratch):
+    copied, own, other = "meadow river stone", "a text of its own that shares an id", "one more text that has no id at all"
+    rows = [(7, copied), (7, copied), (None, copied), (3, copied), (7, own), (None, other), (None, other)]
+    docs = documents(spark, [(i, t, None, None, None) for i, t in rows])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in left) == [(own, 7), (copied, 3), (other, None)]
