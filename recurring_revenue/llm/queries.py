@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from recurring_revenue.llm.additive_model import fit_quality, score_quality
 from recurring_revenue.llm.batches import default_tokenizer, with_ids_crc32
+from recurring_revenue.llm.filter_audit import audit_filters
+from recurring_revenue.llm.jaccard_join import similar_documents
 from recurring_revenue.llm.packing import pack
 from recurring_revenue.llm.pieces import encode_pieces
 from recurring_revenue.llm.quality_rules import judge_quality
@@ -120,3 +122,13 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     encoded = encode_pieces(docs, default_tokenizer("piece_bpe_32k.model"), verify=True)
     return encoded.withColumn("n_pieces", F.size("ids").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five common filters remove from each source, in every order."""
+    return audit_filters(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group by similarity of word shingles."""
+    return similar_documents(table(spark, sf_dir, "documents"))
