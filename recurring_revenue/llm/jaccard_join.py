@@ -5,23 +5,24 @@ Sets of shingle hashes are compared exactly, but only where they have to be:
 * Sets of about one size are cut into the same parts of the range of hashes, one
   part more than the shingles that two linked sets can differ in. Linked sets
   thus agree in a whole part, and an index list of each part's content brings
-  them together. An entry holds the position of the part in its set; entries
-  whose positions are too far apart to allow a link are skipped.
-* In a list, every set is compared in full with one only, the list's leader.
-  What the others have in common with each other then follows from their
-  differences from the leader, which are small. Sets linked with the leader are
-  in one group and need no comparison among themselves.
+  them together. Lists are cut into blocks by the position of the part in its
+  set; blocks too far apart to allow a link are skipped.
+* In a block, every set is compared in full with one only, its leader. Sets
+  linked with it are in one group and need no comparison among themselves. How
+  the others differ from each other follows from how they differ from the
+  leader: two linked ones share a difference, so they meet in lists of the
+  differences, again with a leader each, until none is left to compare.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -33,6 +34,9 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 # Sets are cut alike if their sizes lie between two powers of this number.
 BAND = 1.5
+# Rounds in which sets are compared with a leader; what they leave over is
+# compared in pairs.
+LED_ROUNDS = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,33 +90,46 @@ def index_entries(hashes: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarra
     return np.concatenate(lists), np.concatenate(places)
 
 
-def indexed_sets(docs: DataFrame, shingle_words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """For every row its id, the hash of its text, the size and hash of its
-    shingle set, and the set's index lists and positions."""
+def sized_sets(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    """For every row its id, the hash of its text, and the size and hash of its
+    shingle set."""
     kind = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(text_col, F.lit(""))
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2):
-            sizes, keys, lists, places = [], [], [], []
-            for text in texts_of(batch, 2):
+            sets = [shingle_set(t, shingle_words) for t in texts_of(batch, 2)]
+            keys = np.array([xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+            columns = [batch.column(0), batch.column(1), pa.array(map(len, sets), pa.int64()), pa.array(keys)]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "text_hash", "size", "set_key"])
+
+    schema = f"`{id_col}` {kind}, text_hash long, size long, set_key long"
+    return docs.select(id_col, F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(size, schema)
+
+
+def index_lists(docs: DataFrame, shingle_words: int, percent: int, text_col: str) -> DataFrame:
+    """All entries of the index lists: list, set_key, size, and at, the position
+    in the set. Copies that meet in a slice of a task are listed once."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0):
+            sets = {}
+            for text in set(texts_of(batch, 0)):
                 hashes = shingle_set(text, shingle_words)
-                entries = index_entries(hashes, percent) if len(hashes) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-                sizes.append(len(hashes))
-                keys.append(xxh64_intdigest(hashes.tobytes()))
-                lists.append(entries[0].view(np.int64))
-                places.append(entries[1].astype(np.int32))
-            columns = [
-                pa.array(sizes, pa.int64()),
-                pa.array(np.array(keys, np.uint64).view(np.int64)),
-                pa.array(lists, pa.list_(pa.int64())),
-                pa.array(places, pa.list_(pa.int32())),
-            ]
-            names = [id_col, "text_hash", "size", "set_key", "lists", "places"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
-
-    schema = f"`{id_col}` {kind}, text_hash long, size long, set_key long, lists array<long>, places array<int>"
-    return docs.select(id_col, F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(index, schema)
+                if len(hashes):
+                    sets[xxh64_intdigest(hashes.tobytes())] = hashes
+            entries = [index_entries(hashes, percent) for hashes in sets.values()]
+            times = [len(lists) for lists, _ in entries]
+            if entries:
+                columns = [
+                    np.concatenate([lists for lists, _ in entries]).view(np.int64),
+                    np.repeat(np.array(list(sets), np.uint64).view(np.int64), times),
+                    np.repeat(np.array([len(h) for h in sets.values()], np.int32), times),
+                    np.concatenate([places for _, places in entries]).astype(np.int32),
+                ]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["list", "set_key", "size", "at"])
+
+    return docs.select(text_col).mapInArrow(index, "list long, set_key long, size int, at int")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
@@ -131,73 +148,88 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, id_col:
     return found.mapInArrow(split, "set_key long, hashes array<long>")
 
 
-def may_link(size_a: Column, at_a: Column, size_b: Column, at_b: Column, percent: int) -> Column:
-    """Whether two sets that agree in a part can be linked, given how many of
-    their hashes lie before it."""
-    apart = F.abs(at_a - at_b) + F.abs((size_a - at_a) - (size_b - at_b))
-    return apart * (100 + percent) <= (size_a + size_b) * (100 - percent)
+def shared_blocks(entries: DataFrame, percent: int) -> DataFrame:
+    """Columns block and set_key of the lists that have more than one set.
 
-
-def linked(size_a: Column, size_b: Column, apart: Column, percent: int) -> Column:
-    """Whether two sets that differ in `apart` hashes are similar enough."""
-    return apart * (100 + percent) <= (size_a + size_b) * (100 - percent)
+    Lists are cut into blocks of positions. Linked sets differ in few hashes, so
+    their positions are as close; a set near the end of a block is also put into
+    the next one, and sets in blocks further apart never meet.
+    """
+    shared = entries.groupBy("list").agg(F.count("*").alias("n"), F.max("size").alias("largest")).where("n > 1")
+    reach = F.floor(F.col("largest") * (100 - percent) / percent).cast("int") + 1
+    number = [F.floor(place / (2 * reach)) for place in (F.col("at"), F.col("at") + reach)]
+    met = entries.join(shared, "list").select("list", "set_key", F.explode(F.array_distinct(F.array(*number))).alias("number"))
+    return met.select(F.xxhash64("list", "number").alias("block"), "set_key").distinct()
+
+
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (team, leader, set_key) with what tells both sets apart, and
+    whether they are linked. `sets` has team, set_key, size, first and hashes:
+    the sets of a team, or their differences from one and the same other set.
+    Both give the same result, as a hash in which two sets differ is one in
+    which just one of them differs from a third."""
+    leaders = sets.select("team", F.col("set_key").alias("leader"), F.col("size").alias("leader_size"), F.col("hashes").alias("led_by"))
+    apart = F.sort_array(F.concat(F.array_except("hashes", "led_by"), F.array_except("led_by", "hashes")))
+    both = pairs.join(sets, ["team", "set_key"]).join(leaders, ["team", "leader"])
+    similar = F.size("hashes") * (100 + percent) <= (F.col("size") + F.col("leader_size")) * (100 - percent)
+    team = F.xxhash64("team", "leader").alias("team")
+    return both.select(team, "leader", "set_key", "size", "leader_size", "first", apart.alias("hashes")).withColumn("linked", similar)
+
+
+def differing_alike(teams: DataFrame, led: bool, percent: int) -> DataFrame:
+    """Pairs (team, leader, set_key) still to be compared: sets of a team that
+    may be linked with each other, though not both with its former leader.
+
+    Such sets share a difference from the leader. As linked sets differ in few
+    hashes, they even share one of their first, in whatever order all hashes are
+    taken; the rarest come first here. `led` compares the sets that share a hash
+    with one of them only, which settles most; otherwise each pair is named.
+    """
+    each = teams.select("team", "set_key", F.explode("hashes").alias("hash"))
+    times = each.groupBy("team", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    shared = each.join(times, ["team", "hash"]).groupBy("team", "set_key")
+    shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("shared"))
+    most = F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1
+    left = F.greatest(most - (F.size("hashes") - F.size("shared")), F.lit(0))
+    entries = teams.join(shared, ["team", "set_key"]).select(
+        "team", "set_key", "first", "linked", F.explode(F.slice("shared", F.lit(1), left)).alias("s")
+    ).select("team", "set_key", "first", "linked", "s.hash")
+    if led:
+        least = F.min(F.struct("linked", "first", "set_key")).alias("l")
+        lists = entries.groupBy("team", "hash").agg(F.count("*").alias("n"), least).where("n > 1 and not l.linked")
+        pairs = entries.join(lists.select("team", "hash", F.col("l.set_key").alias("leader")), ["team", "hash"])
+        return pairs.where("set_key != leader").select("team", "leader", "set_key").distinct()
+    other = entries.select("team", "hash", F.col("set_key").alias("leader"), F.col("linked").alias("too"))
+    pairs = entries.join(other, ["team", "hash"]).where("set_key > leader and not (linked and too)")
+    return pairs.select("team", "leader", "set_key").distinct()
 
 
 def set_links(docs: DataFrame, rows: DataFrame, shingle_words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Links (a, b) between keys of different sets: enough of them to join all
     sets that are connected by links, and no others."""
+    blocks = stored(shared_blocks(index_lists(docs, shingle_words, percent, text_col), percent), "index-blocks")
+    # Copies come after what they copy, so the set with the smallest id leads.
     first = F.min(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("first_id"), "text_hash")).alias("first")
-    entries = F.first(F.struct("size", "lists", "places")).alias("entry")
-    sets = rows.where("size > 0").groupBy("set_key").agg(first, entries).select("set_key", "first", "entry.*")
-    listed = sets.select(
-        "set_key", "size", F.explode(F.arrays_zip("lists", "places")).alias("e")
-    ).select("set_key", "size", F.col("e.lists").alias("list"), F.col("e.places").alias("at"))
-    shared = listed.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list")
-    shared = stored(listed.join(shared, "list"), "shared-lists")
-
-    names = sets.select("set_key", "first")
-    members = stored(names.join(shared.select("set_key").distinct(), "set_key"), "listed-sets")
-    hashes = stored(shingle_sets(docs, members.select("set_key", "first.*"), shingle_words, id_col, text_col), "shingle-sets")
-
-    # The leader is the set that the smallest id has: copies come after what they copy.
-    ordered = shared.join(members, "set_key")
-    leaders = ordered.groupBy("list").agg(F.min(F.struct("first", "set_key")).alias("l")).select("list", F.col("l.set_key").alias("leader"))
-    shared = stored(shared.join(leaders, "list"), "led-lists")
-    follow = shared.where("set_key != leader").select("leader", "set_key").distinct()
-    differences = stored(
-        follow.join(hashes, "set_key")
-        .join(hashes.select(F.col("set_key").alias("leader"), F.col("hashes").alias("led_by")), "leader")
-        .select(
-            "leader",
-            "set_key",
-            F.size("hashes").alias("size"),
-            F.size("led_by").alias("leader_size"),
-            F.concat(F.array_except("hashes", "led_by"), F.array_except("led_by", "hashes")).alias("apart"),
-        )
-        .withColumn("linked", linked(F.col("size"), F.col("leader_size"), F.size("apart"), percent)),
-        "set-differences",
-    )
-
-    sides = differences.select("leader", "set_key", "linked")
-    entry = shared.join(sides, ["leader", "set_key"]).select("list", "leader", "set_key", "size", "at", "linked")
-    a, b = entry.alias("a"), entry.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.list") == F.col("b.list"))
-        & (F.col("a.set_key") < F.col("b.set_key"))
-        & ~(F.col("a.linked") & F.col("b.linked"))
-        & may_link(F.col("a.size"), F.col("a.at"), F.col("b.size"), F.col("b.at"), percent),
-    ).select(F.col("a.leader").alias("leader"), F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct()
-    side = {
-        s: differences.select("leader", F.col("set_key").alias(s), F.col("size").alias(f"size_{s}"), F.col("apart").alias(f"apart_{s}"))
-        for s in "ab"
-    }
-    # What differs from the leader in one set only is what differs between them.
-    common = F.size(F.array_intersect("apart_a", "apart_b"))
-    apart = F.size("apart_a") + F.size("apart_b") - 2 * common
-    derived = pairs.join(side["a"], ["leader", "a"]).join(side["b"], ["leader", "b"])
-    derived = derived.where(linked(F.col("size_a"), F.col("size_b"), apart, percent)).select("a", "b")
-    return differences.where("linked").select(F.col("leader").alias("a"), F.col("set_key").alias("b")).unionByName(derived)
+    names = rows.groupBy("set_key").agg(first, F.first("size").alias("size"))
+    blocks = blocks.join(names, "set_key")
+    leaders = blocks.groupBy("block").agg(F.min(F.struct("first", "set_key")).alias("l")).select("block", F.col("l.set_key").alias("leader"))
+    led = blocks.join(leaders, "block").select("leader", "set_key", "size", "first")
+    led = stored(led.where("set_key != leader").distinct(), "led-sets")
+    wanted = led.select("set_key").union(led.select("leader")).distinct().join(names, "set_key")
+    hashes = shingle_sets(docs, wanted.select("set_key", "first.*"), shingle_words, id_col, text_col)
+    hashes = stored(hashes, "shingle-sets").join(names, "set_key").withColumn("team", F.lit(0).cast("long"))
+
+    pairs, links = led.select(F.lit(0).cast("long").alias("team"), "leader", "set_key"), []
+    for led_pairs in [True] * LED_ROUNDS + [False]:
+        teams = stored(compared(pairs, hashes, percent), "set-differences")
+        links.append(teams.where("linked").select(F.col("leader").alias("a"), F.col("set_key").alias("b")))
+        pairs = stored(differing_alike(teams, led_pairs, percent), "differing-alike")
+        hashes = teams.select("team", "set_key", "size", "first", "hashes")
+        if pairs.isEmpty():
+            break
+    else:
+        links.append(compared(pairs, hashes, percent).where("linked").select(F.col("leader").alias("a"), F.col("set_key").alias("b")))
+    return reduce(DataFrame.unionByName, links)
 
 
 def similar_documents(
@@ -216,7 +248,9 @@ def similar_documents(
     apart, and rows without one count in links like all others; a group without
     any id has no component_id. Other columns are not read.
     """
-    rows = stored(indexed_sets(docs, shingle_words, percent, id_col, text_col), "indexed-sets")
+    if percent < 67:
+        raise ValueError("percent must be at least 67: linked sets may lie two bands apart below that")
+    rows = stored(sized_sets(docs, shingle_words, id_col, text_col), "sized-sets")
     roots = connected_components(set_links(docs, rows, shingle_words, percent, id_col, text_col))
     grouped = rows.where("size > 0").join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", F.coalesce("root", "set_key").alias("root"), F.col(id_col).alias("id")
