@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recurring_revenue.config import ReportingWindow
 from recurring_revenue.functions.money import money, zero
 from recurring_revenue.operators.snapshot import flagged_line_values, refuse_unbillable
+from recurring_revenue.sources.publish import materialize
 
 AMOUNTS = ["expiring_arr", "lapsed_arr", "renewed_arr"]
 
@@ -96,3 +97,53 @@ def renewal_outcomes(terms: DataFrame, month_ends: DataFrame, window: ReportingW
     )
     uplift = money(F.col("renewed_arr") + F.col("lapsed_arr") - F.col("expiring_arr"))
     return report.withColumn("renewal_uplift", uplift).orderBy("month_end")
+
+
+def renewal_chains(subscriptions: DataFrame) -> DataFrame:
+    """Every subscription with the first term of its chain of renewals.
+
+    term_number is the position in the chain, 1 for the first term. chain_status
+    is complete, unknown_predecessor if the first term renews a subscription
+    that is not there, or cycle if the way back never ends; a cycle has no first
+    term and no numbers. original_agrees tells whether original_subscription_id
+    names the first term, NULL if either is missing.
+
+    Every subscription looks twice as far back in each round, so a chain of a
+    thousand terms takes ten rounds. All terms between a subscription and its
+    first one end in earlier rounds than it does; if none ends in a round,
+    nothing is left but cycles.
+    """
+    own = subscriptions.select("subscription_id", "original_subscription_id", F.col("renewed_from_subscription_id").alias("renewed"))
+    known = own.select(F.col("subscription_id").alias("before"))
+    first = F.col("before").isNull()
+    ways = own.join(known, F.col("renewed") == F.col("before"), "left").select(
+        "subscription_id",
+        F.coalesce("before", "subscription_id").alias("reached"),
+        F.when(first, 0).otherwise(1).cast("long").alias("steps"),
+        first.alias("ended"),
+        (first & F.col("renewed").isNotNull()).alias("broken"),
+    )
+    ways, left = materialize(ways), None
+    while True:
+        now = ways.where("not ended").count()
+        if now in (0, left):
+            break
+        left = now
+        ahead = ways.select(
+            F.col("subscription_id").alias("reached"),
+            F.struct(F.col("reached").alias("to"), "steps", "ended", "broken").alias("next"),
+        )
+        moved = ways.where("not ended").join(ahead, "reached").select(
+            "subscription_id", F.col("next.to").alias("reached"), (F.col("steps") + F.col("next.steps")).alias("steps"), "next.ended", "next.broken"
+        )
+        ways = materialize(ways.where("ended").unionByName(moved))
+    status = F.when(~F.col("ended"), "cycle").when(F.col("broken"), "unknown_predecessor").otherwise("complete")
+    found = ways.select(
+        "subscription_id",
+        F.when(F.col("ended"), F.col("reached")).alias("first_subscription_id"),
+        F.when(F.col("ended"), F.col("steps") + 1).alias("term_number"),
+        status.alias("chain_status"),
+    )
+    agrees = (F.col("original_subscription_id") == F.col("first_subscription_id")).alias("original_agrees")
+    named = subscriptions.select("subscription_id", "original_subscription_id")
+    return found.join(named, "subscription_id").select(*found.columns, agrees)

@@ -106,22 +106,17 @@ def refuse_unbillable(value: Column, never: Column) -> Column:
     return F.when(never, fail).otherwise(value)
 
 
-def folded_snapshot(
-    lines: DataFrame, subscriptions: DataFrame, products: DataFrame, window: ReportingWindow, arr_currency: str
-) -> DataFrame:
-    """The same snapshot, straight from staged tables.
+def folded_lines(lines: DataFrame, products: DataFrame, window: ReportingWindow) -> DataFrame:
+    """Values of flagged lines summed by subscription, product family, and first
+    and last covered month end, with never as in flagged_line_values.
 
-    Lines of a subscription that have the product family, first and last
-    covered month end in common are summed before they meet the subscription.
     An agreement then brings at most one row for each family and pair of month
-    ends to the join, however many lines it has. An eligible line billed every
-    0 months fails the job.
+    ends to a join with its subscription, however many lines it has.
     """
-    bounds = calendar_bounds(window)
-    low, high = bounds or (window.history_start, window.history_start)
+    low, high = calendar_bounds(window) or (window.history_start, window.history_start)
     end = F.col("line_end_date")
     last = F.when(end == F.last_day(end), end).otherwise(F.last_day(F.add_months(end, -1)))
-    folded = (
+    return (
         flagged_line_values(lines, products)
         .select(
             "subscription_id",
@@ -134,17 +129,33 @@ def folded_snapshot(
         .groupBy("subscription_id", "product_family", "first", "last")
         .agg(F.sum("value").alias("value"), F.bool_or("never").alias("never"))
     )
-    terms = subscriptions.where(F.col("currency") == arr_currency).select("subscription_id", "account_id", "start_date", "end_date")
+
+
+def by_month_end(folded: DataFrame, terms: DataFrame, window: ReportingWindow) -> DataFrame:
+    """Folded line values on each month end that both the lines and their
+    subscription cover: snapshot_date, value and the other columns of `terms`,
+    which has subscription_id, start_date and end_date. A line billed every 0
+    months fails the job."""
+    bounds = calendar_bounds(window)
+    low, high = bounds or (window.history_start, window.history_start)
     valued = folded.join(terms, "subscription_id").withColumn("value", refuse_unbillable(F.col("value"), F.col("never")))
     covered = covered_month_starts([F.col("start_date"), F.col("first")], [F.col("end_date"), F.col("last")], low, high)
-    rows = valued.select(F.explode(covered).alias("month"), "account_id", "subscription_id", "product_family", "value")
+    others = [c for c in terms.columns if c not in ("start_date", "end_date")]
+    rows = valued.select(F.explode(covered).alias("month"), *others, "product_family", "value")
     if bounds is None:
         rows = rows.where(F.lit(False))
-    return (
-        rows.select(F.last_day("month").alias("snapshot_date"), "account_id", "subscription_id", "product_family", "value")
-        .groupBy(*GRAIN)
-        .agg(money(F.sum("value")).alias("ending_arr"))
-    )
+    return rows.select(F.last_day("month").alias("snapshot_date"), *others, "product_family", "value")
+
+
+def folded_snapshot(
+    lines: DataFrame, subscriptions: DataFrame, products: DataFrame, window: ReportingWindow, arr_currency: str
+) -> DataFrame:
+    """The same snapshot, straight from staged tables: lines are summed before
+    they meet their subscription. An eligible line billed every 0 months fails
+    the job."""
+    terms = subscriptions.where(F.col("currency") == arr_currency).select("subscription_id", "account_id", "start_date", "end_date")
+    rows = by_month_end(folded_lines(lines, products, window), terms, window)
+    return rows.groupBy(*GRAIN).agg(money(F.sum("value")).alias("ending_arr"))
 
 
 def excluded_currency_arr(enriched: DataFrame, window: ReportingWindow, arr_currency: str) -> DataFrame:

@@ -6,10 +6,15 @@ Each function takes (spark, root) and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recurring_revenue.operators import movements as mv
+from recurring_revenue.plans.access import AccessPolicy, query_as
+from recurring_revenue.plans.line_sql import PRICED_LINES
 from recurring_revenue.plans.pipeline import RevenuePipeline
 from recurring_revenue.plans.semantic import MetricFacts, query_metrics
 from recurring_revenue.sources.publish import materialize
@@ -91,3 +96,44 @@ def metric_business_names(spark: SparkSession, root: str) -> DataFrame:
     return query_metrics(metric_facts(spark, root), BUSINESS_REQUEST["metrics"], by=BUSINESS_REQUEST["by"], labels="public").select(
         "customer_region", "certified_ending_arr"
     )
+
+
+# Which accounts each user may see.
+ACCESS = AccessPolicy(
+    {
+        "finance": [{}],
+        "europe_lead": [{"region": "Europe"}],
+        "enterprise_lead": [{"segment": "Enterprise"}],
+        "smb_apac": [{"segment": "SMB", "region": "APAC"}],
+        "key_accounts": [{"segment": "Strategic"}, {"region": "LATAM"}],
+        "trainee": [],
+    }
+)
+
+
+def metric_row_security(spark: SparkSession, root: str) -> DataFrame:
+    """Ending ARR per month end and product family, asked by several users who
+    each see their own accounts only. The snapshot is computed once for all."""
+    facts = metric_facts(spark, root)
+    facts = replace(facts, snapshot=materialize(facts.snapshot))
+    answers = [
+        query_as(ACCESS, user, facts, ["ending_arr"], by=["product_family"], grain="month").select(F.lit(user).alias("user_name"), "*")
+        for user in ACCESS.groups
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
+# The same result in DuckDB SQL over the raw tables.
+
+METRIC_ROW_SECURITY_SQL = f"""
+with {PRICED_LINES},
+visible as (
+    select 'finance' as user_name, account_id from accounts
+    union all select 'europe_lead', account_id from accounts where region = 'Europe'
+    union all select 'enterprise_lead', account_id from accounts where segment = 'Enterprise'
+    union all select 'smb_apac', account_id from accounts where segment = 'SMB' and region = 'APAC'
+    union all select 'key_accounts', account_id from accounts where segment = 'Strategic' or region = 'LATAM'
+)
+select user_name, month_end, product_family, cast(sum(cents) / 100.0 as decimal(18, 2))
+from served join months on month_end between first_day and last_day join visible using (account_id)
+where currency = 'EUR' group by 1, 2, 3"""

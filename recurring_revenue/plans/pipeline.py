@@ -10,12 +10,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recurring_revenue.config import ARR_CURRENCY, PRODUCTION_WINDOW, ReportingWindow
 from recurring_revenue.operators import movements as mv
 from recurring_revenue.operators import snapshot as sn
 from recurring_revenue.operators import staging as st
 from recurring_revenue.operators import valuation as va
+from recurring_revenue.operators.currencies import currency_code
 from recurring_revenue.sources.raw import RawTables
 
 
@@ -88,6 +90,18 @@ class RevenuePipeline:
     def snapshot(self) -> DataFrame:
         return sn.folded_snapshot(self.subscription_lines, self.subscriptions, self.products, self.window, self.currency)
 
+    def proposed_snapshot(self, window: ReportingWindow | None = None) -> DataFrame:
+        """The snapshot under the proposed definition, which counts a repeated
+        line once and accepts the currency in any case and with blanks around
+        it."""
+        return sn.folded_snapshot(
+            self.subscription_lines.dropDuplicates(["subscription_line_id"]),
+            self.subscriptions.withColumn("currency", currency_code(F.col("currency"))),
+            self.products,
+            window or self.window,
+            self.currency,
+        )
+
     @property
     def arr_by_account(self) -> DataFrame:
         return mv.arr_by_account(self.snapshot)

@@ -1,7 +1,6 @@
 """Certification queries of the published metric over a folder of extracts.
 
-Each function takes (spark, root); the *_SQL constants state the same results
-in DuckDB SQL over the raw tables.
+Each function takes (spark, root).
 """
 
 from __future__ import annotations
@@ -19,19 +18,3 @@ def join_preserves_arr(spark: SparkSession, root: str) -> DataFrame:
     return rc.join_drift(
         p.snapshot, p.account_dimension, "account_id", "ending_arr", ("certified_ending_arr", "joined_ending_arr")
     )
-
-
-_ARR_DRIFT = """
-arr_certified as (select snapshot_date, cast(sum(ending_arr) as decimal(18, 2)) as t from arr_snapshot group by 1),
-arr_joined as (
-    select s.snapshot_date, cast(sum(s.ending_arr) as decimal(18, 2)) as t
-    from arr_snapshot s join accounts a on s.account_id = a.account_id group by 1
-),
-arr_drift as (
-    select coalesce(c.snapshot_date, j.snapshot_date) as snapshot_date,
-           c.t as certified_ending_arr, j.t as joined_ending_arr
-    from arr_certified c full join arr_joined j on c.snapshot_date = j.snapshot_date
-    where c.t is distinct from j.t
-)"""
-
-

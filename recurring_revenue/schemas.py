@@ -12,13 +12,15 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
 )
 
 MONEY = DecimalType(18, 2)
-S, D, I, B = StringType(), DateType(), IntegerType(), BooleanType()
+RATE = DecimalType(18, 6)
+S, D, I, B, L = StringType(), DateType(), IntegerType(), BooleanType(), LongType()
 
 
 def _schema(*cols: tuple[str, DataType]) -> StructType:
@@ -86,6 +88,9 @@ ORDER_LINES = _schema(
     ("order_line_id", S), ("order_id", S), ("product_id", S), ("subscription_line_id", S), ("order_action", S)
 )
 
+# Daily rates from the treasury; not part of the CRM extracts.
+EXCHANGE_RATES = _schema(("rate_id", L), ("currency", S), ("rate_date", D), ("eur_per_unit", RATE))
+
 # Raw extract name -> declared schema, in load order.
 RAW_TABLES: dict[str, StructType] = {
     "accounts": ACCOUNTS,

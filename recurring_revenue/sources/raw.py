@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recurring_revenue.schemas import RAW_TABLES
+from recurring_revenue.schemas import EXCHANGE_RATES, RAW_TABLES
 
 
 class SourceSchemaError(ValueError):
@@ -102,3 +102,8 @@ class RawTables:
     @property
     def order_lines(self) -> DataFrame:
         return self.table("order_lines")
+
+    @property
+    def exchange_rates(self) -> DataFrame:
+        path = raw_path(self.root, "exchange_rates")
+        return bind(self.spark.read.parquet(path), EXCHANGE_RATES, source="exchange_rates", strict=self.strict)
