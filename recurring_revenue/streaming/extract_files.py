@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from recurring_revenue.schemas import RAW_TABLES
+from recurring_revenue.sources.csv import READ_OPTIONS
 from recurring_revenue.sources.raw import bind
 
 
@@ -28,15 +29,7 @@ def extract_stream(spark: SparkSession, landing: str, table: str, fmt: str = "cs
     declared = RAW_TABLES[table]
     if fmt == "csv":
         text = StructType([StructField(f.name, StringType(), True) for f in declared.fields])
-        raw = (
-            spark.readStream.schema(text)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(landing)
-        )
+        raw = spark.readStream.schema(text).options(**READ_OPTIONS).csv(landing)
     elif fmt == "parquet":
         raw = spark.readStream.schema(declared).parquet(landing)
     else:

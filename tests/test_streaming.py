@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import scenario as sc
 
 from recurring_revenue import schemas
-from recurring_revenue.sources.csv import write_csv
+from recurring_revenue.sources.csv import read_csv, write_csv
 from recurring_revenue.streaming.extract_files import ingest_new_extracts
+from recurring_revenue.streaming.live_balances import account_balances, record_lines
 
 D = dt.date
 
@@ -24,3 +26,31 @@ def test_new_files_are_ingested_once(spark, scratch):
     stored = spark.read.parquet(dest)
     assert stored.count() == 15
     assert stored.schema == schemas.SUBSCRIPTION_LINES
+
+
+def test_files_and_streams_read_csv_alike(spark, scratch):
+    # made-up text with quotes, blanks, an empty string and a missing value
+    texts = ['say "yes", twice', "", None, " padded ", "Ünïcode"]
+    rows = [sc.line(f"L{i}", "S1", "P-SEAT", D(2025, 1, 1), None, 12, 5, action=t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, schemas.SUBSCRIPTION_LINES)
+    write_csv(lines, f"{scratch}/landing/batch")
+    ingest_new_extracts(spark, f"{scratch}/landing/*", "subscription_lines", f"{scratch}/raw", f"{scratch}/chk")
+    streamed = spark.read.parquet(f"{scratch}/raw").collect()
+    read = read_csv(spark, f"{scratch}/landing/batch", schemas.SUBSCRIPTION_LINES).collect()
+    assert sorted(map(str, streamed)) == sorted(map(str, read)) == sorted(map(str, lines.collect()))
+
+
+def test_live_balances_count_each_line_once_across_restarts(spark, scratch):
+    subs = [sc.subscription("S1", "A1", D(2025, 1, 1), D(2025, 12, 31)), sc.subscription("S2", "A2", D(2025, 1, 1), D(2025, 12, 31))]
+    one = sc.line("L1", "S1", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 12, 100)
+    two = sc.line("L2", "S1", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 12, -30)
+    unpriced = sc.line("L3", "S2", "P-SEAT", D(2025, 1, 1), D(2025, 12, 31), 12, None, price=1)
+    ended = sc.line("L4", "S2", "P-SEAT", D(2025, 1, 1), D(2025, 3, 31), 12, 7)
+    for i, batch in enumerate([[one, one], [unpriced, two, one], [ended, two]]):
+        spark.createDataFrame(batch, schemas.SUBSCRIPTION_LINES).write.parquet(f"{scratch}/lines/part{i}")
+        arriving = spark.readStream.schema(schemas.SUBSCRIPTION_LINES).parquet(f"{scratch}/lines/*")
+        record_lines(
+            arriving, sc.subscriptions(spark, subs), sc.products(spark), D(2025, 6, 30), f"{scratch}/ledger", f"{scratch}/ledger-chk"
+        )
+    got = {tuple(r) for r in account_balances(spark, f"{scratch}/ledger").collect()}
+    assert got == {("A1", 2, Decimal("70.00")), ("A2", 1, Decimal("0.00"))}
