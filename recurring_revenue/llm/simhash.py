@@ -24,6 +24,8 @@ from recurring_revenue.llm.storage import stored
 
 SEGMENTS = 4
 SEGMENT_BITS = 16
+# Fingerprints that may share a key before it is split by more of their bits.
+CROWDED = 1000
 # Shingle hashes turned into bits at a time.
 HASH_BLOCK = 1 << 16
 
@@ -71,7 +73,15 @@ def _turned(fingerprint: Column, segment: int) -> Column:
     return F.shiftleft(fingerprint, shift).bitwiseOR(F.shiftrightunsigned(fingerprint, 64 - shift))
 
 
-def close_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
+def _split(side: DataFrame, crowded: DataFrame, ring: str) -> DataFrame:
+    """Add part, which divides crowded keys: one byte each of the four that are
+    not in the key. Of two close fingerprints at least one of them is equal."""
+    parts = [F.shiftrightunsigned(ring, 8 * i).bitwiseAND(F.lit(255)) + F.lit(256 * i) for i in range(SEGMENTS)]
+    part = F.when(F.col("crowded").isNotNull(), F.array(*parts)).otherwise(F.array(F.lit(-1).cast("long")))
+    return side.join(crowded, F.col("key") == F.col("crowded"), "left").select(*side.columns, F.explode(part).alias("part"))
+
+
+def close_pairs(prints: DataFrame, max_distance: int = 3, crowded_from: int = CROWDED) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints that differ in at most
     `max_distance` bits (0 to 3), at least once each."""
     if not 0 <= max_distance < SEGMENTS:
@@ -92,10 +102,13 @@ def close_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
         F.col("ring").alias("ring_a"),
         F.col("fingerprint").alias("a"),
     )
+    crowded = exact.groupBy("key").count().where(F.col("count") > crowded_from).select(F.col("key").alias("crowded"))
+    exact, near = _split(exact, crowded, "ring_b"), _split(near, crowded, "ring_a")
     differing = F.col("ring_a").bitwiseXOR(F.col("ring_b"))
     return near.join(
         exact,
         (near.key == exact.key)
+        & (near.part == exact.part)
         & (F.col("a") < F.col("b"))
         & (F.bit_count(F.shiftrightunsigned(differing, SEGMENT_BITS)) <= budget[2])
         & (F.bit_count(differing) <= budget[3]),
@@ -114,17 +127,18 @@ def near_duplicates(
     Documents whose fingerprints differ in at most `max_distance` bits are
     linked; component_id is the smallest id reachable over links, the
     document's own if it has none. Missing and empty texts share fingerprint 0
-    and are linked like any others. Copies meet in an aggregate first, so pairs
-    are formed between distinct fingerprints only, however many documents
-    share one.
+    and are linked like any others. Links join fingerprints, not ids: rows that
+    share an id stay apart, and rows without one count in links like all others;
+    a group without any id has no component_id. Copies meet in an aggregate
+    first, so pairs are formed between distinct fingerprints only, however many
+    documents share one.
     """
     prints = stored(simhash_fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
-    pairs = close_pairs(first.select("fingerprint"), max_distance)
-    side = {s: first.select(F.col("fingerprint").alias(s), F.col("first_id").alias(f"{s}_id")) for s in "ab"}
-    links = pairs.distinct().join(side["a"], "a").join(side["b"], "b")
-    roots = connected_components(links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    classes = first.join(roots, first.first_id == roots.node, "left").select(
-        F.col("fingerprint").alias("print"), F.coalesce("root", "first_id").alias("component_id")
+    roots = connected_components(close_pairs(first.select("fingerprint"), max_distance))
+    rooted = first.join(roots, first.fingerprint == roots.node, "left").select(
+        F.col("fingerprint").alias("print"), F.coalesce("root", "fingerprint").alias("root"), "first_id"
     )
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    classes = rooted.join(least, "root").select("print", "component_id")
     return prints.join(classes, prints.fingerprint == classes.print).select(id_col, "fingerprint", "component_id")
