@@ -136,16 +136,15 @@ def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_words: int = 10_000,
     min_documents: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> SeverityModel:
     """Fit to at most `max_rows` labelled documents, taken in the order of a
-    hash of their ids, and to the `max_words` words and stems that are most
-    unevenly spread between toxic and other ones. A word whose spread could be
-    chance would get no weight anyway and is left out."""
+    hash of their ids, and to all their words and stems that are spread between
+    toxic and other ones more unevenly than by chance; others would get no
+    weight anyway."""
     chosen = (
         labels.where(F.col(label_col) >= 0)
         .select(F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label"))
@@ -170,7 +169,6 @@ def fit_severity(
         .select("word", spread.alias("spread"))
         .where(F.col("spread") >= CHANCE)
         .orderBy(F.desc("spread"), "word")
-        .limit(max_words)
     )
     vocabulary = [w for w, _ in frequent.collect()]
     number = {w: i for i, w in enumerate(vocabulary)}
