@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurring_revenue.llm.storage import stored
@@ -33,7 +33,9 @@ RULES = {
     "repeated_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
 }
-# Cutoffs are whole percentages.
+# Shares are rounded up to one of these percentages. Counts of equal documents
+# are thus at most GRID to the power of the rules for each stratum and kind.
+GRID = (0, 1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50, 70, 100)
 STEPS = 101
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -136,6 +138,11 @@ def select_cutoffs(rows: DataFrame, risk: Risk) -> dict[str, dict[str, int]]:
     return cutoffs
 
 
+def on_grid(percent: Column) -> Column:
+    """The least percentage of GRID that is not below the given one."""
+    return F.filter(F.array(*map(F.lit, GRID)), lambda step: step >= percent)[0]
+
+
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -150,7 +157,8 @@ def judge_quality(
     base_failed: fewer than 10 words, or over 20 percent of the words in
     repeated windows. kept: passes the base check and every rule certified for
     its stratum. `labels` has the id column and 1 for good, 0 for bad; rows
-    with another or no label are not used. A missing stratum is one of its
+    with another or no label are not used. A document labelled several times
+    counts once, and not at all if its labels contradict each other. A missing stratum is one of its
     own. Without enough labels nothing is certified and only the base check
     rejects. Missing and empty texts fail the base check.
     """
@@ -162,12 +170,13 @@ def judge_quality(
             (F.col("n_words") < LEAST_WORDS)
             | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")),
         )
-        .withColumns({rule: F.floor(100 * F.least(share(*of), F.lit(1.0))).cast("int") for rule, of in RULES.items()}),
+        .withColumns({rule: on_grid(F.floor(100 * F.least(share(*of), F.lit(1.0)))) for rule, of in RULES.items()}),
         "text-counts",
     )
-    marked = labels.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("labelled_id"), (F.col(label_col) == 1).alias("good")
-    )
+    good = (F.col(label_col) == 1).alias("good")
+    marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("labelled_id"), good)
+    marked = marked.groupBy("labelled_id").agg(F.min("good").alias("good"), F.max("good").alias("also"))
+    marked = marked.where("good = also").drop("also")
     judged = rows.where("not base_failed").join(marked, F.col(id_col) == F.col("labelled_id"), "left")
     cutoffs = select_cutoffs(judged, risk)
 
