@@ -32,17 +32,56 @@ MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 # Score of a character that no piece covers.
 UNKNOWN = -1e10
+# The same in a unigram model, below the score of its least likely piece.
+UNIGRAM_PENALTY = 10.0
 # Neighbours whose merging is remembered in a worker.
 MOST_PAIRS = 300_000
 # Words whose ids are remembered from one slice of texts to the next.
 MOST_WORDS = 400_000
 
 
+def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Field numbers and values of a message in the format of model files."""
+    at = 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at += 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        key = number()
+        if key & 7 == 0:
+            yield key >> 3, number()
+            continue
+        size = {1: 8, 5: 4}.get(key & 7) or number()
+        yield key >> 3, message[at : at + size]
+        at += size
+
+
+def is_bpe(model: bytes) -> bool:
+    """Whether a model file holds a BPE model. The training settings are its
+    field 2; in them, field 3 is the type: 1 for unigram, the default, 2 for BPE."""
+    settings = [value for field, value in fields(model) if field == 2]
+    kind = dict(fields(settings[-1])).get(3, 1) if settings else 1
+    if kind not in (1, 2):
+        raise ValueError("only unigram and BPE models are supported")
+    return kind == 2
+
+
 class Segmenter:
     """Splits words into pieces by their scores; `merges` for BPE models."""
 
     def __init__(self, scores: dict[str, float], merges: bool = True) -> None:
         self.scores, self.merges = scores, merges
+        # In a unigram model, an uncovered character competes with other ways.
+        self.unknown = UNKNOWN if merges else min(scores.values(), default=0.0) - UNIGRAM_PENALTY
         # Every ending of a piece, with its score if it is a piece itself; a
         # text with another ending has no longer piece at its end either.
         self.endings: dict[str, float | None] = {p[i:]: None for p in scores for i in range(len(p))} | scores
@@ -72,7 +111,7 @@ class Segmenter:
 
     def segment(self, words: list[str]) -> list[list[str]]:
         """The pieces of each of the sorted words."""
-        ending, apart, merges = self.endings.get, self.apart.get, self.merges
+        ending, apart, merges, unknown = self.endings.get, self.apart.get, self.merges, self.unknown
         # For each prefix of the current word: its score, where its last piece
         # starts, and that piece.
         forward: list[tuple[float, int, str]] = [(0.0, 0, "")]
@@ -92,11 +131,11 @@ class Segmenter:
                     if score == 0.5:
                         if end - start > 1:
                             break
-                        score = UNKNOWN
+                        score = unknown
                     elif score is None:
                         if end - start > 1:
                             continue
-                        score = UNKNOWN
+                        score = unknown
                     so_far, _, last = forward[start]
                     if merges:
                         known = apart((last, piece))
@@ -118,7 +157,7 @@ class Segmenter:
 class PieceEncoder:
     """Ids of a SentencePiece model file with byte fallback."""
 
-    def __init__(self, path: str, merges: bool = True) -> None:
+    def __init__(self, path: str) -> None:
         self.model = SentencePieceProcessor(model_file=path)
         everything = range(self.model.get_piece_size())
         self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in everything if self.model.is_byte(i)}
@@ -129,7 +168,7 @@ class PieceEncoder:
             self.text[i] = piece.replace(MARK, " ").encode()
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
-        self.segmenter = Segmenter({p: self.model.get_score(i) for p, i in self.ids.items()}, merges)
+        self.segmenter = Segmenter({p: self.model.get_score(i) for p, i in self.ids.items()}, is_bpe(self.model.serialized_model_proto()))
         self.forget()
 
     def forget(self) -> None:
