@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
-# Ranges of document ids at most; each is sorted in one task.
-MOST_RANGES = 4096
+# Text in a range of document ids, which one task sorts.
+RANGE_CHARS = 32 << 20
 HASHES = 2.0**64
 
 
@@ -75,12 +75,14 @@ def with_next(docs: DataFrame, id_col: str, columns: Callable[[DataFrame, Window
     """Apply `columns` to documents split into ranges of ids, given a window in
     which each is followed by the next one by id, the last by the first of all.
 
-    Ranges hold about as many documents each. The first document of a range is
+    Ranges hold about as many documents each, and there are as many ranges as
+    the texts need, so a task stays as small as it is when the table grows. The
+    first document of a range is
     also put behind the range before it, marked `borrowed`; those rows are
     dropped again at the end.
     """
-    spark = docs.sparkSession
-    n = min(MOST_RANGES, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chars = docs.agg(F.sum("n_chars")).first()[0] or 0
+    n = max(1, -(-chars // RANGE_CHARS))
     shares = F.array(*[F.lit(i / n) for i in range(1, n)]) if n > 1 else F.array(F.lit(0.5))
     bounds = docs.agg(F.percentile_approx(id_col, shares, 20 * n)).first()[0] or []
     limits = F.array(*[F.lit(b) for b in sorted(set(bounds))]).cast(f"array<{docs.schema[id_col].dataType.simpleString()}>")
