@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 CENT = Decimal("0.01")
 MONEY_TYPE = "decimal(18,2)"
+WORD_CENTS = Decimal(10**17)
 
 
 def money(c: Column) -> Column:
@@ -40,9 +41,15 @@ def _quotient_half_away(n: Column, d: Column) -> Column:
 def divide_cents_half_away(numerator_cents: Column, divisor: Column) -> Column:
     """numerator / divisor rounded to a whole cent, halves away from zero.
 
-    numerator_cents is an exact integer count of cents (decimal, scale 0).
+    numerator_cents is an exact integer count of cents (decimal, scale 0). Counts
+    that fit a machine word, nearly all, are divided as such, which takes a
+    fraction of the time.
     """
-    return (_quotient_half_away(numerator_cents, divisor) / F.lit(100)).cast(MONEY_TYPE)
+    n, d = numerator_cents.cast("bigint"), divisor.cast("bigint")
+    away = F.when(F.abs(n % d) * 2 < F.abs(d), 0).when((n < 0) != (d < 0), -1).otherwise(1)
+    short = (F.call_function("div", n, d) + away).cast("decimal(18,0)") * F.lit(CENT)
+    long = _quotient_half_away(numerator_cents, divisor) / F.lit(100)
+    return F.when(F.abs(numerator_cents) < F.lit(WORD_CENTS), short.cast(MONEY_TYPE)).otherwise(long.cast(MONEY_TYPE))
 
 
 def ratio(numerator: Column, denominator: Column, places: int = 4) -> Column:
@@ -61,8 +68,8 @@ def annualized(net_amount_per_period: Column, billing_interval_months: Column) -
 
     NULL if either input is NULL. Exact: the amount is taken in whole cents.
     """
-    cents = (net_amount_per_period * 100).cast("decimal(38,0)")
-    return divide_cents_half_away(cents * 12, billing_interval_months)
+    cents = (net_amount_per_period * 1200).cast("decimal(22,0)")
+    return divide_cents_half_away(cents, billing_interval_months)
 
 
 def differs_beyond(a: Column, b: Column, tolerance: Decimal | None) -> Column:
