@@ -2,8 +2,8 @@
 
 Sets of shingle hashes are compared exactly, but only where they have to be:
 
-* Sets of about one size are cut into the same parts of the range of hashes, one
-  part more than the shingles that two linked sets can differ in. Linked sets
+* Sets of about one size are cut into the same parts of the range of hashes, more
+  parts than there are shingles that two linked sets can differ in. Linked sets
   thus agree in a whole part, and an index list of each part's content brings
   them together. Lists are cut into blocks by the position of the part in its
   set; blocks too far apart to allow a link are skipped.
@@ -34,6 +34,9 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 # Sets are cut alike if their sizes lie between two powers of this number.
 BAND = 1.5
+# Parts more than needed for one to agree. Linked sets agree in one part more than
+# this number, so a set with no more empty parts is listed by its others only.
+SPARE = 2
 # Rounds in which sets are compared with a leader; what they leave over is
 # compared in pairs.
 LED_ROUNDS = 2
@@ -71,7 +74,7 @@ def part_edges(band: int, percent: int = PERCENT) -> np.ndarray:
     """First hash of each part but the first, for pairs whose smaller set is in
     the band."""
     largest = math.ceil(BAND ** (band + 1))
-    parts = largest * (100 - percent) // percent + 1
+    parts = largest * (100 - percent) // percent + 1 + SPARE
     return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
 
@@ -85,8 +88,12 @@ def index_entries(hashes: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarra
         inner = np.searchsorted(hashes, part_edges(band, percent))
         starts, ends = np.concatenate([[0], inner]), np.concatenate([inner, [size]])
         number = np.arange(len(starts), dtype=np.uint64) + np.uint64(band << 32)
-        lists.append(mixed(sums[ends] - sums[starts] + mixed(number + MIX)))
-        places.append(starts)
+        of_band = mixed(sums[ends] - sums[starts] + mixed(number + MIX))
+        listed = ends > starts
+        if np.count_nonzero(~listed) > SPARE:
+            listed[:] = True
+        lists.append(of_band[listed])
+        places.append(starts[listed])
     return np.concatenate(lists), np.concatenate(places)
 
 
@@ -170,10 +177,11 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     which just one of them differs from a third."""
     leaders = sets.select("team", F.col("set_key").alias("leader"), F.col("size").alias("leader_size"), F.col("hashes").alias("led_by"))
     apart = F.sort_array(F.concat(F.array_except("hashes", "led_by"), F.array_except("led_by", "hashes")))
-    both = pairs.join(sets, ["team", "set_key"]).join(leaders, ["team", "leader"])
+    members = pairs.groupBy("team", "leader").agg(F.count("*").alias("members"))
+    both = pairs.join(members, ["team", "leader"]).join(sets, ["team", "set_key"]).join(leaders, ["team", "leader"])
     similar = F.size("hashes") * (100 + percent) <= (F.col("size") + F.col("leader_size")) * (100 - percent)
     team = F.xxhash64("team", "leader").alias("team")
-    return both.select(team, "leader", "set_key", "size", "leader_size", "first", apart.alias("hashes")).withColumn("linked", similar)
+    return both.select(team, "leader", "members", "set_key", "size", "leader_size", "first", apart.alias("hashes")).withColumn("linked", similar)
 
 
 def differing_alike(teams: DataFrame, led: bool, percent: int) -> DataFrame:
@@ -185,6 +193,7 @@ def differing_alike(teams: DataFrame, led: bool, percent: int) -> DataFrame:
     taken; the rarest come first here. `led` compares the sets that share a hash
     with one of them only, which settles most; otherwise each pair is named.
     """
+    teams = teams.where("members > 1")
     each = teams.select("team", "set_key", F.explode("hashes").alias("hash"))
     times = each.groupBy("team", "hash").agg(F.count("*").alias("n")).where("n > 1")
     shared = each.join(times, ["team", "hash"]).groupBy("team", "set_key")
