@@ -37,9 +37,9 @@ BAND = 1.5
 # Parts more than needed for one to agree. Linked sets agree in one part more than
 # this number, so a set with no more empty parts is listed by its others only.
 SPARE = 2
-# Rounds in which sets are compared with a leader; what they leave over is
-# compared in pairs.
-LED_ROUNDS = 2
+# Rounds of lists of differences in which sets are compared with a leader; what
+# they leave over is compared in pairs.
+LED_ROUNDS = 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -200,16 +200,20 @@ def differing_alike(teams: DataFrame, led: bool, percent: int) -> DataFrame:
     shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("shared"))
     most = F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1
     left = F.greatest(most - (F.size("hashes") - F.size("shared")), F.lit(0))
-    entries = teams.join(shared, ["team", "set_key"]).select(
-        "team", "set_key", "first", "linked", F.explode(F.slice("shared", F.lit(1), left)).alias("s")
-    ).select("team", "set_key", "first", "linked", "s.hash")
+    kept = ["team", "set_key", "size", "first", "linked", F.size("hashes").alias("apart"), F.size("shared").alias("common")]
+    entries = teams.join(shared, ["team", "set_key"]).select(*kept, F.explode(F.slice("shared", F.lit(1), left)).alias("s"))
+    entries = entries.withColumn("hash", F.col("s.hash")).drop("s")
     if led:
         least = F.min(F.struct("linked", "first", "set_key")).alias("l")
         lists = entries.groupBy("team", "hash").agg(F.count("*").alias("n"), least).where("n > 1 and not l.linked")
         pairs = entries.join(lists.select("team", "hash", F.col("l.set_key").alias("leader")), ["team", "hash"])
         return pairs.where("set_key != leader").select("team", "leader", "set_key").distinct()
-    other = entries.select("team", "hash", F.col("set_key").alias("leader"), F.col("linked").alias("too"))
-    pairs = entries.join(other, ["team", "hash"]).where("set_key > leader and not (linked and too)")
+    names = {"set_key": "leader", "linked": "too", "size": "size_b", "apart": "apart_b", "common": "common_b"}
+    other = entries.select("team", "hash", *[F.col(a).alias(b) for a, b in names.items()])
+    # Two sets have no more differences in common than either shares with anyone.
+    least = F.col("apart") + F.col("apart_b") - 2 * F.least("common", "common_b")
+    near = least * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)
+    pairs = entries.join(other, ["team", "hash"]).where(F.expr("set_key > leader and not (linked and too)") & near)
     return pairs.select("team", "leader", "set_key").distinct()
 
 
