@@ -6,11 +6,14 @@ production window and returns a DataFrame with the documented columns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurring_revenue.functions.money import money
 from recurring_revenue.operators import activity as ac
+from recurring_revenue.operators import churn as ch
 from recurring_revenue.operators import currencies as fx
 from recurring_revenue.operators import deals as dl
 from recurring_revenue.operators import movements as mv
@@ -212,6 +215,21 @@ def active_accounts_any_period(spark: SparkSession, root: str) -> DataFrame:
     return ac.active_accounts(sketches, reported)
 
 
+# Accounts are scored a year before the extracts' as-of date, so that each score
+# stands beside what happened, by a model of the year before.
+LEARN_ON, SCORE_ON = dt.date(2024, 10, 31), dt.date(2025, 10, 31)
+
+
+def churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Every paying account's risk of losing all its ARR within a year."""
+    p = RevenuePipeline(spark, root)
+    counted = p.subscriptions.where(F.col("currency") == p.currency)
+    folded = sn.folded_lines(p.subscription_lines, p.products, p.window)
+    days = [LEARN_ON, SCORE_ON]
+    judged = ch.described(ch.judged_balances(folded, counted, days), ch.judged_terms(p.subscriptions, days))
+    return ch.churn_risk(materialize(judged), *days)
+
+
 # The same results in DuckDB SQL over the raw tables.
 
 MULTI_CURRENCY_ARR_SQL = f"""
