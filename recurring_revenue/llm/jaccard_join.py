@@ -12,6 +12,8 @@ Sets of shingle hashes are compared exactly, but only where they have to be:
   the others differ from each other follows from how they differ from the
   leader: two linked ones share a difference, so they meet in lists of the
   differences, again with a leader each, until none is left to compare.
+* Links found so far already join most sets of a group of near copies. Lists
+  whose sets are all joined are skipped, and so are joined pairs.
 """
 
 from __future__ import annotations
@@ -177,43 +179,45 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     which just one of them differs from a third."""
     leaders = sets.select("team", F.col("set_key").alias("leader"), F.col("size").alias("leader_size"), F.col("hashes").alias("led_by"))
     apart = F.sort_array(F.concat(F.array_except("hashes", "led_by"), F.array_except("led_by", "hashes")))
-    members = pairs.groupBy("team", "leader").agg(F.count("*").alias("members"))
-    both = pairs.join(members, ["team", "leader"]).join(sets, ["team", "set_key"]).join(leaders, ["team", "leader"])
+    both = pairs.join(sets, ["team", "set_key"]).join(leaders, ["team", "leader"])
     similar = F.size("hashes") * (100 + percent) <= (F.col("size") + F.col("leader_size")) * (100 - percent)
     team = F.xxhash64("team", "leader").alias("team")
-    return both.select(team, "leader", "members", "set_key", "size", "leader_size", "first", apart.alias("hashes")).withColumn("linked", similar)
+    return both.select(team, "leader", "set_key", "size", "leader_size", "first", apart.alias("hashes")).withColumn("linked", similar)
 
 
 def differing_alike(teams: DataFrame, led: bool, percent: int) -> DataFrame:
     """Pairs (team, leader, set_key) still to be compared: sets of a team that
-    may be linked with each other, though not both with its former leader.
-
-    Such sets share a difference from the leader. As linked sets differ in few
-    hashes, they even share one of their first, in whatever order all hashes are
-    taken; the rarest come first here. `led` compares the sets that share a hash
-    with one of them only, which settles most; otherwise each pair is named.
+    may be linked with each other and have different roots, which means that no
+    links found so far join them.
+
+    Such sets share a difference from the team's former leader, as else both
+    would be linked with it. As linked sets differ in few hashes, they even share
+    one of their first, in whatever order all hashes are taken; the rarest come
+    first here. `led` compares the sets that share a hash with one of them only,
+    which settles most; otherwise each pair is named.
     """
-    teams = teams.where("members > 1")
-    each = teams.select("team", "set_key", F.explode("hashes").alias("hash"))
-    times = each.groupBy("team", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    roots = [F.min("root").alias("low"), F.max("root").alias("high")]
+    teams = teams.join(teams.groupBy("team").agg(*roots).where("low != high").select("team"), "team")
+    each = teams.select("team", "set_key", "root", F.explode("hashes").alias("hash"))
+    times = each.groupBy("team", "hash").agg(F.count("*").alias("n"), *roots).where("low != high").select("team", "hash", "n")
     shared = each.join(times, ["team", "hash"]).groupBy("team", "set_key")
     shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("shared"))
     most = F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1
     left = F.greatest(most - (F.size("hashes") - F.size("shared")), F.lit(0))
-    kept = ["team", "set_key", "size", "first", "linked", F.size("hashes").alias("apart"), F.size("shared").alias("common")]
+    kept = ["team", "set_key", "size", "first", "linked", "root", F.size("hashes").alias("apart"), F.size("shared").alias("common")]
     entries = teams.join(shared, ["team", "set_key"]).select(*kept, F.explode(F.slice("shared", F.lit(1), left)).alias("s"))
     entries = entries.withColumn("hash", F.col("s.hash")).drop("s")
     if led:
         least = F.min(F.struct("linked", "first", "set_key")).alias("l")
-        lists = entries.groupBy("team", "hash").agg(F.count("*").alias("n"), least).where("n > 1 and not l.linked")
+        lists = entries.groupBy("team", "hash").agg(least, *roots).where("low != high")
         pairs = entries.join(lists.select("team", "hash", F.col("l.set_key").alias("leader")), ["team", "hash"])
         return pairs.where("set_key != leader").select("team", "leader", "set_key").distinct()
-    names = {"set_key": "leader", "linked": "too", "size": "size_b", "apart": "apart_b", "common": "common_b"}
+    names = {"set_key": "leader", "root": "root_b", "size": "size_b", "apart": "apart_b", "common": "common_b"}
     other = entries.select("team", "hash", *[F.col(a).alias(b) for a, b in names.items()])
     # Two sets have no more differences in common than either shares with anyone.
     least = F.col("apart") + F.col("apart_b") - 2 * F.least("common", "common_b")
     near = least * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)
-    pairs = entries.join(other, ["team", "hash"]).where(F.expr("set_key > leader and not (linked and too)") & near)
+    pairs = entries.join(other, ["team", "hash"]).where(F.expr("set_key > leader and root != root_b") & near)
     return pairs.select("team", "leader", "set_key").distinct()
 
 
@@ -236,7 +240,9 @@ def set_links(docs: DataFrame, rows: DataFrame, shingle_words: int, percent: int
     for led_pairs in [True] * LED_ROUNDS + [False]:
         teams = stored(compared(pairs, hashes, percent), "set-differences")
         links.append(teams.where("linked").select(F.col("leader").alias("a"), F.col("set_key").alias("b")))
-        pairs = stored(differing_alike(teams, led_pairs, percent), "differing-alike")
+        roots = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "set_key")
+        rooted = teams.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        pairs = stored(differing_alike(rooted, led_pairs, percent), "differing-alike")
         hashes = teams.select("team", "set_key", "size", "first", "hashes")
         if pairs.isEmpty():
             break
