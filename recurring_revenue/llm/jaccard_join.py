@@ -99,46 +99,40 @@ def index_entries(hashes: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarra
     return np.concatenate(lists), np.concatenate(places)
 
 
-def sized_sets(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """For every row its id, the hash of its text, and the size and hash of its
-    shingle set."""
+def indexed_sets(docs: DataFrame, shingle_words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """For every row its id, the hash of its text, the size and hash of its
+    shingle set, and the index lists of the set with its place in each. Of copies
+    that meet in a slice of a task, the first has the lists."""
     kind = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(text_col, F.lit(""))
-
-    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2):
-            sets = [shingle_set(t, shingle_words) for t in texts_of(batch, 2)]
-            keys = np.array([xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
-            columns = [batch.column(0), batch.column(1), pa.array(map(len, sets), pa.int64()), pa.array(keys)]
-            yield pa.RecordBatch.from_arrays(columns, [id_col, "text_hash", "size", "set_key"])
-
-    schema = f"`{id_col}` {kind}, text_hash long, size long, set_key long"
-    return docs.select(id_col, F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(size, schema)
-
-
-def index_lists(docs: DataFrame, shingle_words: int, percent: int, text_col: str) -> DataFrame:
-    """All entries of the index lists: list, set_key, size, and at, the position
-    in the set. Copies that meet in a slice of a task are listed once."""
+    none = np.array([], np.int64)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 0):
-            sets = {}
-            for text in set(texts_of(batch, 0)):
-                hashes = shingle_set(text, shingle_words)
-                if len(hashes):
-                    sets[xxh64_intdigest(hashes.tobytes())] = hashes
-            entries = [index_entries(hashes, percent) for hashes in sets.values()]
-            times = [len(lists) for lists, _ in entries]
-            if entries:
-                columns = [
-                    np.concatenate([lists for lists, _ in entries]).view(np.int64),
-                    np.repeat(np.array(list(sets), np.uint64).view(np.int64), times),
-                    np.repeat(np.array([len(h) for h in sets.values()], np.int32), times),
-                    np.concatenate([places for _, places in entries]).astype(np.int32),
-                ]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["list", "set_key", "size", "at"])
-
-    return docs.select(text_col).mapInArrow(index, "list long, set_key long, size int, at int")
+        for batch in text_slices(batches, 2):
+            texts, seen, sizes, keys, lists, places = texts_of(batch, 2), {}, [], [], [], []
+            for text in texts:
+                of_text, at = none, none
+                if text not in seen:
+                    hashes = shingle_set(text, shingle_words)
+                    seen[text] = len(hashes), xxh64_intdigest(hashes.tobytes())
+                    if len(hashes):
+                        of_text, at = index_entries(hashes, percent)
+                sizes.append(seen[text][0])
+                keys.append(seen[text][1])
+                lists.append(of_text.view(np.int64))
+                places.append(at.astype(np.int32))
+            columns = [
+                batch.column(0),
+                batch.column(1),
+                pa.array(sizes, pa.int64()),
+                pa.array(np.array(keys, np.uint64).view(np.int64)),
+                pa.array(lists, pa.list_(pa.int64())),
+                pa.array(places, pa.list_(pa.int32())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "text_hash", "size", "set_key", "lists", "places"])
+
+    schema = f"`{id_col}` {kind}, text_hash long, size long, set_key long, lists array<long>, places array<int>"
+    return docs.select(id_col, F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(index, schema)
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
@@ -157,13 +151,14 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, id_col:
     return found.mapInArrow(split, "set_key long, hashes array<long>")
 
 
-def shared_blocks(entries: DataFrame, percent: int) -> DataFrame:
+def shared_blocks(rows: DataFrame, percent: int) -> DataFrame:
     """Columns block and set_key of the lists that have more than one set.
 
     Lists are cut into blocks of positions. Linked sets differ in few hashes, so
     their positions are as close; a set near the end of a block is also put into
     the next one, and sets in blocks further apart never meet.
     """
+    entries = rows.select("set_key", F.col("size").cast("int").alias("size"), F.inline(F.arrays_zip("lists", "places")).alias("list", "at"))
     shared = entries.groupBy("list").agg(F.count("*").alias("n"), F.max("size").alias("largest")).where("n > 1")
     reach = F.floor(F.col("largest") * (100 - percent) / percent).cast("int") + 1
     number = [F.floor(place / (2 * reach)) for place in (F.col("at"), F.col("at") + reach)]
@@ -224,7 +219,7 @@ def differing_alike(teams: DataFrame, led: bool, percent: int) -> DataFrame:
 def set_links(docs: DataFrame, rows: DataFrame, shingle_words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Links (a, b) between keys of different sets: enough of them to join all
     sets that are connected by links, and no others."""
-    blocks = stored(shared_blocks(index_lists(docs, shingle_words, percent, text_col), percent), "index-blocks")
+    blocks = stored(shared_blocks(rows, percent), "index-blocks")
     # Copies come after what they copy, so the set with the smallest id leads.
     first = F.min(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("first_id"), "text_hash")).alias("first")
     names = rows.groupBy("set_key").agg(first, F.first("size").alias("size"))
@@ -232,9 +227,10 @@ def set_links(docs: DataFrame, rows: DataFrame, shingle_words: int, percent: int
     leaders = blocks.groupBy("block").agg(F.min(F.struct("first", "set_key")).alias("l")).select("block", F.col("l.set_key").alias("leader"))
     led = blocks.join(leaders, "block").select("leader", "set_key", "size", "first")
     led = stored(led.where("set_key != leader").distinct(), "led-sets")
-    wanted = led.select("set_key").union(led.select("leader")).distinct().join(names, "set_key")
+    # Written first, so that the planner knows its size when it joins the texts.
+    wanted = stored(led.select("set_key").union(led.select("leader")).distinct().join(names, "set_key"), "wanted-sets")
     hashes = shingle_sets(docs, wanted.select("set_key", "first.*"), shingle_words, id_col, text_col)
-    hashes = stored(hashes, "shingle-sets").join(names, "set_key").withColumn("team", F.lit(0).cast("long"))
+    hashes = stored(hashes, "shingle-sets").join(wanted, "set_key").withColumn("team", F.lit(0).cast("long"))
 
     pairs, links = led.select(F.lit(0).cast("long").alias("team"), "leader", "set_key"), []
     for led_pairs in [True] * LED_ROUNDS + [False]:
@@ -269,7 +265,7 @@ def similar_documents(
     """
     if percent < 67:
         raise ValueError("percent must be at least 67: linked sets may lie two bands apart below that")
-    rows = stored(sized_sets(docs, shingle_words, id_col, text_col), "sized-sets")
+    rows = stored(indexed_sets(docs, shingle_words, percent, id_col, text_col), "indexed-sets")
     roots = connected_components(set_links(docs, rows, shingle_words, percent, id_col, text_col))
     grouped = rows.where("size > 0").join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", F.coalesce("root", "set_key").alias("root"), F.col(id_col).alias("id")
