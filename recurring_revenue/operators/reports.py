@@ -52,6 +52,25 @@ def arr_by(snapshot: DataFrame, accounts: DataFrame, by: Sequence[str], *, keep_
     )
 
 
+def arr_at_levels(snapshot: DataFrame, accounts: DataFrame, levels: Sequence[Sequence[str]]) -> DataFrame:
+    """Ending ARR per month end at several levels of detail in one table.
+
+    A level names the slices that its rows are grouped by, as in `arr_by`; an
+    empty one is the total. The level column tells a missing attribute from one
+    that the level leaves out, both NULL. Accounts missing from the dimension
+    count under a NULL attribute, so a month adds up to the same total at every
+    level. Levels are summed from the finest slices, not from the snapshot.
+    """
+    slices = list(dict.fromkeys(c for level in levels for c in level))
+    finest = arr_by(snapshot, accounts, slices, keep_unmatched=True)
+    named = F.concat_ws(", ", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in slices])
+    totals = finest.groupingSets([["snapshot_date", *level] for level in levels], "snapshot_date", *slices).agg(
+        F.when(named == "", "total").otherwise(named).alias("level"), money(F.sum("ending_arr")).alias("ending_arr")
+    )
+    keys = ["snapshot_date", "level", *slices]
+    return totals.select(*keys, "ending_arr").orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
 def movements_by_type(movements: DataFrame) -> DataFrame:
     """Net movement per month end and label, ordered by both. Fully additive."""
     return (

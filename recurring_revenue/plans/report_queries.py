@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recurring_revenue.operators import reports as rp
 from recurring_revenue.operators import staging as st
 from recurring_revenue.operators import valuation as va
+from recurring_revenue.plans.line_sql import PRICED_LINES
 from recurring_revenue.plans.pipeline import RevenuePipeline
 from recurring_revenue.schemas import STAGED_RELATIONS
 from recurring_revenue.sources.raw import RawTables
@@ -34,6 +35,31 @@ def arr_by_segment_region(spark: SparkSession, root: str) -> DataFrame:
     return rp.arr_by(p.snapshot, p.account_dimension, ["segment", "region"])
 
 
+# Levels of the board report: the total, each slice alone, and two pairs.
+BOARD_LEVELS = [[], ["segment"], ["region"], ["product_family"], ["segment", "region"], ["region", "product_family"]]
+
+
+def arr_at_every_level(spark: SparkSession, root: str) -> DataFrame:
+    """Ending ARR per month end in total and by segment, region and family."""
+    p = RevenuePipeline(spark, root)
+    return rp.arr_at_levels(p.snapshot, p.account_dimension, BOARD_LEVELS)
+
+
+ARR_AT_EVERY_LEVEL_SQL = f"""
+with {PRICED_LINES},
+balances as (
+    select month_end, segment, region, product_family, cents
+    from served join months on month_end between first_day and last_day
+    left join accounts on accounts.account_id = served.account_id where currency = 'EUR'
+)
+select month_end,
+       coalesce(nullif(concat_ws(', ', if(grouping(segment) = 0, 'segment', null), if(grouping(region) = 0, 'region', null),
+                                 if(grouping(product_family) = 0, 'product_family', null)), ''), 'total'),
+       segment, region, product_family, cast(sum(cents) / 100.0 as decimal(18, 2))
+from balances group by grouping sets ((month_end), (month_end, segment), (month_end, region), (month_end, product_family),
+                                      (month_end, segment, region), (month_end, region, product_family))"""
+
+
 def movements_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Net ARR movement per month end and movement type."""
     return rp.movements_by_type(RevenuePipeline(spark, root).movements)
