@@ -267,11 +267,11 @@ def similar_documents(
         raise ValueError("percent must be at least 67: linked sets may lie two bands apart below that")
     rows = stored(indexed_sets(docs, shingle_words, percent, id_col, text_col), "indexed-sets")
     roots = connected_components(set_links(docs, rows, shingle_words, percent, id_col, text_col))
-    grouped = rows.where("size > 0").join(roots, F.col("set_key") == F.col("node"), "left").select(
-        "set_key", F.coalesce("root", "set_key").alias("root"), F.col(id_col).alias("id")
-    )
-    least = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
-    keys = grouped.select("set_key", "root").distinct().join(least, "root").select(F.col("set_key").alias("key"), "component_id")
+    # One row for each set, however many copies it has.
+    sets = rows.where("size > 0").groupBy("set_key").agg(F.min(id_col).alias("id"))
+    rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select("set_key", F.coalesce("root", "set_key").alias("root"), "id")
+    least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    keys = rooted.join(least, "root").select(F.col("set_key").alias("key"), "component_id")
     of_row = rows.select(id_col, F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("set_key")).alias("set_key"))
     joined = of_row.join(keys, of_row.set_key == keys.key, "left")
     return joined.select(id_col, "n_shingles", F.when(F.col("set_key").isNull(), F.col(id_col)).otherwise(F.col("component_id")).alias("component_id"))
