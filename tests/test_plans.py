@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 import scenario as sc
+from pyspark.sql import functions as F
 
+from recurring_revenue.functions.partitions import spread
 from recurring_revenue.plans import check_queries, jobs, metric_queries, report_queries, revenue_queries
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -59,3 +62,22 @@ def test_snapshot_reads_lines_once(spark, root):
 def test_movement_windows_reuse_the_shuffle_of_balances(spark, root):
     dense = plan_text(revenue_queries.dense_balances(spark, root))
     assert plan_text(revenue_queries.classify_movements(spark, root)).count("hashpartitioning") == dense.count("hashpartitioning")
+
+
+def test_spread_partitions_are_not_merged(spark):
+    rows = spread(spark.range(1000), "id").groupBy("id").count()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts > 1 and rows.select(F.spark_partition_id()).distinct().count() == parts
+
+
+@pytest.mark.parametrize(
+    ("query", "dealt_by"),
+    [
+        (revenue_queries.arr_snapshot, ["subscription_id"]),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_rows_are_spread_before_they_multiply(spark, root, query, dealt_by):
+    text = plan_text(query(spark, root))
+    spread_by = re.findall(r"hashpartitioning\((\w+)#\d+, \d+\), REPARTITION_BY_NUM", text)
+    assert set(spread_by) == set(dealt_by)
