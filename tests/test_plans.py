@@ -74,6 +74,9 @@ def test_spread_partitions_are_not_merged(spark):
     ("query", "dealt_by"),
     [
         (revenue_queries.arr_snapshot, ["subscription_id"]),
+        (revenue_queries.arr_movements, ["subscription_id", "account_id"]),
+        (revenue_queries.arr_bridge, ["subscription_id", "account_id"]),
+        (revenue_queries.arr_cohorts, ["subscription_id", "account_id"]),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
 )
@@ -81,3 +84,4 @@ def test_rows_are_spread_before_they_multiply(spark, root, query, dealt_by):
     text = plan_text(query(spark, root))
     spread_by = re.findall(r"hashpartitioning\((\w+)#\d+, \d+\), REPARTITION_BY_NUM", text)
     assert set(spread_by) == set(dealt_by)
+    assert "LeftSemi" not in text
