@@ -14,7 +14,9 @@ import scenario as sc
 from pyspark.sql import functions as F
 
 from recurring_revenue.functions.partitions import spread
+from recurring_revenue.operators.checks import unsupported_balances
 from recurring_revenue.plans import check_queries, jobs, metric_queries, report_queries, revenue_queries
+from recurring_revenue.plans.pipeline import RevenuePipeline
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -85,3 +87,9 @@ def test_rows_are_spread_before_they_multiply(spark, root, query, dealt_by):
     spread_by = re.findall(r"hashpartitioning\((\w+)#\d+, \d+\), REPARTITION_BY_NUM", text)
     assert set(spread_by) == set(dealt_by)
     assert "LeftSemi" not in text
+
+
+def test_line_months_are_spread_before_they_multiply(spark, root):
+    p = RevenuePipeline(spark, root, sc.WINDOW)
+    text = plan_text(unsupported_balances(p.snapshot, p.valued_lines))
+    assert re.search(r"hashpartitioning\(account_id#.*line_end_date#\d+, \d+\), REPARTITION_BY_NUM", text)
