@@ -105,8 +105,10 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, crowded_from: int = CR
     crowded = exact.groupBy("key").count().where(F.col("count") > crowded_from).select(F.col("key").alias("crowded"))
     exact, near = _split(exact, crowded, "ring_b"), _split(near, crowded, "ring_a")
     differing = F.col("ring_a").bitwiseXOR(F.col("ring_b"))
+    # The planner's size estimate leaves out that both sides were multiplied, so
+    # it would send one of them whole to the driver to broadcast it.
     return near.join(
-        exact,
+        exact.hint("merge"),
         (near.key == exact.key)
         & (near.part == exact.part)
         & (F.col("a") < F.col("b"))
