@@ -73,6 +73,14 @@ def _turned(fingerprint: Column, segment: int) -> Column:
     return F.shiftleft(fingerprint, shift).bitwiseOR(F.shiftrightunsigned(fingerprint, 64 - shift))
 
 
+def _turned_back(ring: str) -> Column:
+    """The fingerprint of a ring, whose first segment is numbered in the key."""
+    shift = F.expr(f"cast({SEGMENT_BITS} * shiftrightunsigned(key, {2 * SEGMENT_BITS}) as int)")
+    return F.call_function("shiftrightunsigned", F.col(ring), shift).bitwiseOR(
+        F.call_function("shiftleft", F.col(ring), (64 - shift) % 64)
+    )
+
+
 def _split(side: DataFrame, crowded: DataFrame, ring: str) -> DataFrame:
     """Add part, which divides crowded keys: one byte each of the four that are
     not in the key. Of two close fingerprints at least one of them is equal."""
@@ -90,31 +98,27 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, crowded_from: int = CR
     starts = F.explode(
         F.array(*[F.struct(F.lit(i).alias("start"), _turned(F.col("fingerprint"), i).alias("ring")) for i in range(SEGMENTS)])
     )
-    rings = prints.select("fingerprint", starts.alias("s")).select("fingerprint", "s.start", "s.ring")
+    rings = prints.select(starts.alias("s")).select("s.start", "s.ring")
     # The first two segments, below the number of the first.
     key = F.shiftrightunsigned("ring", 64 - 2 * SEGMENT_BITS).bitwiseOR(
         F.shiftleft(F.col("start").cast("long"), 2 * SEGMENT_BITS)
     )
     flips = [0] + ([1 << bit for bit in range(SEGMENT_BITS)] if budget[1] else [])
-    exact = rings.select(key.alias("key"), F.col("ring").alias("ring_b"), F.col("fingerprint").alias("b"))
+    # Fingerprints are read from the rings of the pairs found, not shuffled beside them.
+    exact = rings.select(key.alias("key"), F.col("ring").alias("ring_b"))
     near = rings.select(
         F.explode(F.array(*[key.bitwiseXOR(F.lit(f).cast("long")) for f in flips])).alias("key"),
         F.col("ring").alias("ring_a"),
-        F.col("fingerprint").alias("a"),
     )
     crowded = exact.groupBy("key").count().where(F.col("count") > crowded_from).select(F.col("key").alias("crowded"))
     exact, near = _split(exact, crowded, "ring_b"), _split(near, crowded, "ring_a")
     differing = F.col("ring_a").bitwiseXOR(F.col("ring_b"))
     # The planner's size estimate leaves out that both sides were multiplied, so
     # it would send one of them whole to the driver to broadcast it.
-    return near.join(
-        exact.hint("merge"),
-        (near.key == exact.key)
-        & (near.part == exact.part)
-        & (F.col("a") < F.col("b"))
-        & (F.bit_count(F.shiftrightunsigned(differing, SEGMENT_BITS)) <= budget[2])
-        & (F.bit_count(differing) <= budget[3]),
-    ).select("a", "b")
+    met = near.join(exact.hint("merge"), ["key", "part"]).where(
+        (F.bit_count(F.shiftrightunsigned(differing, SEGMENT_BITS)) <= budget[2]) & (F.bit_count(differing) <= budget[3])
+    )
+    return met.select(_turned_back("ring_a").alias("a"), _turned_back("ring_b").alias("b")).where("a < b")
 
 
 def near_duplicates(
