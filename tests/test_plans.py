@@ -13,8 +13,11 @@ import pytest
 import scenario as sc
 from pyspark.sql import functions as F
 
+from recurring_revenue.functions import partitions
 from recurring_revenue.functions.partitions import spread
 from recurring_revenue.operators.checks import unsupported_balances
+from recurring_revenue.operators.movements import sparse_history
+from recurring_revenue.operators.snapshot import by_month_end, folded_lines
 from recurring_revenue.plans import check_queries, jobs, metric_queries, report_queries, revenue_queries
 from recurring_revenue.plans.pipeline import RevenuePipeline
 
@@ -67,11 +70,24 @@ def test_movement_windows_reuse_the_shuffle_of_balances(spark, root):
 
 
 def test_spread_partitions_are_not_merged(spark):
-    rows = spread(spark.range(1000), "id").groupBy("id").count()
+    rows = spread(spark.range(1000), "id", keys=1000).groupBy("id").count()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert parts > 1 and rows.select(F.spark_partition_id()).distinct().count() == parts
 
 
+def test_tasks_grow_with_subscriptions_and_accounts(spark, root, monkeypatch):
+    monkeypatch.setattr(partitions, "KEYS_PER_TASK", 1)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    accounts = spark.range(3 * least).select(F.col("id").cast("string").alias("account_id"))
+    balances = accounts.withColumn("snapshot_date", F.lit(sc.WINDOW.month_end_dates()[0])).withColumn("ending_arr", F.lit(1).cast("decimal(18,2)"))
+    assert plan_text(sparse_history(balances, accounts, sc.WINDOW)).count(f", {3 * least}), REPARTITION_BY_NUM") == 2
+    p = RevenuePipeline(spark, root, sc.WINDOW)
+    terms = p.subscriptions.crossJoin(spark.range(2 * least)).where("currency = 'EUR'")
+    folded = folded_lines(p.subscription_lines, p.products, sc.WINDOW)
+    dealt = by_month_end(folded, terms.select("subscription_id", "start_date", "end_date"), sc.WINDOW)
+    assert f", {terms.count()}), REPARTITION_BY_NUM" in plan_text(dealt)
+
+
 @pytest.mark.parametrize(
     ("query", "dealt_by"),
     [
