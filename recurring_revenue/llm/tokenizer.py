@@ -26,6 +26,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 # White space other than blank and line feed.
 OTHER_SPACE = "\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# Text encoded at once, unless one text alone is longer: lists and arrays of its
+# words take many times its size.
+ENCODED_BYTES = 1 << 20
+
 
 def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level BPE
@@ -72,6 +76,10 @@ class TextEncoder:
         return np.concatenate(parts), np.cumsum([len(p) for p in parts], dtype=np.int64)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if texts.nbytes > ENCODED_BYTES and len(texts) > 1:
+            half = len(texts) // 2
+            (ids, ends), (more, later) = self._encode_words(texts[:half]), self._encode_words(texts[half:])
+            return np.concatenate([ids, more]), np.concatenate([ends, later + len(ids)])
         split = pc.split_pattern(texts, " ")
         bounds = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
