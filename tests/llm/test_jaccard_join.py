@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from recurring_revenue.llm.jaccard_join import index_entries, shingle_set, similar_documents
+from recurring_revenue.llm.jaccard_join import index_entries, indexed_sets, led_sets, shared_blocks, shingle_set, similar_documents
 
 rng = random.Random(12)
 WORDS = [a + b for a in "amber birch cedar delta ember fjord grove".split() for b in "abcdefghijk"]
@@ -83,3 +83,18 @@ def test_linked_sets_share_a_list():
 
 def test_shingles_are_a_set():
     assert len(shingle_set("a b a b a b")) == 2 and len(shingle_set("A b")) == 1 and not len(shingle_set(" \n"))
+
+
+def test_near_copies_have_few_leaders(spark):
+    texts = [" ".join(w) for w in family(200, 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    blocks = shared_blocks(indexed_sets(docs, 3, 90, "doc_id", "text"), 90)
+    assert led_sets(blocks).count() < 2 * len(set(texts))
+
+
+def test_linked_sets_share_the_least_number_of_lists():
+    for size in [*range(10, 60), 333, 1000]:
+        a = np.unique(np.array([rng.getrandbits(64) for _ in range(size)], np.uint64))
+        b = np.delete(a, rng.sample(range(size), size // 10))
+        (of_a, _, least_a), (of_b, _, least_b) = index_entries(a), index_entries(b)
+        assert len(set(of_a.tolist()) & set(of_b.tolist())) >= max(least_a, least_b)
